@@ -74,7 +74,10 @@ def truncated_amount(amount: Column | str) -> Column:
     amount = _col(amount)
     scaled = amount * 100
     cents = F.when(amount >= 0, F.floor(scaled)).otherwise(F.ceil(scaled))
-    digits = F.lpad(F.abs(cents).cast("string"), 3, "0")
+    plain = F.abs(cents).cast("string")
+    # At least three digits so there is always a digit before the point
+    # (lpad alone would also cut longer strings down to three).
+    digits = F.when(F.length(plain) < 3, F.lpad(plain, 3, "0")).otherwise(plain)
     size = F.length(digits)
     text = F.concat(
         F.when(cents < 0, F.lit("-")).otherwise(F.lit("")),

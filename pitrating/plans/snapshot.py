@@ -109,7 +109,7 @@ class Snapshot:
         """Candidate statements of the financial scenarios, ranked in trial order."""
         refs = self.financial.select(
             "approveid", "financialid", F.explode(statement_ids("financialcontext")).alias("statementid")
-        )
+        ).distinct()
         return self._stage(rank_candidates(refs, statement_recency(self.warehouse.statement_legacy)))
 
     def _routed(self, route: str) -> DataFrame:
@@ -142,7 +142,7 @@ class Snapshot:
         copy_review = (
             cands.select("approveid", "entityid", "financialcontext", "approveddate").distinct()
             .join(copies, ["entityid", "financialcontext", "approveddate"], "inner")
-            .groupBy("approveid")
+            .groupBy("approveid", "entityid")
             .agg(F.max("copy_review").alias("nextreviewdate"))
         )
         statements = wh.statement_legacy.select(
@@ -154,11 +154,11 @@ class Snapshot:
             .join(statements, ["entityid", "financialid", "statementid"], "inner")
             .filter(F.col("loaded") <= F.col("scenario_load"))
             .join(best_amounts(wh.amounts_legacy), ["pkid_", "versionid_"], "inner")
-            .join(copy_review, "approveid", "inner")
+            .join(copy_review, ["approveid", "entityid"], "inner")
         )
         best = latest_per_key(
             matches,
-            ["approveid", "statementid", "pkid_"],
+            ["approveid", "entityid", "statementid", "pkid_"],
             [F.desc("loaded"), F.desc("versionid_"), F.desc_nulls_last("row_year")],
         )
         return best.select(
@@ -190,7 +190,7 @@ class Snapshot:
         copy_review = (
             cands.select("approveid", "entityid", "financialcontext", "approveddate").distinct()
             .join(approved, ["entityid", "financialcontext", "approveddate"], "inner")
-            .groupBy("approveid")
+            .groupBy("approveid", "entityid")
             .agg(F.max("copy_review").alias("nextreviewdate"))
         )
         statements = wh.statement_current.select(
@@ -202,11 +202,11 @@ class Snapshot:
             cands.drop("statementyear")
             .join(statements, ["entityid", "financialid", "statementid"], "inner")
             .filter(F.col("loaded") <= F.col("scenario_load"))
-            .join(copy_review, "approveid", "inner")
+            .join(copy_review, ["approveid", "entityid"], "inner")
         )
         best = latest_per_key(
             matches,
-            ["approveid", "statementid", "pkid_"],
+            ["approveid", "entityid", "statementid", "pkid_"],
             [
                 F.desc("loaded"), F.desc("versionid_"), F.desc_nulls_last("salesrevenues"),
                 F.desc_nulls_last("totalassets"), F.desc_nulls_last("row_year"),
@@ -221,7 +221,9 @@ class Snapshot:
     def first_available(self) -> DataFrame:
         """Per scenario every match of the best-ranked candidate that has any."""
         return self._stage(
-            first_available(self.legacy_matches.unionByName(self.current_matches), ["approveid"], "candidate_rank")
+            first_available(
+                self.legacy_matches.unionByName(self.current_matches), ["approveid", "entityid"], "candidate_rank"
+            )
         )
 
     @cached_property
@@ -275,8 +277,10 @@ class Snapshot:
             F.col("entityid").alias("_entity"), F.col("versionid_").alias("_version"),
             F.col("cdicode").alias("current_cdi"), F.col("gc18").alias("current_afm"),
         )
-        scenario = self.financial.select("approveid", "entityversion", "cdi", "afm", "grade_label", "approveddate")
-        rows = self.first_available.join(scenario, "approveid", "inner").join(
+        scenario = self.financial.select(
+            "approveid", "entityid", "entityversion", "cdi", "afm", "grade_label", "approveddate"
+        )
+        rows = self.first_available.join(scenario, ["approveid", "entityid"], "inner").join(
             current_ids,
             (F.col("route") == CURRENT)
             & (F.col("entityid") == F.col("_entity"))
@@ -303,7 +307,9 @@ class Snapshot:
     def placeholders(self) -> DataFrame:
         """One figure-less row per financial scenario with candidates but no match."""
         with_candidates = self.financial.join(self.candidates.select("approveid"), "approveid", "left_semi")
-        missing = with_candidates.join(self.first_available.select("approveid"), "approveid", "left_anti")
+        missing = with_candidates.join(
+            self.first_available.select("approveid", "entityid"), ["approveid", "entityid"], "left_anti"
+        )
         return missing.select(
             F.coalesce("cdi", F.lit("")).alias("cdi"),
             F.coalesce("afm", F.lit("")).alias("afm"),
@@ -367,13 +373,15 @@ class Snapshot:
     @cached_property
     def outcomes(self) -> DataFrame:
         """One row per selected scenario with what happened to it."""
-        resolved = self.resolved.select("approveid", F.lit(True).alias("_resolved"))
+        resolved = self.resolved.select("approveid", "entityid", F.lit(True).alias("_resolved"))
         with_candidates = self.candidates.select("approveid").distinct().withColumn("_candidates", F.lit(True))
-        reported = self.first_available.select("approveid").distinct().withColumn("_reported", F.lit(True))
+        reported = (
+            self.first_available.select("approveid", "entityid").distinct().withColumn("_reported", F.lit(True))
+        )
         rows = (
-            self.selected.join(resolved, "approveid", "left")
+            self.selected.join(resolved, ["approveid", "entityid"], "left")
             .join(with_candidates, "approveid", "left")
-            .join(reported, "approveid", "left")
+            .join(reported, ["approveid", "entityid"], "left")
         )
         outcome = (
             F.when(F.col("_resolved").isNull(), F.lit("no_entity"))
