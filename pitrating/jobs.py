@@ -19,8 +19,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pitrating.plans import analysis, contexts, events, formats, quality, selection, statements
+from pitrating.plans.backfill import backfill
 from pitrating.plans.params import CUTOVER, DEFAULT_MODELS, ReportParams
 from pitrating.plans.snapshot import MATCH_COLUMNS, REPORT_COLUMNS, Snapshot
+from pitrating.session import new_output_dir
+from pitrating.sources.landing import land_tables
+from pitrating.sources.report_file import read_report, write_report
 from pitrating.sources.warehouse import Warehouse, read_table, scan_counts
 
 DEFAULT_REPORT_DATE = dt.date(2025, 6, 30)
@@ -386,3 +390,42 @@ def latest_event_per_user(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def event_asof_last_purchase(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Each event with the same user's last purchase at or before it."""
     return events.event_asof_last_purchase(read_table(spark, warehouse_dir, "events"))
+
+
+# -- jobs that write -----------------------------------------------------------------------------
+
+BACKFILL_DATES = (
+    dt.date(2023, 12, 31),
+    dt.date(2024, 6, 30),
+    dt.date(2024, 12, 31),
+    dt.date(2025, 6, 30),
+    dt.date(2025, 12, 31),
+)
+
+
+def report_csv_export(
+    spark: SparkSession, warehouse_dir: str,
+    report_date: dt.date = DEFAULT_REPORT_DATE, today: dt.date = DEFAULT_TODAY,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write the report as ``report_<yyyyMMdd>`` ';'-delimited text and return it read back."""
+    out_dir = out_dir or new_output_dir(spark, "report_csv_export")
+    write_report(spark, _snapshot(spark, warehouse_dir, report_date, today).ordered, out_dir, report_date)
+    return read_report(spark, out_dir, report_date)
+
+
+def warehouse_landing(
+    spark: SparkSession, warehouse_dir: str, lake_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Copy the nine tables into lake tables; rows read and written per table."""
+    return land_tables(spark, warehouse_dir, lake_dir or new_output_dir(spark, "warehouse_landing"), load_id)
+
+
+def snapshot_backfill(
+    spark: SparkSession, warehouse_dir: str,
+    report_dates: tuple[dt.date, ...] = BACKFILL_DATES, today: dt.date = DEFAULT_TODAY,
+    models: tuple[str, ...] = DEFAULT_MODELS, out_dir: str | None = None,
+) -> DataFrame:
+    """The report of each listed date, written per date and resumable; all rows with their date."""
+    out_dir = out_dir or new_output_dir(spark, "snapshot_backfill")
+    return backfill(spark, _warehouse(spark, warehouse_dir), list(report_dates), today, models, out_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitrating.functions.formatting import normalize_grade
 from pitrating.functions.parsing import flag_value, is_true, to_long
-from pitrating.operators.temporal import latest_per_key, route_by_cutover, up_to
+from pitrating.operators.temporal import latest_per_key, route_by_cutover, up_to, with_next
 from pitrating.plans.params import CUTOVER, DEFAULT_MODELS
 from pitrating.sources.warehouse import Warehouse
 
@@ -124,6 +124,56 @@ def latest_scenario_per_entity(
     )
 
 
+def latest_scenario_per_entity_on_dates(
+    warehouse: Warehouse,
+    report_dates: list[dt.date],
+    models: tuple[str, ...] = DEFAULT_MODELS,
+) -> DataFrame:
+    """``latest_scenario_per_entity`` for many report dates at once, with ``report_date``.
+
+    A scenario is an entity's latest from its approval day up to (not
+    including) the day of the entity's next approved scenario, so each
+    scenario is expanded only into the requested dates inside that span. No
+    date is joined against the table; the date list rides along as a literal
+    array, and the per-entity ordering runs in time buckets (``with_next``).
+    """
+    dates = sorted(set(report_dates))
+    candidates = (
+        up_to(approved_scenarios(warehouse.scenario, models), "approveddate", dates[-1])
+        .withColumn("entity", to_long("entityid"))
+        .filter(F.col("entity").isNotNull())
+    )
+    per_approval = latest_per_key(
+        candidates,
+        ["entity", "approveddate", "approveid"],
+        [
+            F.desc_nulls_last("sourcepopulateddate_"),
+            F.asc_nulls_last("financialcontext"),
+            F.desc_nulls_last("nextreviewdate"),
+            F.asc_nulls_last("modelid"),
+        ],
+    )
+    spans = with_next(per_approval, ["entity"], "approveddate", ["approveid"], "next_approval")
+    first_day = F.to_date("approveddate")
+    last_day = F.to_date("next_approval")
+    inside = F.filter(
+        F.array(*[F.lit(d) for d in dates]),
+        lambda day: (day >= first_day) & (last_day.isNull() | (day < last_day)),
+    )
+    expanded = spans.select(F.explode(inside).alias("report_date"), *[c for c in spans.columns if c != "next_approval"])
+    return expanded.join(best_grade_label(warehouse.rating, warehouse.rating_scale), "approveid", "left").select(
+        "report_date",
+        F.col("entity").alias("entityid"),
+        "approveid",
+        "financialcontext",
+        "approveddate",
+        "sourcepopulateddate_",
+        "nextreviewdate",
+        "modelid",
+        "grade_label",
+    )
+
+
 def latest_grade_as_of(warehouse: Warehouse, report_date: dt.date) -> DataFrame:
     """Per entity the latest approved grade up to ``report_date``, normalised ('' when ungraded)."""
     return latest_scenario_per_entity(warehouse, report_date).select(

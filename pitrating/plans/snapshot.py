@@ -63,10 +63,20 @@ FIGURES, PLACEHOLDER, NON_FINANCIAL = "figures", "placeholder", "non_financial"
 class Snapshot:
     """Every step of one report run, as lazily built DataFrames."""
 
-    def __init__(self, warehouse: Warehouse, params: ReportParams, materialize: bool = True):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        params: ReportParams,
+        materialize: bool = True,
+        selected: DataFrame | None = None,
+    ):
+        """``selected`` replaces the selection for D (rows shaped like
+        ``latest_scenario_per_entity``); several report dates then share one
+        run of every later step."""
         self.warehouse = warehouse
         self.params = params
         self.materialize = materialize
+        self._given_selection = selected
 
     def _stage(self, frame: DataFrame) -> DataFrame:
         """Checkpoint a step that later steps share (see the module notes)."""
@@ -81,11 +91,10 @@ class Snapshot:
     def selected(self) -> DataFrame:
         """Latest approved scenario per entity up to D with model in M, with its route."""
         p = self.params
-        return self._stage(
-            latest_scenario_per_entity(self.warehouse, p.report_date, p.models).withColumn(
-                "route", route_by_cutover("approveddate", p.cutover)
-            )
-        )
+        chosen = self._given_selection
+        if chosen is None:
+            chosen = latest_scenario_per_entity(self.warehouse, p.report_date, p.models)
+        return self._stage(chosen.withColumn("route", route_by_cutover("approveddate", p.cutover)))
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -301,6 +310,7 @@ class Snapshot:
             F.col("entityid").cast("string").alias("entityid"),
             "pkid_",
             F.col("entityid").alias("_entity_no"),
+            F.col("approveid").alias("_approveid"),
         )
 
     @cached_property
@@ -322,6 +332,7 @@ class Snapshot:
             F.lit(None).cast("string").alias("totalassets"),
             F.col("entityid").cast("string").alias("entityid"),
             F.col("entityid").alias("_entity_no"),
+            F.col("approveid").alias("_approveid"),
         )
 
     @cached_property
@@ -339,6 +350,7 @@ class Snapshot:
             F.lit(None).cast("string").alias("totalassets"),
             F.col("entityid").cast("string").alias("entityid"),
             F.col("entityid").alias("_entity_no"),
+            F.col("approveid").alias("_approveid"),
         )
 
     @cached_property

@@ -1,0 +1,111 @@
+"""Lake tables with atomic replacement and an append-only commit log.
+
+A table lives in a folder::
+
+    <table>/attempt=<id>/...      one complete or abandoned write each
+    <table>/_commits/             append-only log: (version, attempt, rows, committed_at)
+
+Every write goes to a new attempt folder. Only after the write job has
+succeeded is a record appended to the commit log; readers take, per version,
+the attempt of the latest record. A stopped run therefore leaves at most an
+uncommitted attempt that no reader sees, a rerun writes a fresh attempt, and
+replacing a table never deletes the earlier copy. The commit log holds one
+small row per commit, so reading it on the driver is bounded by the number of
+commits, not by data size.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.StringType(), False),
+        T.StructField("attempt", T.StringType(), False),
+        T.StructField("rows", T.LongType(), True),
+        T.StructField("committed_at", T.TimestampNTZType(), False),
+    ]
+)
+
+
+def _join(*parts: str) -> str:
+    return "/".join(p.rstrip("/") for p in parts)
+
+
+def commits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The commit log of a table (empty when nothing was committed yet)."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).json(_join(table_dir, "_commits"))
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def committed(spark: SparkSession, table_dir: str) -> dict[str, tuple[str, int | None]]:
+    """Per committed version its current attempt and row count."""
+    latest = commits(spark, table_dir).groupBy("version").agg(
+        F.max_by(F.struct("attempt", "rows"), F.struct("committed_at", "attempt")).alias("last")
+    )
+    return {row["version"]: (row["last"]["attempt"], row["last"]["rows"]) for row in latest.collect()}
+
+
+def attempt_dir(table_dir: str, attempt: str) -> str:
+    return _join(table_dir, f"attempt={attempt}")
+
+
+def write_attempt(
+    table_dir: str,
+    writer: Callable[[str], None],
+) -> str:
+    """Run ``writer(path)`` into a new attempt folder and return the attempt id."""
+    attempt = uuid.uuid4().hex
+    writer(attempt_dir(table_dir, attempt))
+    return attempt
+
+
+def commit(spark: SparkSession, table_dir: str, version: str, attempt: str, rows: int | None) -> None:
+    """Append one record making ``attempt`` the current copy of ``version``."""
+    record = spark.createDataFrame(
+        [(version, attempt, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
+    )
+    record.coalesce(1).write.mode("append").json(_join(table_dir, "_commits"))
+
+
+def replace_version(
+    spark: SparkSession,
+    table_dir: str,
+    version: str,
+    frame: DataFrame,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    read_options: dict[str, str] | None = None,
+) -> int:
+    """Write ``frame`` as the new copy of ``version`` and commit it; returns rows written.
+
+    The row count is read back from the written files, so the commit records
+    what actually landed.
+    """
+
+    def writer(path: str) -> None:
+        frame.write.format(fmt).options(**(options or {})).save(path)
+
+    attempt = write_attempt(table_dir, writer)
+    path = attempt_dir(table_dir, attempt)
+    if fmt == "parquet":
+        rows = spark.read.parquet(path).count()
+    else:
+        rows = spark.read.format(fmt).options(**(read_options or options or {})).schema(frame.schema).load(path).count()
+    commit(spark, table_dir, version, attempt, rows)
+    return rows
+
+
+def current_path(spark: SparkSession, table_dir: str, version: str) -> str | None:
+    """Folder of the committed copy of ``version``, or None."""
+    entry = committed(spark, table_dir).get(version)
+    return attempt_dir(table_dir, entry[0]) if entry else None
