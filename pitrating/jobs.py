@@ -26,6 +26,8 @@ from pitrating.session import new_output_dir
 from pitrating.sources.landing import land_tables
 from pitrating.sources.report_file import read_report, write_report
 from pitrating.sources.warehouse import Warehouse, read_table, scan_counts
+from pitrating.streaming.latest_grade import latest_grade_stream as streaming_latest_grade
+from pitrating.streaming.statement_versions import statement_version_stream as streaming_statement_versions
 
 DEFAULT_REPORT_DATE = dt.date(2025, 6, 30)
 DEFAULT_TODAY = dt.date(2025, 7, 1)
@@ -429,3 +431,15 @@ def snapshot_backfill(
     """The report of each listed date, written per date and resumable; all rows with their date."""
     out_dir = out_dir or new_output_dir(spark, "snapshot_backfill")
     return backfill(spark, _warehouse(spark, warehouse_dir), list(report_dates), today, models, out_dir)
+
+
+def latest_grade_stream(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream scenarios and ratings into the per-entity latest grade table; return it."""
+    return streaming_latest_grade(spark, warehouse_dir, out_dir or new_output_dir(spark, "latest_grade_stream"))
+
+
+def statement_version_stream(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream current statement versions into the per-row current version table; return it."""
+    return streaming_statement_versions(
+        spark, warehouse_dir, out_dir or new_output_dir(spark, "statement_version_stream")
+    )

@@ -1,0 +1,71 @@
+"""A per-key lake table kept up to date from micro-batches.
+
+Each micro-batch is merged into the table's latest committed version and the
+result is committed as the version named by the batch id (see
+``sources.lake``). Merges are idempotent - latest-per-key or a min/max per
+key over the union of state and batch - so a batch that is replayed after a
+restart changes nothing, and a batch id that is already committed is
+skipped. Together with the stream's checkpoint this gives each row exactly
+one effect on the table, whatever the order and grouping of arrivals.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from pitrating.sources import lake
+
+
+class KeyedTable:
+    """A table with one row per key, versioned by micro-batch id."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table_dir: str,
+        schema: T.StructType,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        """``combine`` turns the union of the current rows and a batch into the new rows."""
+        self.spark = spark
+        self.table_dir = table_dir
+        self.schema = schema
+        self.combine = combine
+
+    def _versions(self) -> dict[int, str]:
+        return {int(v): attempt for v, (attempt, _) in lake.committed(self.spark, self.table_dir).items()}
+
+    def current(self) -> DataFrame:
+        """The rows of the latest committed version (empty before the first batch)."""
+        versions = self._versions()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        path = lake.attempt_dir(self.table_dir, versions[max(versions)])
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge ``batch`` as version ``batch_id`` unless that version is committed already."""
+        versions = self._versions()
+        if batch_id in versions:
+            return
+        state = self.current()
+        merged = self.combine(state.unionByName(batch.select(*self.schema.fieldNames())))
+        lake.replace_version(self.spark, self.table_dir, str(batch_id), merged.select(*self.schema.fieldNames()))
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit ``rows`` as version ``batch_id`` (for tables derived from other tables)."""
+        if batch_id in self._versions():
+            return
+        lake.replace_version(self.spark, self.table_dir, str(batch_id), rows.select(*self.schema.fieldNames()))
+
+
+def table_stream_path(warehouse_dir: str, name: str) -> str:
+    """A streaming source path for table ``name`` that matches only that table.
+
+    The brace glob matches ``<name>.parquet`` whether it is one file or a
+    folder of files, and never a table whose name merely starts with ``name``.
+    """
+    return f"{warehouse_dir.rstrip('/')}/{{{name}}}.parquet"
