@@ -47,6 +47,7 @@ GRADE_SCHEMA = T.StructType(
     ]
 )
 
+
 def scenario_order() -> list:
     """Newest approval first, ties by the larger approval id, then the batch job's tie-breaks."""
     return [

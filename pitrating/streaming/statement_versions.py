@@ -17,6 +17,7 @@ from pitrating.streaming.keyed_table import KeyedTable, table_stream_path
 
 SCHEMA = TABLE_SCHEMAS["statement_current"]
 
+
 def version_order() -> list:
     """Loaded last first (NULL earliest), then larger version, figures and ids."""
     return [
