@@ -52,7 +52,10 @@ def up_to(df: DataFrame, ts_col: str, day: dt.date) -> DataFrame:
     """Rows whose ``ts_col`` falls on ``day`` or earlier, at any time of day.
 
     Written as a range on the raw column so the filter reaches the Parquet scan.
+    NULL times are never kept.
     """
+    if day >= dt.date.max:
+        return df.filter(F.col(ts_col).isNotNull())
     return df.filter(F.col(ts_col) < ntz(day + dt.timedelta(days=1)))
 
 
