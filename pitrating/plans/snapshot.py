@@ -43,7 +43,7 @@ from pitrating.operators.temporal import latest_per_key, route_by_cutover
 from pitrating.plans.contexts import attach_identifiers, identifiers_by_version, is_malformed, with_entity_version
 from pitrating.plans.params import CURRENT, FINANCIAL_MODEL, LEGACY, ReportParams
 from pitrating.plans.selection import approved_scenarios, latest_scenario_per_entity
-from pitrating.plans.statements import best_amounts, rank_candidates, statement_recency
+from pitrating.plans.statements import rank_candidates, statement_recency
 from pitrating.session import ensure_checkpoint_dir
 from pitrating.sources.warehouse import Warehouse
 
@@ -155,20 +155,26 @@ class Snapshot:
             .agg(F.max("copy_review").alias("nextreviewdate"))
         )
         statements = wh.statement_legacy.select(
-            "pkid_", "versionid_", to_long("entityid").alias("entityid"), "financialid", "statementid",
+            "pkid_", "versionid_", F.col("entityid").alias("row_entity"), "financialid", "statementid",
             F.col("statementyear").alias("row_year"), F.col("sourcepopulateddate_").alias("loaded"),
-        ).filter(F.col("entityid").isNotNull() & F.col("loaded").isNotNull())
+        ).filter(F.col("loaded").isNotNull())
+        amounts = wh.amounts_legacy.select("pkid_", "versionid_", "salesrevenues", "totalassets")
+        # Joined on (financial id, statement id): the entity text is parsed for joined rows only.
         matches = (
             cands.drop("statementyear")
-            .join(statements, ["entityid", "financialid", "statementid"], "inner")
-            .filter(F.col("loaded") <= F.col("scenario_load"))
-            .join(best_amounts(wh.amounts_legacy), ["pkid_", "versionid_"], "inner")
+            .join(statements, ["financialid", "statementid"], "inner")
+            .filter((F.col("loaded") <= F.col("scenario_load")) & (to_long("row_entity") == F.col("entityid")))
+            .join(amounts, ["pkid_", "versionid_"], "inner")
             .join(copy_review, ["approveid", "entityid"], "inner")
         )
+        # Latest version first; among its figures rows the largest sales, then assets.
         best = latest_per_key(
             matches,
             ["approveid", "entityid", "statementid", "pkid_"],
-            [F.desc("loaded"), F.desc("versionid_"), F.desc_nulls_last("row_year")],
+            [
+                F.desc("loaded"), F.desc("versionid_"), F.desc_nulls_last("salesrevenues"),
+                F.desc_nulls_last("totalassets"), F.desc_nulls_last("row_year"),
+            ],
         )
         return best.select(
             "approveid", "entityid", F.lit(LEGACY).alias("route"), "statementid", "candidate_rank", "pkid_",
@@ -203,14 +209,14 @@ class Snapshot:
             .agg(F.max("copy_review").alias("nextreviewdate"))
         )
         statements = wh.statement_current.select(
-            "pkid_", "versionid_", to_long("entityid").alias("entityid"), "financialid", "statementid",
+            "pkid_", "versionid_", F.col("entityid").alias("row_entity"), "financialid", "statementid",
             F.col("statementyear").alias("row_year"), "salesrevenues", "totalassets",
             F.col("sourcepopulateddate_").alias("loaded"),
-        ).filter(F.col("entityid").isNotNull() & F.col("loaded").isNotNull())
+        ).filter(F.col("loaded").isNotNull())
         matches = (
             cands.drop("statementyear")
-            .join(statements, ["entityid", "financialid", "statementid"], "inner")
-            .filter(F.col("loaded") <= F.col("scenario_load"))
+            .join(statements, ["financialid", "statementid"], "inner")
+            .filter((F.col("loaded") <= F.col("scenario_load")) & (to_long("row_entity") == F.col("entityid")))
             .join(copy_review, ["approveid", "entityid"], "inner")
         )
         best = latest_per_key(

@@ -10,6 +10,7 @@ leaves the same lake tables as running once.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +35,17 @@ def land_tables(spark: SparkSession, warehouse_dir: str, lake_dir: str, load_id:
     """Land every table not yet committed for ``load_id``; one row per table with both counts."""
     load_id = load_id or source_fingerprint(spark, warehouse_dir)
     warehouse = Warehouse(spark, warehouse_dir)
-    written = {}
-    for name in WAREHOUSE_TABLES:
+
+    def land(name: str) -> tuple[str, int]:
         table_dir = f"{lake_dir.rstrip('/')}/{name}"
         done = lake.committed(spark, table_dir).get(load_id)
-        if done is None:
-            written[name] = lake.replace_version(spark, table_dir, load_id, warehouse.table(name))
-        else:
-            written[name] = done[1]
+        if done is not None:
+            return name, done[1]
+        return name, lake.replace_version(spark, table_dir, load_id, warehouse.table(name))
+
+    # Tables are independent: they are landed as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
+        written = dict(pool.map(land, WAREHOUSE_TABLES))
     counts = spark.createDataFrame(sorted(written.items()), "table_name string, rows_written bigint")
     return scan_counts(warehouse).join(counts, "table_name").select("table_name", "rows_read", "rows_written")
 
