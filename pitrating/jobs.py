@@ -91,6 +91,11 @@ def latest_grade_as_of(spark: SparkSession, warehouse_dir: str, report_date: dt.
     return selection.latest_grade_as_of(_warehouse(spark, warehouse_dir), report_date)
 
 
+def grade_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Each entity's approved grades with the report dates they are valid for."""
+    return selection.grade_history(_warehouse(spark, warehouse_dir))
+
+
 def conform_types(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The scenario table with integer ids, boolean flags and review dates."""
     return selection.conform_types(_warehouse(spark, warehouse_dir).scenario)

@@ -124,22 +124,16 @@ def latest_scenario_per_entity(
     )
 
 
-def latest_scenario_per_entity_on_dates(
-    warehouse: Warehouse,
-    report_dates: list[dt.date],
-    models: tuple[str, ...] = DEFAULT_MODELS,
-) -> DataFrame:
-    """``latest_scenario_per_entity`` for many report dates at once, with ``report_date``.
+def approval_spans(warehouse: Warehouse, models: tuple[str, ...] = DEFAULT_MODELS) -> DataFrame:
+    """Per entity its approved scenarios, one per approval, with the next approval's time.
 
-    A scenario is an entity's latest from its approval day up to (not
-    including) the day of the entity's next approved scenario, so each
-    scenario is expanded only into the requested dates inside that span. No
-    date is joined against the table; the date list rides along as a literal
-    array, and the per-entity ordering runs in time buckets (``with_next``).
+    Of several rows with the same approval time and id the tie-breaks of
+    ``latest_scenario_per_entity`` keep one. ``next_approval`` is NULL for an
+    entity's newest approval. The per-entity ordering runs in time buckets
+    (``with_next``), so an entity with very many approvals is spread out.
     """
-    dates = sorted(set(report_dates))
     candidates = (
-        up_to(approved_scenarios(warehouse.scenario, models), "approveddate", dates[-1])
+        approved_scenarios(warehouse.scenario, models)
         .withColumn("entity", to_long("entityid"))
         .filter(F.col("entity").isNotNull())
     )
@@ -153,7 +147,48 @@ def latest_scenario_per_entity_on_dates(
             F.asc_nulls_last("modelid"),
         ],
     )
-    spans = with_next(per_approval, ["entity"], "approveddate", ["approveid"], "next_approval")
+    return with_next(per_approval, ["entity"], "approveddate", ["approveid"], "next_approval")
+
+
+def grade_history(warehouse: Warehouse) -> DataFrame:
+    """Each entity's approved grades as validity intervals of report dates.
+
+    A scenario is the entity's latest for every report date from its approval
+    day up to, not including, the day of the entity's next approval; spans
+    that are empty (a later approval on the same day) are left out. The grade
+    valid for report date D is the row with ``valid_from <= D < valid_to``
+    (``valid_to`` NULL: still current), the same answer as
+    ``latest_grade_as_of`` for D.
+    """
+    spans = approval_spans(warehouse).select(
+        "entity", "approveid", "approveddate",
+        F.to_date("approveddate").alias("valid_from"), F.to_date("next_approval").alias("valid_to"),
+    ).filter(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
+    return spans.join(best_grade_label(warehouse.rating, warehouse.rating_scale), "approveid", "left").select(
+        F.col("entity").alias("entityid"),
+        "approveid",
+        "approveddate",
+        normalize_grade("grade_label").alias("grade"),
+        "valid_from",
+        "valid_to",
+    )
+
+
+def latest_scenario_per_entity_on_dates(
+    warehouse: Warehouse,
+    report_dates: list[dt.date],
+    models: tuple[str, ...] = DEFAULT_MODELS,
+) -> DataFrame:
+    """``latest_scenario_per_entity`` for many report dates at once, with ``report_date``.
+
+    A scenario is an entity's latest from its approval day up to (not
+    including) the day of the entity's next approved scenario, so each
+    scenario is expanded only into the requested dates inside that span. No
+    date is joined against the table; the date list rides along as a literal
+    array, and the per-entity ordering runs in time buckets (``with_next``).
+    """
+    dates = sorted(set(report_dates))
+    spans = approval_spans(warehouse, models)
     first_day = F.to_date("approveddate")
     last_day = F.to_date("next_approval")
     inside = F.filter(
