@@ -52,11 +52,16 @@ def ranked_statements(scenario: DataFrame, statement_legacy: DataFrame) -> DataF
 
 
 def referenced_statements(scenario: DataFrame, statement_legacy: DataFrame) -> DataFrame:
-    """Per reference every distinct legacy statement row with its financial and statement id."""
+    """Per reference every distinct legacy statement row with its financial and statement id.
+
+    Joined first and de-duplicated after, so the statement table is shuffled once
+    (for the join) and only referenced rows reach the de-duplication.
+    """
     return (
         statement_refs(scenario)
-        .join(statement_legacy.select(*STATEMENT_COLUMNS).distinct(), ["financialid", "statementid"], "inner")
+        .join(statement_legacy.select(*STATEMENT_COLUMNS), ["financialid", "statementid"], "inner")
         .select("approveid", *STATEMENT_COLUMNS)
+        .distinct()
     )
 
 
@@ -97,15 +102,6 @@ def missing_amounts(statement_legacy: DataFrame, amounts_legacy: DataFrame) -> D
     )
 
 
-def best_amounts(amounts_legacy: DataFrame) -> DataFrame:
-    """One figures row per legacy statement version: largest sales, then assets, NULL last."""
-    return latest_per_key(
-        amounts_legacy.select("pkid_", "versionid_", "salesrevenues", "totalassets"),
-        ["pkid_", "versionid_"],
-        [F.desc_nulls_last("salesrevenues"), F.desc_nulls_last("totalassets")],
-    )
-
-
 def statement_version_asof(scenario: DataFrame, statement_legacy: DataFrame, amounts_legacy: DataFrame) -> DataFrame:
     """Per reference and statement row, the version with figures current at the scenario's load time.
 
@@ -132,9 +128,14 @@ def statement_version_asof(scenario: DataFrame, statement_legacy: DataFrame, amo
 
 
 def financials_as_of(statement_legacy: DataFrame, amounts_legacy: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per statement row its latest version with figures loaded by ``as_of``."""
+    """Per statement row its latest version with figures loaded by ``as_of``.
+
+    One top-1 per pkid_ over statement rows joined with all their figures
+    rows: the version order comes first, the figures order last, so the pick
+    equals choosing the version and then its largest figures.
+    """
     rows = statement_legacy.filter(F.col("sourcepopulateddate_") <= ntz(as_of)).join(
-        best_amounts(amounts_legacy), ["pkid_", "versionid_"], "inner"
+        amounts_legacy.select("pkid_", "versionid_", "salesrevenues", "totalassets"), ["pkid_", "versionid_"], "inner"
     )
     return latest_per_key(
         rows,
@@ -146,6 +147,8 @@ def financials_as_of(statement_legacy: DataFrame, amounts_legacy: DataFrame, as_
             F.desc_nulls_last("financialid"),
             F.desc_nulls_last("statementid"),
             F.desc_nulls_last("statementyear"),
+            F.desc_nulls_last("salesrevenues"),
+            F.desc_nulls_last("totalassets"),
         ],
     ).select(
         "pkid_", "versionid_", "entityid", "financialid", "statementid", "statementyear",
