@@ -88,11 +88,28 @@ def truncated_amount(amount: Column | str) -> Column:
     return F.when(amount.isNull(), F.lit(None).cast("string")).otherwise(text)
 
 
+def compat_amount_text(text: Column | str) -> Column:
+    """An amount written as text, rendered the way older reports did, byte for byte.
+
+    With more than two characters after the last '.' (the whole text when there
+    is no '.') the final character is dropped: ``'1234.567'`` gives
+    ``'1234.56'``, ``'1200'`` gives ``'120'``. Otherwise trailing zeros are
+    stripped and the number is printed with two decimals: ``'50'`` gives
+    ``'5.00'``, ``'1234.5'`` gives ``'1234.50'``. Text that leaves no number
+    (``'0'``) gives NULL, as older reports could not render it.
+    """
+    text = _col(text)
+    after_dot = F.substring_index(text, ".", -1)
+    shortened = F.substring(text, F.lit(1), F.length(text) - 1)
+    stripped = F.regexp_replace(text, "0+$", "").try_cast("decimal(38,2)")
+    return F.when(F.length(after_dot) > 2, shortened).otherwise(truncated_amount(stripped))
+
+
 def compat_amount(amount: Column | str) -> Column:
-    """The decimal printed at its declared scale with the last character dropped.
+    """A decimal rendered the way older reports did (see ``compat_amount_text``).
 
-    This reproduces the text of older reports byte for byte: ``1200`` at scale 3
-    prints ``1200.000`` and becomes ``'1200.00'``; ``-0.001`` becomes ``'-0.00'``.
+    The decimal is printed at its declared scale first; at scale 3 this drops the
+    last digit: ``1200`` prints ``1200.000`` and becomes ``'1200.00'``, ``-0.001``
+    becomes ``'-0.00'``.
     """
-    text = _col(amount).cast("string")
-    return F.substring(text, F.lit(1), F.length(text) - 1)
+    return compat_amount_text(_col(amount).cast("string"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitrating.functions.context import entity_version, financial_id, is_blank, statement_ids
 from pitrating.functions.formatting import (
     compat_amount,
+    compat_amount_text,
     day_month_year,
     expire_review,
     figure_time,
@@ -109,6 +110,13 @@ def test_compat_amount(spark):
     ]
 
 
+def test_compat_amount_text(spark):
+    values = ["1234.567", "-1234.567", "1234.5", "1200.00", "0.00", "-0.001", "1.2345", "1200", "50", "0", None]
+    assert _one_column(spark, values, "string", compat_amount_text) == [
+        "1234.56", "-1234.56", "1234.50", "1200.00", "0.00", "-0.00", "1.234", "120", "5.00", None, None,
+    ]
+
+
 def test_time_styles(spark):
     times = [dt.datetime(2024, 1, 5, 10, 0, 0, 120500), dt.datetime(2024, 1, 5, 10, 0, 0), dt.datetime(2024, 1, 5, 23, 59, 59, 1)]
     df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
