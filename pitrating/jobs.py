@@ -299,9 +299,7 @@ def snapshot_diff(
     before: dt.date = DEFAULT_EARLIER_DATE, after: dt.date = DEFAULT_REPORT_DATE, today: dt.date = DEFAULT_TODAY,
 ) -> DataFrame:
     """Entities added, removed, regraded or unchanged between two report dates."""
-    return analysis.snapshot_diff(
-        _snapshot(spark, warehouse_dir, before, today), _snapshot(spark, warehouse_dir, after, today)
-    )
+    return analysis.snapshot_diff(_warehouse(spark, warehouse_dir), before, after, today)
 
 
 def grade_migration(
@@ -309,9 +307,7 @@ def grade_migration(
     before: dt.date = DEFAULT_EARLIER_DATE, after: dt.date = DEFAULT_REPORT_DATE, today: dt.date = DEFAULT_TODAY,
 ) -> DataFrame:
     """Entities per (grade before, grade after) between two report dates."""
-    return analysis.grade_migration(
-        _snapshot(spark, warehouse_dir, before, today), _snapshot(spark, warehouse_dir, after, today)
-    )
+    return analysis.grade_migration(_warehouse(spark, warehouse_dir), before, after, today)
 
 
 def grade_distribution(

@@ -1,36 +1,45 @@
-"""Comparisons and summaries over report snapshots."""
+"""Comparisons and summaries over report snapshots.
+
+Comparisons of two report dates run as one plan: the scenarios selected on
+either date go through the report once (``report_rows_on_dates``).
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitrating.plans.backfill import report_rows_on_dates
+from pitrating.plans.params import ReportParams
 from pitrating.plans.snapshot import Snapshot
+from pitrating.sources.warehouse import Warehouse
 
 
-def entity_grades(snapshot: Snapshot) -> DataFrame:
-    """One row per reported entity with its grade (the same on all its rows)."""
-    return snapshot.union.groupBy(F.col("_entity_no").alias("entityid")).agg(F.max("grade").alias("grade"))
+def snapshot_diff(warehouse: Warehouse, before: dt.date, after: dt.date, today: dt.date) -> DataFrame:
+    """Entities that entered, left, changed grade or kept it between two report dates.
 
-
-def snapshot_diff(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Entities that entered, left, changed grade or kept it between two snapshots."""
-    old = entity_grades(before).withColumnRenamed("grade", "grade_before")
-    new = entity_grades(after).withColumnRenamed("grade", "grade_after")
-    both = old.join(new, "entityid", "full_outer")
+    An entity's grade is the grade of its report rows (the same on all of them).
+    """
+    rows = report_rows_on_dates(warehouse, [before, after], ReportParams(after, today))
+    grades = rows.groupBy(F.col("_entity_no").alias("entityid")).agg(
+        F.max(F.when(F.col("report_date") == F.lit(before), F.col("grade"))).alias("grade_before"),
+        F.max(F.when(F.col("report_date") == F.lit(after), F.col("grade"))).alias("grade_after"),
+    )
     change = (
         F.when(F.col("grade_before").isNull(), F.lit("added"))
         .when(F.col("grade_after").isNull(), F.lit("removed"))
         .when(F.col("grade_before") != F.col("grade_after"), F.lit("changed"))
         .otherwise(F.lit("same"))
     )
-    return both.select("entityid", "grade_before", "grade_after", change.alias("change"))
+    return grades.select("entityid", "grade_before", "grade_after", change.alias("change"))
 
 
-def grade_migration(before: Snapshot, after: Snapshot) -> DataFrame:
+def grade_migration(warehouse: Warehouse, before: dt.date, after: dt.date, today: dt.date) -> DataFrame:
     """Number of entities per (grade before, grade after) among entities in both snapshots."""
     return (
-        snapshot_diff(before, after)
+        snapshot_diff(warehouse, before, after, today)
         .filter(F.col("change").isin("changed", "same"))
         .groupBy("grade_before", "grade_after")
         .agg(F.count(F.lit(1)).alias("entities"))
