@@ -96,6 +96,11 @@ def grade_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return selection.grade_history(_warehouse(spark, warehouse_dir))
 
 
+def grade_changes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Approvals that changed an entity's grade, with the grade before and after."""
+    return selection.grade_changes(_warehouse(spark, warehouse_dir))
+
+
 def conform_types(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The scenario table with integer ids, boolean flags and review dates."""
     return selection.conform_types(_warehouse(spark, warehouse_dir).scenario)

@@ -174,6 +174,31 @@ def grade_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def grade_changes(warehouse: Warehouse) -> DataFrame:
+    """Approvals that changed an entity's normalised grade, with the grade before and after.
+
+    Consecutive spans of ``grade_history`` meet on (entity, day): a span's
+    ``valid_to`` is the next span's ``valid_from``. Pairing them is an equi-join
+    on that key, so no window over a whole entity is needed.
+    """
+    history = grade_history(warehouse)
+    before = history.select(
+        "entityid",
+        F.col("valid_to").alias("changed_on"),
+        F.col("grade").alias("grade_before"),
+        F.col("valid_from").alias("previous_from"),
+    ).filter(F.col("changed_on").isNotNull())
+    after = history.select("entityid", "approveid", F.col("valid_from").alias("changed_on"), F.col("grade").alias("grade_after"))
+    return (
+        after.join(before, ["entityid", "changed_on"], "inner")
+        .filter(F.col("grade_before") != F.col("grade_after"))
+        .select(
+            "entityid", "approveid", "changed_on", "grade_before", "grade_after",
+            F.datediff("changed_on", "previous_from").alias("days_held"),
+        )
+    )
+
+
 def latest_scenario_per_entity_on_dates(
     warehouse: Warehouse,
     report_dates: list[dt.date],
