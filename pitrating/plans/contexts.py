@@ -142,21 +142,26 @@ def identifiers_by_version(entity: DataFrame) -> DataFrame:
 
 
 def attach_identifiers(rows: DataFrame, entity_legacy: DataFrame) -> DataFrame:
-    """Inner-join rows (entityid, entityversion) to their entity version's codes.
+    """Inner-join rows (approveid, entityid, entityversion) to their entity version's codes.
 
-    Adds ``cdi`` and ``afm``; rows whose version is 0 or absent are dropped.
+    Adds ``cdi`` and ``afm`` (the smallest cdicode, then gc18, NULL last, when a
+    version was recorded more than once); rows whose version is 0 or absent are
+    dropped. ``rows`` must hold one row per (approveid, entityid). The entity
+    table is joined first and the choice made among the joined rows, so the
+    table is shuffled once.
     """
-    ids = identifiers_by_version(entity_legacy).select(
+    ids = entity_legacy.select(
         F.col("entityid").alias("_entity"),
         F.col("versionid_").alias("_version"),
         F.col("cdicode").alias("cdi"),
         F.col("gc18").alias("afm"),
     )
-    return (
+    joined = (
         rows.filter(F.col("entityversion") != 0)
         .join(ids, (F.col("entityid") == F.col("_entity")) & (F.col("entityversion") == F.col("_version")), "inner")
         .drop("_entity", "_version")
     )
+    return latest_per_key(joined, ["approveid", "entityid"], [F.asc_nulls_last("cdi"), F.asc_nulls_last("afm")])
 
 
 def entity_identifiers(scenario: DataFrame, entity_legacy: DataFrame, bucket_days: int = 365) -> DataFrame:
