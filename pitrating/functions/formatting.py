@@ -1,8 +1,8 @@
 """Rendering grades, dates, times and amounts as report text.
 
 All renderings are built-in expressions; none depends on the session's time
-zone or locale, because the timestamps carry no zone and numbers are spliced
-from their digits.
+zone or locale: times are rendered from their zone-free text and numbers are
+spliced from their digits.
 """
 
 from __future__ import annotations
@@ -31,6 +31,16 @@ def normalize_grade(label: Column | str) -> Column:
     )
 
 
+def _local_text(ts: Column) -> Column:
+    """The time as ``yyyy-MM-dd HH:mm:ss[.fraction]`` with trailing fraction zeros dropped.
+
+    Casting a timestamp without time zone to text never consults the session
+    time zone, unlike ``date_format``, which shifts wall times that fall into a
+    daylight-saving gap of the session zone.
+    """
+    return ts.cast("timestamp_ntz").cast("string")
+
+
 def expire_review(review: Column | str, today: dt.date) -> Column:
     """A review date as text: '' when due on or before ``today``, else dd-MM-yyyy.
 
@@ -39,7 +49,7 @@ def expire_review(review: Column | str, today: dt.date) -> Column:
     review = _col(review)
     return F.when(review.isNull(), F.lit(None).cast("string")).when(
         F.to_date(review) <= F.lit(today), F.lit("")
-    ).otherwise(F.date_format(review, "dd-MM-yyyy"))
+    ).otherwise(day_month_year(review))
 
 
 def figure_time(ts: Column | str) -> Column:
@@ -47,22 +57,20 @@ def figure_time(ts: Column | str) -> Column:
 
     A whole second prints no '.': ``2024-01-05 10:00:00``, ``2024-01-05 10:00:00.1205``.
     """
-    ts = _col(ts)
-    fraction = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    return F.concat(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss"),
-        F.when(fraction == "", F.lit("")).otherwise(F.concat(F.lit("."), fraction)),
-    )
+    return _local_text(_col(ts))
 
 
 def placeholder_time(ts: Column | str) -> Column:
     """yyyy-MM-dd HH:mm:ss.SSSSSS, always six fraction digits."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    text = _local_text(_col(ts))
+    fraction = F.substring(text, 21, 6)
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(fraction, 6, "0"))
 
 
 def day_month_year(ts: Column | str) -> Column:
     """dd-MM-yyyy."""
-    return F.date_format(_col(ts), "dd-MM-yyyy")
+    text = _local_text(_col(ts))
+    return F.concat_ws("-", F.substring(text, 9, 2), F.substring(text, 6, 2), F.substring(text, 1, 4))
 
 
 def truncated_amount(amount: Column | str) -> Column:

@@ -134,3 +134,19 @@ def test_expire_review(spark):
     assert _one_column(spark, times, "timestamp_ntz", lambda c: expire_review(c, today)) == [
         "", "05-03-2025", "", None,
     ]
+
+
+def test_time_styles_ignore_the_session_time_zone(spark):
+    # 02:34 on 2021-03-14 does not exist in New York (clocks jump from 02:00 to 03:00).
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2021, 3, 14, 2, 34, 45, 90038),)], "t timestamp_ntz")
+        row = df.select(
+            figure_time("t"), placeholder_time("t"), day_month_year("t"), expire_review("t", dt.date(2021, 3, 13))
+        ).first()
+        assert tuple(row) == (
+            "2021-03-14 02:34:45.090038", "2021-03-14 02:34:45.090038", "14-03-2021", "14-03-2021",
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
