@@ -132,15 +132,6 @@ def entity_version_asof(scenario: DataFrame, entity_legacy: DataFrame, bucket_da
     return resolved.groupBy("approveid", "entityid").agg(F.max("entityversion").alias("entityversion"))
 
 
-def identifiers_by_version(entity: DataFrame) -> DataFrame:
-    """One row per (entityid, versionid_): the smallest cdicode, then gc18, NULL last."""
-    return latest_per_key(
-        entity.select("entityid", "versionid_", "cdicode", "gc18"),
-        ["entityid", "versionid_"],
-        [F.asc_nulls_last("cdicode"), F.asc_nulls_last("gc18")],
-    )
-
-
 def attach_identifiers(rows: DataFrame, entity_legacy: DataFrame) -> DataFrame:
     """Inner-join rows (approveid, entityid, entityversion) to their entity version's codes.
 

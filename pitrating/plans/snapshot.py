@@ -40,7 +40,7 @@ from pitrating.functions.formatting import (
 from pitrating.functions.parsing import to_long
 from pitrating.operators.ranking import first_available, number_rows
 from pitrating.operators.temporal import latest_per_key, route_by_cutover
-from pitrating.plans.contexts import attach_identifiers, identifiers_by_version, is_malformed, with_entity_version
+from pitrating.plans.contexts import attach_identifiers, is_malformed, with_entity_version
 from pitrating.plans.params import CURRENT, FINANCIAL_MODEL, LEGACY, ReportParams
 from pitrating.plans.selection import approved_scenarios, latest_scenario_per_entity
 from pitrating.plans.statements import rank_candidates, statement_recency
@@ -286,22 +286,27 @@ class Snapshot:
     def projection(self) -> DataFrame:
         """The figure rows as report text, with pkid_ kept for ordering."""
         wh = self.warehouse
-        current_ids = identifiers_by_version(
-            wh.entity_current.withColumn("entityid", to_long("entityid")).filter(F.col("entityid").isNotNull())
-        ).select(
-            F.col("entityid").alias("_entity"), F.col("versionid_").alias("_version"),
+        current_ids = wh.entity_current.select(
+            to_long("entityid").alias("_entity"), F.col("versionid_").alias("_version"),
             F.col("cdicode").alias("current_cdi"), F.col("gc18").alias("current_afm"),
         )
         scenario = self.financial.select(
             "approveid", "entityid", "entityversion", "cdi", "afm", "grade_label", "approveddate"
         )
-        rows = self.first_available.join(scenario, ["approveid", "entityid"], "inner").join(
+        # Current-route rows take the current entity codes: joined first, then the
+        # smallest code chosen per report row (a version may be recorded twice).
+        joined = self.first_available.join(scenario, ["approveid", "entityid"], "inner").join(
             current_ids,
             (F.col("route") == CURRENT)
             & (F.col("entityid") == F.col("_entity"))
             & (F.col("entityversion") == F.col("_version")),
             "left",
         )
+        rows = latest_per_key(
+            joined,
+            ["approveid", "entityid", "pkid_"],
+            [F.asc_nulls_last("current_cdi"), F.asc_nulls_last("current_afm")],
+        )
         legacy = F.col("route") == LEGACY
         return rows.select(
             F.when(legacy, F.col("cdi")).otherwise(F.col("current_cdi")).alias("cdi"),
