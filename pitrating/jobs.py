@@ -91,6 +91,13 @@ def latest_grade_as_of(spark: SparkSession, warehouse_dir: str, report_date: dt.
     return selection.latest_grade_as_of(_warehouse(spark, warehouse_dir), report_date)
 
 
+def review_calendar(
+    spark: SparkSession, warehouse_dir: str, report_date: dt.date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Entities per month of their next review after the report date, by route and grade."""
+    return selection.review_calendar(_warehouse(spark, warehouse_dir), report_date)
+
+
 def grade_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Each entity's approved grades with the report dates they are valid for."""
     return selection.grade_history(_warehouse(spark, warehouse_dir))

@@ -124,6 +124,25 @@ def latest_scenario_per_entity(
     )
 
 
+def review_calendar(warehouse: Warehouse, report_date: dt.date, cutover: dt.datetime = CUTOVER) -> DataFrame:
+    """Entities per month of their next review after ``report_date``, by route and grade.
+
+    Counts the latest approved scenario of each entity as of ``report_date``
+    whose review falls after that day, to plan the review workload.
+    """
+    latest = latest_scenario_per_entity(warehouse, report_date)
+    review = F.to_date("nextreviewdate")
+    return (
+        latest.filter(review > F.lit(report_date))
+        .groupBy(
+            F.trunc(review, "month").alias("review_month"),
+            route_by_cutover("approveddate", cutover).alias("route"),
+            normalize_grade("grade_label").alias("grade"),
+        )
+        .agg(F.count(F.lit(1)).alias("entities"))
+    )
+
+
 def approval_spans(warehouse: Warehouse, models: tuple[str, ...] = DEFAULT_MODELS) -> DataFrame:
     """Per entity its approved scenarios, one per approval, with the next approval's time.
 
