@@ -24,7 +24,7 @@ from pitrating.plans.params import CUTOVER, DEFAULT_MODELS, ReportParams
 from pitrating.plans.snapshot import MATCH_COLUMNS, REPORT_COLUMNS, Snapshot
 from pitrating.session import new_output_dir
 from pitrating.sources.landing import land_tables
-from pitrating.sources.report_file import read_report, write_report
+from pitrating.sources.report_file import read_report, write_report, write_summary
 from pitrating.sources.warehouse import Warehouse, read_table, scan_counts
 from pitrating.streaming.latest_grade import latest_grade_stream as streaming_latest_grade
 from pitrating.streaming.statement_versions import statement_version_stream as streaming_statement_versions
@@ -282,19 +282,32 @@ def report_order(
 def rating_snapshot(
     spark: SparkSession, warehouse_dir: str,
     report_date: dt.date = DEFAULT_REPORT_DATE, today: dt.date = DEFAULT_TODAY,
-    models: tuple[str, ...] = DEFAULT_MODELS,
+    models: tuple[str, ...] = DEFAULT_MODELS, out_dir: str | None = None,
 ) -> DataFrame:
-    """The point-in-time rating report for the report date."""
-    return _snapshot(spark, warehouse_dir, report_date, today, models).ordered
+    """The point-in-time rating report for the report date, numbered in report order.
+
+    With ``out_dir`` the report is also written there as ``report_<yyyyMMdd>``,
+    replacing an earlier one for the date (header-only when empty).
+    """
+    ordered = _snapshot(spark, warehouse_dir, report_date, today, models).ordered
+    if out_dir is not None:
+        write_report(spark, ordered, out_dir, report_date)
+    return ordered
 
 
 def scenario_outcomes(
     spark: SparkSession, warehouse_dir: str,
     report_date: dt.date = DEFAULT_REPORT_DATE, today: dt.date = DEFAULT_TODAY,
-    models: tuple[str, ...] = DEFAULT_MODELS,
+    models: tuple[str, ...] = DEFAULT_MODELS, out_dir: str | None = None,
 ) -> DataFrame:
-    """What happened to each selected scenario in the report."""
-    return _snapshot(spark, warehouse_dir, report_date, today, models).outcomes
+    """What happened to each selected scenario in the report.
+
+    The run summary (scenarios per route and outcome) is written to
+    ``<out_dir>/summary_<yyyyMMdd>`` (under the shared folder unless given).
+    """
+    snapshot = _snapshot(spark, warehouse_dir, report_date, today, models)
+    write_summary(spark, snapshot.outcome_summary, out_dir or new_output_dir(spark, "scenario_outcomes"), report_date)
+    return snapshot.outcomes
 
 
 def outcome_summary(
@@ -356,9 +369,12 @@ def expire_review_dates(spark: SparkSession, warehouse_dir: str, today: dt.date
 # -- data quality ------------------------------------------------------------------------------
 
 
-def conform_rejects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Rows per table and entity id text that is not an integer."""
-    return quality.conform_rejects(_warehouse(spark, warehouse_dir))
+def conform_rejects(
+    spark: SparkSession, warehouse_dir: str, quarantine_dir: str | None = None, load_id: str = "rejects"
+) -> DataFrame:
+    """Quarantine rows whose text entity id is not an integer; their count per table and id text."""
+    quarantine_dir = quarantine_dir or new_output_dir(spark, "conform_rejects")
+    return quality.quarantine_rejects(_warehouse(spark, warehouse_dir), quarantine_dir, load_id)
 
 
 def cutover_figure_diff(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ import os
 from pyspark.sql import functions as F
 
 from compare import canonical_rows, spark_rows
+from conftest import data_root
+from pitrating.functions.parsing import to_long
 from pitrating import jobs
 from pitrating.sources import lake
 from pitrating.sources.landing import land_tables, lake_warehouse
@@ -92,3 +94,23 @@ def test_backfill_resumes_and_matches_single_dates(spark, small_dir, scratch_dir
         single = jobs.rating_snapshot(spark, small_dir, report_date=day, today=today)
         got = result.filter(F.col("report_date") == F.lit(day)).drop("report_date")
         assert canonical_rows(spark_rows(got), single.columns) == canonical_rows(spark_rows(single), single.columns)
+
+
+def test_quarantine_keeps_whole_rejected_rows(spark, scratch_dir):
+    odd_dir = str(data_root() / "odd")
+    counts = {(r.table_name, r.entityid_text): r.rows for r in jobs.conform_rejects(spark, odd_dir, scratch_dir).collect()}
+    scenario = Warehouse(spark, odd_dir).scenario
+    kept = spark.read.parquet(lake.current_path(spark, f"{scratch_dir}/scenario", "rejects"))
+    assert kept.columns == scenario.columns
+    expected = scenario.filter(to_long("entityid").isNull())
+    assert canonical_rows(spark_rows(kept), kept.columns) == canonical_rows(spark_rows(expected), kept.columns)
+    assert sum(n for (table, _), n in counts.items() if table == "scenario") == expected.count()
+    again = {(r.table_name, r.entityid_text): r.rows for r in jobs.conform_rejects(spark, odd_dir, scratch_dir).collect()}
+    assert again == counts and lake.commits(spark, f"{scratch_dir}/scenario").count() == 1
+
+
+def test_run_summary_is_written(spark, small_dir, scratch_dir):
+    outcomes = jobs.scenario_outcomes(spark, small_dir, out_dir=scratch_dir)
+    path = lake.current_path(spark, f"{scratch_dir}/summary_20250630", "summary")
+    summary = {(r.route, r.outcome): r.scenarios for r in spark.read.json(path).collect()}
+    assert sum(summary.values()) == outcomes.count()
