@@ -6,7 +6,9 @@
         [--model FA_FIN --model QL_SME]
 
 With one report date the report is computed and written as
-``<out>/report_<yyyyMMdd>``, replacing an earlier one for that date. With
+``<out>/report_<yyyyMMdd>``, replacing an earlier one for that date, with
+its run summary (scenarios per route and outcome) as
+``<out>/summary_<yyyyMMdd>``. With
 several dates the resumable backfill runs: dates already written are skipped.
 Any error ends the run with a non-zero exit status; nothing reports success
 unless the report was committed.
@@ -22,7 +24,7 @@ from pitrating.plans.backfill import backfill
 from pitrating.plans.params import DEFAULT_MODELS, ReportParams
 from pitrating.plans.snapshot import Snapshot
 from pitrating.session import build_session
-from pitrating.sources.report_file import write_report
+from pitrating.sources.report_file import write_report, write_summary
 from pitrating.sources.warehouse import Warehouse
 
 
@@ -46,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     if len(dates) == 1:
         snapshot = Snapshot(warehouse, ReportParams(dates[0], args.today, models))
         rows = write_report(spark, snapshot.ordered, args.out, dates[0])
+        write_summary(spark, snapshot.outcome_summary, args.out, dates[0])
         print(f"report {dates[0]:%Y%m%d}: {rows} rows")
     else:
         written = backfill(spark, warehouse, dates, args.today, models, args.out)

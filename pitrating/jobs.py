@@ -302,11 +302,12 @@ def scenario_outcomes(
 ) -> DataFrame:
     """What happened to each selected scenario in the report.
 
-    The run summary (scenarios per route and outcome) is written to
-    ``<out_dir>/summary_<yyyyMMdd>`` (under the shared folder unless given).
+    With ``out_dir`` the run summary (scenarios per route and outcome) is also
+    written there as ``summary_<yyyyMMdd>``.
     """
     snapshot = _snapshot(spark, warehouse_dir, report_date, today, models)
-    write_summary(spark, snapshot.outcome_summary, out_dir or new_output_dir(spark, "scenario_outcomes"), report_date)
+    if out_dir is not None:
+        write_summary(spark, snapshot.outcome_summary, out_dir, report_date)
     return snapshot.outcomes
 
 
