@@ -1,65 +1,106 @@
 """A per-key lake table kept up to date from micro-batches.
 
-Each micro-batch is merged into the table's latest committed version and the
-result is committed as the version named by the batch id (see
-``sources.lake``). Merges are idempotent - latest-per-key or a min/max per
-key over the union of state and batch - so a batch that is replayed after a
-restart changes nothing, and a batch id that is already committed is
-skipped. Together with the stream's checkpoint this gives each row exactly
-one effect on the table, whatever the order and grouping of arrivals.
+Rows are spread over a fixed number of hash buckets of the key. Each
+micro-batch rewrites only the buckets it touches: the touched buckets' current
+rows and the batch are merged, written as a new attempt folder partitioned
+by bucket, and a manifest (one row per bucket, naming the attempt that holds
+the bucket's current rows) is written next to it. A record in the table's
+commit log (see ``sources.lake``) then makes that manifest current, as the
+version named by the batch id. Readers only follow committed manifests, so a
+stopped batch is invisible and its rerun writes a fresh attempt.
+
+Merges are idempotent - latest-per-key or a min/max per key over the union of
+state and batch - so a batch that is replayed after a restart changes
+nothing, and a batch id that is already committed is skipped. Together with
+the stream's checkpoint this gives each row exactly one effect on the table,
+whatever the order and grouping of arrivals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitrating.sources import lake
 
+DEFAULT_BUCKETS = 64
+
+_MANIFEST_SCHEMA = "bucket int, attempt string"
+
 
 class KeyedTable:
-    """A table with one row per key, versioned by micro-batch id."""
+    """A table with one row per key, versioned by micro-batch id and bucketed by key."""
 
     def __init__(
         self,
         spark: SparkSession,
         table_dir: str,
         schema: T.StructType,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
+        buckets: int = DEFAULT_BUCKETS,
     ):
-        """``combine`` turns the union of the current rows and a batch into the new rows."""
+        """``combine`` turns the union of current rows and batch rows of some buckets into their new rows."""
         self.spark = spark
-        self.table_dir = table_dir
+        self.table_dir = table_dir.rstrip("/")
         self.schema = schema
+        self.keys = list(keys)
         self.combine = combine
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _manifest_dir(self, attempt: str) -> str:
+        return f"{self.table_dir}/_manifest/attempt={attempt}"
 
     def _versions(self) -> dict[int, str]:
         return {int(v): attempt for v, (attempt, _) in lake.committed(self.spark, self.table_dir).items()}
 
-    def current(self) -> DataFrame:
-        """The rows of the latest committed version (empty before the first batch)."""
-        versions = self._versions()
+    def _manifest(self, versions: dict[int, str]) -> dict[int, str]:
+        """Per bucket the attempt holding its current rows (empty before the first batch)."""
         if not versions:
+            return {}
+        rows = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest_dir(versions[max(versions)]))
+        return {row["bucket"]: row["attempt"] for row in rows.collect()}
+
+    def _read(self, manifest: dict[int, str], buckets: Sequence[int]) -> DataFrame:
+        paths = [f"{lake.attempt_dir(self.table_dir, manifest[b])}/_bucket={b}" for b in buckets if b in manifest]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        path = lake.attempt_dir(self.table_dir, versions[max(versions)])
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        """The rows of the latest committed version."""
+        manifest = self._manifest(self._versions())
+        return self._read(manifest, sorted(manifest))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge ``batch`` as version ``batch_id`` unless that version is committed already."""
         versions = self._versions()
         if batch_id in versions:
             return
-        state = self.current()
-        merged = self.combine(state.unionByName(batch.select(*self.schema.fieldNames())))
-        lake.replace_version(self.spark, self.table_dir, str(batch_id), merged.select(*self.schema.fieldNames()))
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Commit ``rows`` as version ``batch_id`` (for tables derived from other tables)."""
-        if batch_id in self._versions():
-            return
-        lake.replace_version(self.spark, self.table_dir, str(batch_id), rows.select(*self.schema.fieldNames()))
+        manifest = self._manifest(versions)
+        rows = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self._bucket())
+        # One row per touched bucket, so at most ``buckets`` values reach the driver.
+        touched = sorted(r["_bucket"] for r in rows.select("_bucket").distinct().collect())
+        if touched:
+            state = self._read(manifest, touched)
+            merged = self.combine(state.unionByName(rows.drop("_bucket"))).select(*self.schema.fieldNames())
+            attempt = lake.write_attempt(
+                self.table_dir,
+                lambda path: merged.withColumn("_bucket", self._bucket()).write.partitionBy("_bucket").parquet(path),
+            )
+            manifest = {**manifest, **{b: attempt for b in touched}}
+        else:
+            attempt = lake.write_attempt(self.table_dir, lambda path: None)
+        self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA).write.parquet(
+            self._manifest_dir(attempt)
+        )
+        lake.commit(self.spark, self.table_dir, str(batch_id), attempt, None)
 
 
 def table_stream_path(warehouse_dir: str, name: str) -> str:

@@ -6,8 +6,10 @@ grouping; the rating scale is a static table. Three per-key tables are kept:
 * the latest approved scenario per entity (newest approval time, ties by the
   larger approval id), so a late row with an older approval never wins;
 * the grade label per approval (the smallest label of its rating rows), so a
-  rating that arrives after its scenario still grades it;
-* the per-entity grade table, rebuilt from the two after every batch.
+  rating that arrives after its scenario still grades it.
+
+Both are upserted per batch (only the key buckets a batch touches are
+rewritten). The per-entity grade table is their join, computed when read.
 
 The result after all rows have arrived equals the batch job for a report
 date after every approval.
@@ -38,14 +40,6 @@ LATEST_SCHEMA = T.StructType(
     ]
 )
 LABEL_SCHEMA = T.StructType([T.StructField("approveid", T.LongType()), T.StructField("grade_label", T.StringType())])
-GRADE_SCHEMA = T.StructType(
-    [
-        T.StructField("entityid", T.LongType()),
-        T.StructField("approveid", T.LongType()),
-        T.StructField("approveddate", T.TimestampNTZType()),
-        T.StructField("grade", T.StringType()),
-    ]
-)
 
 
 def scenario_order() -> list:
@@ -69,15 +63,20 @@ def _labels(rows: DataFrame) -> DataFrame:
 
 
 class LatestGradeTables:
-    """The three tables of the stream under one folder."""
+    """The per-key tables of the stream under one folder."""
 
     def __init__(self, spark: SparkSession, out_dir: str, rating_scale: DataFrame):
         root = out_dir.rstrip("/")
         self.spark = spark
         self.rating_scale = rating_scale
-        self.latest = KeyedTable(spark, f"{root}/latest_scenario", LATEST_SCHEMA, _latest)
-        self.labels = KeyedTable(spark, f"{root}/grade_label", LABEL_SCHEMA, _labels)
-        self.grades = KeyedTable(spark, f"{root}/latest_grade", GRADE_SCHEMA, lambda rows: rows)
+        self.latest = KeyedTable(spark, f"{root}/latest_scenario", LATEST_SCHEMA, ["entityid"], _latest)
+        self.labels = KeyedTable(spark, f"{root}/grade_label", LABEL_SCHEMA, ["approveid"], _labels)
+
+    def grades(self) -> DataFrame:
+        """Per entity its latest approved scenario with the normalised grade."""
+        return self.latest.current().join(self.labels.current(), "approveid", "left").select(
+            "entityid", "approveid", "approveddate", normalize_grade("grade_label").alias("grade")
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -89,10 +88,6 @@ class LatestGradeTables:
             self.latest.merge(candidates, batch_id)
             ratings = batch.filter(F.col("_kind") == "rating").select("approveid", "finalgrade")
             self.labels.merge(grade_labels(ratings, self.rating_scale), batch_id)
-            grades = self.latest.current().join(self.labels.current(), "approveid", "left").select(
-                "entityid", "approveid", "approveddate", normalize_grade("grade_label").alias("grade")
-            )
-            self.grades.replace(grades, batch_id)
         finally:
             batch.unpersist()
 
@@ -124,7 +119,7 @@ def run_latest_grade_stream(
         .start()
     )
     query.awaitTermination()
-    return tables.grades.current()
+    return tables.grades()
 
 
 def latest_grade_stream(spark: SparkSession, warehouse_dir: str, out_dir: str) -> DataFrame:

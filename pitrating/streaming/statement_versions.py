@@ -38,7 +38,7 @@ def current_versions(rows: DataFrame) -> DataFrame:
 
 
 def version_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir.rstrip('/')}/statement_versions", SCHEMA, current_versions)
+    return KeyedTable(spark, f"{out_dir.rstrip('/')}/statement_versions", SCHEMA, ["pkid_"], current_versions)
 
 
 def run_statement_version_stream(

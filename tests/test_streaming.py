@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import canonical_rows, spark_rows
 from pitrating.plans.selection import latest_grade_as_of
 from pitrating.sources.warehouse import Warehouse
 from pitrating.streaming.latest_grade import run_latest_grade_stream
+from pitrating.streaming.keyed_table import KeyedTable
 from pitrating.streaming.statement_versions import current_versions, run_statement_version_stream
 
 
@@ -56,3 +58,21 @@ def test_latest_grade_in_batches_with_restart(spark, small_dir, scratch_dir):
     result = run_latest_grade_stream(spark, scenarios, ratings, wh.rating_scale, out, max_files_per_trigger=1)
     expected = latest_grade_as_of(wh, dt.date(9999, 12, 31))
     assert canonical_rows(spark_rows(result), expected.columns) == canonical_rows(spark_rows(expected), expected.columns)
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, scratch_dir):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+
+    def keep_max(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    table = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], keep_max, buckets=16)
+    table.merge(spark.createDataFrame([(k, k) for k in range(200)], schema), 0)
+    before = table._manifest(table._versions())
+    table.merge(spark.createDataFrame([(7, 1000), (7, 5)], schema), 1)
+    after = table._manifest(table._versions())
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    table.merge(spark.createDataFrame([(7, 2000)], schema), 1)
+    got = {r.k: r.v for r in table.current().collect()}
+    assert got == {**{k: k for k in range(200)}, 7: 1000}
