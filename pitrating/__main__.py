@@ -1,7 +1,7 @@
 """Command line: write the rating report for one or more report dates.
 
     spark-submit --py-files pitrating.zip pitrating/__main__.py \\
-        --warehouse s3://bucket/warehouse --out s3://bucket/reports \\
+        --warehouse /data/warehouse --out /data/reports \\
         --report-date 2025-06-30 [--report-date 2025-12-31 ...] [--today 2025-07-01] \\
         [--model FA_FIN --model QL_SME]
 
