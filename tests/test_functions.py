@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -150,3 +151,51 @@ def test_time_styles_ignore_the_session_time_zone(spark):
         )
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+_WS = " \t\n\x0b\f\r"
+
+
+def _int32(text):
+    body = text.strip(_WS)
+    digits = body[1:] if body[:1] in "+-" else body
+    if not digits or not digits.isascii() or not digits.isdigit():
+        return None
+    value = int(body)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def _decode(ctx):
+    """The decoding rules written plainly, one string at a time."""
+    blank = ctx is None or ctx in ("", "###")
+    colon = -1 if ctx is None else ctx.find(":")
+    fin = _int32(ctx[:colon]) if colon >= 0 else None
+    if blank:
+        version = None
+    else:
+        rest = ctx[ctx.find(";") + 1:] if ";" in ctx else ctx
+        hash_pos = rest.find("#")
+        version = _int32(rest[:hash_pos]) if hash_pos >= 0 else None
+        version = 0 if version is None else version
+    if ctx is None:
+        ids = None
+    else:
+        texts = [p.split(":", 1)[0] for p in ctx.rsplit("#", 1)[-1].split(";") if ":" in p]
+        values = [_int32(t) for t in texts]
+        ids = [] if any(v is None for v in values) else list(dict.fromkeys(values))
+    return (0 if fin is None else fin, version, ids, blank)
+
+
+def test_context_decoding_matches_plain_rules_on_random_text(spark):
+    rng = random.Random(17)
+    alphabet = "0123456789:;#  -+x\t"
+    contexts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 24))) for _ in range(600)]
+    contexts += ["99999999999:1;3#0#1:1", "1:1;2147483648#0#5:1", "###", "", None]
+    df = spark.createDataFrame([(c,) for c in contexts], "c string")
+    rows = df.select(
+        "c", financial_id("c").alias("fin"), entity_version("c").alias("version"),
+        statement_ids("c").alias("ids"), is_blank("c").alias("blank"),
+    ).collect()
+    for row in rows:
+        got = (row.fin, row.version, None if row.ids is None else list(row.ids), row.blank)
+        assert got == _decode(row.c), repr(row.c)
