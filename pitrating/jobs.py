@@ -180,6 +180,11 @@ def newest_statement_year(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return statements.newest_statement_year(wh.scenario, wh.statement_legacy)
 
 
+def statement_year_gaps(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Financial spreads whose statements skip fiscal years, one row per gap."""
+    return statements.statement_year_gaps(_warehouse(spark, warehouse_dir).statement_legacy)
+
+
 def orphan_statement_refs(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Statement references that match no legacy statement."""
     wh = _warehouse(spark, warehouse_dir)

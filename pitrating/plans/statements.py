@@ -154,3 +154,30 @@ def financials_as_of(statement_legacy: DataFrame, amounts_legacy: DataFrame, as_
         "pkid_", "versionid_", "entityid", "financialid", "statementid", "statementyear",
         "sourcepopulateddate_", "salesrevenues", "totalassets",
     )
+
+
+def statement_year_gaps(statement_legacy: DataFrame) -> DataFrame:
+    """Financial spreads whose statements skip fiscal years.
+
+    One row per gap: two consecutive fiscal years present in a spread with
+    ``missing_years`` years absent between them. A fallback to an older
+    statement across such a gap jumps more than one year. Years are made
+    distinct per spread before the window, so a window group holds at most
+    one row per calendar year however many statements and versions exist.
+    """
+    years = (
+        statement_legacy.filter(F.col("financialid").isNotNull() & F.col("statementyear").isNotNull())
+        .select("financialid", "statementyear")
+        .distinct()
+    )
+    order = Window.partitionBy("financialid").orderBy("statementyear")
+    return (
+        years.withColumn("year_after", F.lead("statementyear").over(order))
+        .filter(F.col("year_after") - F.col("statementyear") > 1)
+        .select(
+            "financialid",
+            F.col("statementyear").alias("year_before"),
+            "year_after",
+            (F.col("year_after") - F.col("statementyear") - 1).alias("missing_years"),
+        )
+    )
