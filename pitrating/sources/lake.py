@@ -109,3 +109,24 @@ def current_path(spark: SparkSession, table_dir: str, version: str) -> str | Non
     """Folder of the committed copy of ``version``, or None."""
     entry = committed(spark, table_dir).get(version)
     return attempt_dir(table_dir, entry[0]) if entry else None
+
+
+def committed_under(spark: SparkSession, parent_dir: str, pattern: str, version: str) -> dict[str, str]:
+    """For every table folder ``<parent_dir>/<pattern>`` with ``version`` committed, its current folder.
+
+    One read of all the matching commit logs (a glob), instead of one read per
+    table; keys are the table folder names.
+    """
+    parent = parent_dir.rstrip("/")
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).json(f"{parent}/{pattern}/_commits")
+    except AnalysisException:
+        return {}
+    name = F.regexp_extract(F.input_file_name(), r"/([^/]+)/_commits/[^/]*$", 1)
+    latest = (
+        log.filter(F.col("version") == version)
+        .withColumn("table", name)
+        .groupBy("table")
+        .agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+    )
+    return {row["table"]: attempt_dir(f"{parent}/{row['table']}", row["attempt"]) for row in latest.collect()}
