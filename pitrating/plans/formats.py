@@ -17,21 +17,27 @@ from pitrating.functions.formatting import (
 )
 
 
+AMOUNT_COLUMNS = ("salesrevenues", "totalassets")
+
+
+def render_amounts(df: DataFrame, cols: tuple[str, ...] = AMOUNT_COLUMNS, mode: str = "truncate") -> DataFrame:
+    """Add ``<col>_text`` for each amount column: ``truncate`` to two decimals, or ``compat``
+    (the text older reports printed, see ``compat_amount``)."""
+    renderers = {"truncate": truncated_amount, "compat": compat_amount}
+    if mode not in renderers:
+        raise ValueError(f"mode must be one of {sorted(renderers)}")
+    return df.withColumns({f"{c}_text": renderers[mode](c) for c in cols})
+
+
 def format_amounts(statements: DataFrame) -> DataFrame:
     """Figures truncated toward zero to two decimals, as text."""
-    return statements.select(
-        "pkid_", "versionid_",
-        truncated_amount("salesrevenues").alias("salesrevenues_text"),
-        truncated_amount("totalassets").alias("totalassets_text"),
-    )
+    return render_amounts(statements).select("pkid_", "versionid_", "salesrevenues_text", "totalassets_text")
 
 
 def format_amounts_compat(statements: DataFrame) -> DataFrame:
     """Figures as older reports printed them: declared-scale text minus its last character."""
-    return statements.select(
-        "pkid_", "versionid_",
-        compat_amount("salesrevenues").alias("salesrevenues_text"),
-        compat_amount("totalassets").alias("totalassets_text"),
+    return render_amounts(statements, mode="compat").select(
+        "pkid_", "versionid_", "salesrevenues_text", "totalassets_text"
     )
 
 
