@@ -21,6 +21,7 @@ from pitrating.functions.formatting import (
     truncated_amount,
 )
 from pitrating.functions.parsing import flag_value, to_int, to_long
+from pitrating.plans.formats import render_amounts
 
 
 def _one_column(spark, values, dtype, expr):
@@ -199,3 +200,12 @@ def test_context_decoding_matches_plain_rules_on_random_text(spark):
     for row in rows:
         got = (row.fin, row.version, None if row.ids is None else list(row.ids), row.blank)
         assert got == _decode(row.c), repr(row.c)
+
+
+def test_render_amounts_modes(spark):
+    df = spark.createDataFrame([(Decimal("1200"), Decimal("-0.001"))], "a decimal(18,3), b decimal(18,3)")
+    truncated = render_amounts(df, ("a", "b")).select("a_text", "b_text").first()
+    compat = render_amounts(df, ("a", "b"), mode="compat").select("a_text", "b_text").first()
+    assert tuple(truncated) == ("1200.00", "0.00") and tuple(compat) == ("1200.00", "-0.00")
+    with pytest.raises(ValueError):
+        render_amounts(df, ("a",), mode="round")
