@@ -30,7 +30,8 @@ def test_snapshot_steps_stay_in_the_jvm_without_pairwise_joins(spark, small_dir,
 
 
 @pytest.mark.parametrize("name", ["event_asof_last_purchase", "entity_version_history", "snapshot_diff",
-                                  "statement_version_asof", "financials_as_of"])
+                                  "statement_version_asof", "financials_as_of", "grade_history", "grade_changes",
+                                  "review_calendar", "statement_year_gaps"])
 def test_jobs_without_pairwise_joins(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     for operator in FORBIDDEN:
