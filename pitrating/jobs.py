@@ -1,9 +1,10 @@
 """Named jobs: each takes ``(spark, warehouse_dir)`` plus keyword parameters.
 
 ``warehouse_dir`` holds one Parquet table per name (``<name>.parquet``). Each
-job returns a lazy DataFrame; nothing runs until the caller collects or
-writes it, except where a job's purpose is to write (exports, landing,
-backfill, streams), in which case it writes under the session's shared folder
+job returns a DataFrame that finishes its work when the caller collects or
+writes it. The report jobs first compute the steps that others share, and keep
+them in the checkpoint folder. Where a job's purpose is to write (exports,
+landing, backfill, streams), it writes under the session's shared folder
 (``spark.checkpoint.dir``) unless an output folder is given, and returns what
 it wrote, read back.
 
@@ -25,7 +26,7 @@ from pitrating.plans.snapshot import MATCH_COLUMNS, REPORT_COLUMNS, Snapshot
 from pitrating.session import new_output_dir
 from pitrating.sources.landing import land_tables
 from pitrating.sources.report_file import read_report, write_report, write_summary
-from pitrating.sources.warehouse import Warehouse, read_table, scan_counts
+from pitrating.sources.warehouse import Warehouse, check_files, read_table, scan_counts
 from pitrating.streaming.latest_grade import latest_grade_stream as streaming_latest_grade
 from pitrating.streaming.statement_versions import statement_version_stream as streaming_statement_versions
 
@@ -376,11 +377,11 @@ def expire_review_dates(spark: SparkSession, warehouse_dir: str, today: dt.date
 
 
 def conform_rejects(
-    spark: SparkSession, warehouse_dir: str, quarantine_dir: str | None = None, load_id: str = "rejects"
+    spark: SparkSession, warehouse_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Quarantine rows whose text entity id is not an integer; their count per table and id text."""
     quarantine_dir = quarantine_dir or new_output_dir(spark, "conform_rejects")
-    return quality.quarantine_rejects(_warehouse(spark, warehouse_dir), quarantine_dir, load_id)
+    return quality.quarantine_rejects(_warehouse(spark, warehouse_dir), quarantine_dir)
 
 
 def cutover_figure_diff(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -413,6 +414,7 @@ def entity_version_history(spark: SparkSession, warehouse_dir: str) -> DataFrame
 
 def warehouse_scan(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Rows read per table, with declared schemas checked."""
+    check_files(spark, warehouse_dir)
     return scan_counts(_warehouse(spark, warehouse_dir))
 
 
@@ -451,11 +453,9 @@ def report_csv_export(
     return read_report(spark, out_dir, report_date)
 
 
-def warehouse_landing(
-    spark: SparkSession, warehouse_dir: str, lake_dir: str | None = None, load_id: str | None = None
-) -> DataFrame:
-    """Copy the nine tables into lake tables; rows read and written per table."""
-    return land_tables(spark, warehouse_dir, lake_dir or new_output_dir(spark, "warehouse_landing"), load_id)
+def warehouse_landing(spark: SparkSession, warehouse_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Copy the nine tables to a folder of the same layout; rows read and written per table."""
+    return land_tables(spark, warehouse_dir, lake_dir or new_output_dir(spark, "warehouse_landing"))
 
 
 def snapshot_backfill(

@@ -79,6 +79,7 @@ def asof_join(
     right_order: Sequence[str] = (),
     prefix: str = "asof_",
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    complete: bool = False,
 ) -> DataFrame:
     """Backward as-of join, inclusive.
 
@@ -89,6 +90,7 @@ def asof_join(
     columns other than ``by`` come back with ``prefix``; they are NULL when
     nothing matches, when the left time is NULL or a ``by`` key is NULL. Right
     rows with a NULL time never match. Every left row is kept exactly once.
+    ``complete`` says that no left row has a NULL key or time, which saves a read of ``left``.
 
     The plan is a union of both sides windowed per (key, time bucket) plus a
     per-bucket summary that carries the latest right row into later buckets.
@@ -155,6 +157,8 @@ def asof_join(
     out_cols.append(F.col("_m._t").alias(f"{prefix}{right_time}"))
     out_cols += [F.col(f"_m.{c}").alias(f"{prefix}{c}") for c in payload]
     result = matched.select(*out_cols)
+    if complete:
+        return result
     filler = [F.lit(None).cast(right.schema[right_time].dataType).alias(f"{prefix}{right_time}")]
     filler += [F.lit(None).cast(right.schema[c].dataType).alias(f"{prefix}{c}") for c in payload]
     return result.unionByName(unmatched.select(*left_cols, *filler))

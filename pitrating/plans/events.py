@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitrating.operators.temporal import asof_join, latest_per_key
+from pitrating.session import ensure_checkpoint_dir
 
 EVENT_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value", "props"]
 
@@ -34,11 +35,15 @@ def latest_event_per_user(events: DataFrame) -> DataFrame:
 def event_asof_last_purchase(events: DataFrame, bucket_days: int = 7) -> DataFrame:
     """Each distinct event with the same user's last purchase at or before it (itself included)."""
     rows = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(*EVENT_COLUMNS).distinct()
-    purchases = rows.filter(F.col("event_type") == "purchase").select(
+    # Kept once, with the few columns that the join needs, because it reads its input several times.
+    ensure_checkpoint_dir(events.sparkSession)
+    rows = rows.select("event_id", "user_id", "ts", (F.col("event_type") == "purchase").alias("is_purchase"))
+    rows = rows.checkpoint(eager=True)
+    purchases = rows.filter("is_purchase").select(
         "user_id", F.col("ts").alias("purchase_ts"), F.col("event_id").alias("purchase_id")
     )
     joined = asof_join(
         rows, purchases, by=["user_id"], left_time="ts", right_time="purchase_ts",
-        right_order=["purchase_id"], prefix="last_", bucket_days=bucket_days,
+        right_order=["purchase_id"], prefix="last_", bucket_days=bucket_days, complete=True,
     )
     return joined.select("event_id", "user_id", "ts", "last_purchase_id", "last_purchase_ts")

@@ -9,7 +9,7 @@ loads AS (
 )
 SELECT c.approveid, sc.entityid, sc.route, c.statementid, c.candidate_rank, min(l.loaded) AS first_load
 FROM snap_candidates c
-JOIN sc ON sc.approveid = c.approveid
+JOIN sc ON sc.approveid = c.approveid AND sc.entityid = c.entityid
 JOIN loads l ON l.route = sc.route AND l.entity = sc.entityid
             AND l.financialid = c.financialid AND l.statementid = c.statementid
 GROUP BY c.approveid, sc.entityid, sc.route, c.statementid, c.candidate_rank

@@ -7,5 +7,5 @@ SELECT COALESCE(cdi, '') AS cdi, COALESCE(afm, '') AS afm, CASE WHEN grade_label
        CAST(entityid AS VARCHAR) AS entityid
 FROM snap_resolved r
 WHERE modelid = 'FA_FIN'
-  AND EXISTS (SELECT 1 FROM snap_candidates c WHERE c.approveid = r.approveid)
+  AND EXISTS (SELECT 1 FROM snap_candidates c WHERE c.approveid = r.approveid AND c.entityid = r.entityid)
   AND NOT EXISTS (SELECT 1 FROM first_available_statement f WHERE f.approveid = r.approveid AND f.entityid = r.entityid)

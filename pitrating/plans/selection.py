@@ -19,11 +19,6 @@ from pitrating.operators.temporal import latest_per_key, route_by_cutover, up_to
 from pitrating.plans.params import CUTOVER, DEFAULT_MODELS
 from pitrating.sources.warehouse import Warehouse
 
-SCENARIO_COLUMNS = [
-    "entityid", "approveid", "financialcontext", "approveddate", "sourcepopulateddate_",
-    "nextreviewdate", "modelid", "approvalstatus", "isdeleted_", "islatestapprovedscenario", "isprimary",
-]
-
 
 def approved_scenarios(scenario: DataFrame, models: tuple[str, ...] = DEFAULT_MODELS) -> DataFrame:
     """Scenario rows that count as approved: not deleted, latest-approved, primary,

@@ -15,7 +15,7 @@ SELECT DISTINCT ON (c.approveid, sc.entityid, c.statementid, s.pkid_)
        c.approveid, c.statementid, c.candidate_rank, s.pkid_, s.versionid_, s.statementyear,
        s.salesrevenues, s.totalassets, cp.nextreviewdate, sc.entityid
 FROM snap_candidates c
-JOIN sc ON sc.approveid = c.approveid
+JOIN sc ON sc.approveid = c.approveid AND sc.entityid = c.entityid
 JOIN statement_current s
   ON TRY_CAST(regexp_extract(s.entityid, $int_re, 1) AS BIGINT) = sc.entityid AND s.financialid = c.financialid AND s.statementid = c.statementid
 JOIN cp ON cp.approveid = c.approveid AND cp.entityid = sc.entityid

@@ -14,7 +14,7 @@ and Spark reuses identical exchanges. Python only builds the plan; no row
 passes through the driver.
 
 The few steps that many others build on (the selected and resolved
-scenarios, their ranked candidates and the chosen matches) are checkpointed
+scenarios, the statement rows they refer to and the chosen matches) are checkpointed
 to the shared checkpoint folder. They hold one row per entity or per entity
 and candidate, a small fraction of the statement tables; materialising them
 keeps every later plan small and cuts lineage, so a lost executor does not
@@ -43,7 +43,7 @@ from pitrating.operators.temporal import latest_per_key, route_by_cutover
 from pitrating.plans.contexts import attach_identifiers, is_malformed, with_entity_version
 from pitrating.plans.params import CURRENT, FINANCIAL_MODEL, LEGACY, ReportParams
 from pitrating.plans.selection import approved_scenarios, latest_scenario_per_entity
-from pitrating.plans.statements import rank_candidates, statement_recency
+from pitrating.plans.statements import rank_candidates
 from pitrating.session import ensure_checkpoint_dir
 from pitrating.sources.warehouse import Warehouse
 
@@ -57,6 +57,9 @@ MATCH_COLUMNS = [
     "salesrevenues", "totalassets", "nextreviewdate",
 ]
 
+# An approval id alone does not name a scenario: two entities can share one.
+SCENARIO_KEY = ["approveid", "entityid"]
+
 FIGURES, PLACEHOLDER, NON_FINANCIAL = "figures", "placeholder", "non_financial"
 
 
@@ -114,19 +117,34 @@ class Snapshot:
         return self.resolved.filter(F.col("modelid") == FINANCIAL_MODEL)
 
     @cached_property
-    def candidates(self) -> DataFrame:
-        """Candidate statements of the financial scenarios, ranked in trial order."""
+    def referenced(self) -> DataFrame:
+        """Legacy statement rows that the financial scenarios refer to: the one read of that table.
+
+        Candidates are dated by these rows and legacy figures are matched to them.
+        """
         refs = self.financial.select(
-            "approveid", "financialid", F.explode(statement_ids("financialcontext")).alias("statementid")
+            "approveid", "entityid", "financialid", F.explode(statement_ids("financialcontext")).alias("statementid")
         ).distinct()
-        return self._stage(rank_candidates(refs, statement_recency(self.warehouse.statement_legacy)))
+        statements = self.warehouse.statement_legacy.select(
+            "pkid_", "versionid_", F.col("entityid").alias("row_entity"), "financialid", "statementid",
+            "statementdatekey_", F.col("statementyear").alias("row_year"), F.col("sourcepopulateddate_").alias("loaded"),
+        )
+        return self._stage(refs.join(statements, ["financialid", "statementid"]))
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Candidate statements of the financial scenarios, ranked in trial order."""
+        dated = self.referenced.groupBy(*SCENARIO_KEY, "financialid", "statementid").agg(
+            F.max("statementdatekey_").alias("statementdatekey"), F.max("row_year").alias("statementyear")
+        )
+        return rank_candidates(dated, SCENARIO_KEY)
 
     def _routed(self, route: str) -> DataFrame:
         scenarios = self.financial.filter(F.col("route") == route).select(
             "approveid", "entityid", "entityversion", "financialcontext", "approveddate",
             F.col("sourcepopulateddate_").alias("scenario_load"),
         )
-        return self.candidates.join(scenarios, "approveid", "inner")
+        return self.candidates.join(scenarios, SCENARIO_KEY, "inner")
 
     # -- matches per route -------------------------------------------------------------
 
@@ -154,15 +172,11 @@ class Snapshot:
             .groupBy("approveid", "entityid")
             .agg(F.max("copy_review").alias("nextreviewdate"))
         )
-        statements = wh.statement_legacy.select(
-            "pkid_", "versionid_", F.col("entityid").alias("row_entity"), "financialid", "statementid",
-            F.col("statementyear").alias("row_year"), F.col("sourcepopulateddate_").alias("loaded"),
-        ).filter(F.col("loaded").isNotNull())
+        statements = self.referenced.filter(F.col("loaded").isNotNull()).drop("financialid", "statementdatekey_")
         amounts = wh.amounts_legacy.select("pkid_", "versionid_", "salesrevenues", "totalassets")
-        # Joined on (financial id, statement id): the entity text is parsed for joined rows only.
         matches = (
             cands.drop("statementyear")
-            .join(statements, ["financialid", "statementid"], "inner")
+            .join(statements, [*SCENARIO_KEY, "statementid"], "inner")
             .filter((F.col("loaded") <= F.col("scenario_load")) & (to_long("row_entity") == F.col("entityid")))
             .join(amounts, ["pkid_", "versionid_"], "inner")
             .join(copy_review, ["approveid", "entityid"], "inner")
@@ -246,9 +260,9 @@ class Snapshot:
         """Reported scenarios whose figures came from a candidate other than the first."""
         used = self.first_available.select("approveid", "entityid", "route", "statementid", "candidate_rank").distinct()
         newest = self.candidates.filter(F.col("candidate_rank") == 1).select(
-            "approveid", F.col("statementid").alias("newest_statementid")
+            *SCENARIO_KEY, F.col("statementid").alias("newest_statementid")
         )
-        return used.filter(F.col("candidate_rank") > 1).join(newest, "approveid", "inner").select(
+        return used.filter(F.col("candidate_rank") > 1).join(newest, SCENARIO_KEY, "inner").select(
             "approveid", "entityid", "route", "newest_statementid",
             F.col("statementid").alias("used_statementid"), F.col("candidate_rank").alias("used_rank"),
         )
@@ -257,26 +271,21 @@ class Snapshot:
     def late_candidates(self) -> DataFrame:
         """Candidates whose every version in the routed table was loaded after the scenario."""
 
-        def first_loads(table: DataFrame) -> DataFrame:
-            return (
-                table.select(
-                    to_long("entityid").alias("entityid"), "financialid", "statementid", "sourcepopulateddate_"
-                )
-                .filter(F.col("entityid").isNotNull())
-                .groupBy("entityid", "financialid", "statementid")
-                .agg(F.min("sourcepopulateddate_").alias("first_load"))
-            )
-
-        wh = self.warehouse
-        legacy = self._routed(LEGACY).join(
-            first_loads(wh.statement_legacy), ["entityid", "financialid", "statementid"]
-        ).withColumn("route", F.lit(LEGACY))
-        current = self._routed(CURRENT).join(
-            first_loads(wh.statement_current), ["entityid", "financialid", "statementid"]
-        ).withColumn("route", F.lit(CURRENT))
+        current = self._routed(CURRENT).select(*SCENARIO_KEY, "financialid", "statementid").join(
+            self.warehouse.statement_current.select(
+                "financialid", "statementid", F.col("entityid").alias("row_entity"),
+                F.col("sourcepopulateddate_").alias("loaded"),
+            ),
+            ["financialid", "statementid"],
+        )
+        late = []
+        for route, rows in ((LEGACY, self.referenced), (CURRENT, current)):
+            loads = rows.filter(to_long("row_entity") == F.col("entityid")).groupBy(*SCENARIO_KEY, "statementid")
+            first = loads.agg(F.min("loaded").alias("first_load"))
+            late.append(self._routed(route).join(first, [*SCENARIO_KEY, "statementid"]).withColumn("route", F.lit(route)))
         return (
-            legacy.unionByName(current)
-            .filter(F.col("first_load").isNotNull() & (F.col("first_load") > F.col("scenario_load")))
+            late[0].unionByName(late[1])
+            .filter(F.col("first_load") > F.col("scenario_load"))
             .select("approveid", "entityid", "route", "statementid", "candidate_rank", "first_load")
         )
 
@@ -327,7 +336,7 @@ class Snapshot:
     @cached_property
     def placeholders(self) -> DataFrame:
         """One figure-less row per financial scenario with candidates but no match."""
-        with_candidates = self.financial.join(self.candidates.select("approveid"), "approveid", "left_semi")
+        with_candidates = self.financial.join(self.candidates.select(*SCENARIO_KEY), SCENARIO_KEY, "left_semi")
         missing = with_candidates.join(
             self.first_available.select("approveid", "entityid"), ["approveid", "entityid"], "left_anti"
         )
@@ -397,13 +406,13 @@ class Snapshot:
     def outcomes(self) -> DataFrame:
         """One row per selected scenario with what happened to it."""
         resolved = self.resolved.select("approveid", "entityid", F.lit(True).alias("_resolved"))
-        with_candidates = self.candidates.select("approveid").distinct().withColumn("_candidates", F.lit(True))
+        with_candidates = self.candidates.select(*SCENARIO_KEY).distinct().withColumn("_candidates", F.lit(True))
         reported = (
             self.first_available.select("approveid", "entityid").distinct().withColumn("_reported", F.lit(True))
         )
         rows = (
             self.selected.join(resolved, ["approveid", "entityid"], "left")
-            .join(with_candidates, "approveid", "left")
+            .join(with_candidates, SCENARIO_KEY, "left")
             .join(reported, ["approveid", "entityid"], "left")
         )
         outcome = (

@@ -33,22 +33,21 @@ def statement_recency(statement_legacy: DataFrame) -> DataFrame:
     )
 
 
-def rank_candidates(refs: DataFrame, recency: DataFrame) -> DataFrame:
-    """References that exist as statements, numbered 1, 2, ... per scenario in trial order.
+def rank_candidates(dated: DataFrame, scenario: list[str]) -> DataFrame:
+    """Dated references numbered 1, 2, ... in trial order for each ``scenario`` key.
 
     Order: undated first, then later dates first, equal dates by larger statement id.
     """
-    order = Window.partitionBy("approveid").orderBy(F.desc_nulls_first("statementdatekey"), F.desc("statementid"))
-    return (
-        refs.join(recency, ["financialid", "statementid"], "inner")
-        .withColumn("candidate_rank", F.row_number().over(order))
-        .select("approveid", "financialid", "statementid", "statementdatekey", "statementyear", "candidate_rank")
+    order = Window.partitionBy(*scenario).orderBy(F.desc_nulls_first("statementdatekey"), F.desc("statementid"))
+    return dated.withColumn("candidate_rank", F.row_number().over(order)).select(
+        *scenario, "financialid", "statementid", "statementdatekey", "statementyear", "candidate_rank"
     )
 
 
 def ranked_statements(scenario: DataFrame, statement_legacy: DataFrame) -> DataFrame:
     """Every scenario's candidate statements with their trial rank."""
-    return rank_candidates(statement_refs(scenario), statement_recency(statement_legacy))
+    dated = statement_refs(scenario).join(statement_recency(statement_legacy), ["financialid", "statementid"])
+    return rank_candidates(dated, ["approveid"])
 
 
 def referenced_statements(scenario: DataFrame, statement_legacy: DataFrame) -> DataFrame:

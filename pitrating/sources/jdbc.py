@@ -1,7 +1,7 @@
 """Reading the warehouse tables straight from the operational database over JDBC.
 
 Each table is read by Spark's JDBC source, split into parallel range reads on
-a numeric column when one is given, with timestamps read without a time zone.
+a numeric column, with timestamps read without a time zone.
 The columns are checked against the declared schema and cast to the declared
 types; only the declared columns are selected, and Spark pushes that column
 list into the query it sends.
@@ -21,18 +21,8 @@ from pyspark.sql import functions as F
 
 from pitrating.sources.warehouse import TABLE_SCHEMAS, WAREHOUSE_TABLES, SchemaMismatch, Warehouse
 
-# The warehouse tables in the operational database, schema olapts, by the names used here.
-SOURCE_TABLES = {
-    "scenario": "olapts.abratingscenario",
-    "scenario_legacy": "olapts.factratingscenario",
-    "rating": "olapts.abentityrating",
-    "rating_scale": "olapts.dimratingscale",
-    "entity_legacy": "olapts.factentity",
-    "entity_current": "olapts.abfactentity",
-    "statement_legacy": "olapts.factuphiststmtfinancial",
-    "amounts_legacy": "olapts.factuphiststmtfinancialgift",
-    "statement_current": "olapts.abuphiststmtfinancials",
-}
+# Tables that do not grow, so one task may read them whole.
+FIXED_TABLES = {"rating_scale"}
 
 
 @dataclass(frozen=True)
@@ -45,35 +35,33 @@ class RangeSplit:
     partitions: int
 
 
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    name: str,
-    properties: Mapping[str, str],
-    split: RangeSplit | None = None,
-    source_table: str | None = None,
-) -> DataFrame:
-    """One warehouse table over JDBC, with its declared columns and types.
+def reader_options(url: str, table: str, properties: Mapping[str, str], split: RangeSplit | None) -> dict[str, str]:
+    """Options of Spark's JDBC reader for one table.
 
     ``properties`` carries the driver class and credentials (taken from the
-    caller's secret store, never from code). A declared column that the
-    source lacks raises ``SchemaMismatch``.
+    caller's secret store, never from code).
     """
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", source_table or SOURCE_TABLES[name])
-        .option("preferTimestampNTZ", "true")
-        .options(**dict(properties))
-    )
-    if split is not None:
-        reader = (
-            reader.option("partitionColumn", split.column)
-            .option("lowerBound", str(split.lower))
-            .option("upperBound", str(split.upper))
-            .option("numPartitions", str(split.partitions))
-        )
-    frame = reader.load()
+    options = {**properties, "url": url, "dbtable": table, "preferTimestampNTZ": "true"}
+    if split is None:
+        return options
+    return options | {
+        "partitionColumn": split.column,
+        "lowerBound": str(split.lower),
+        "upperBound": str(split.upper),
+        "numPartitions": str(split.partitions),
+    }
+
+
+def check_plan(tables: Mapping[str, str], splits: Mapping[str, RangeSplit]) -> None:
+    """Raise a ValueError unless every table is named and every growing one is split."""
+    unnamed = [name for name in WAREHOUSE_TABLES if name not in tables]
+    whole = [name for name in WAREHOUSE_TABLES if name not in splits and name not in FIXED_TABLES]
+    if unnamed or whole:
+        raise ValueError(f"tables without a database name: {unnamed}; tables that one task would read whole: {whole}")
+
+
+def declared_columns(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` with the declared columns of table ``name`` and their types."""
     declared = TABLE_SCHEMAS[name]
     missing = [f.name for f in declared.fields if f.name not in frame.columns]
     if missing:
@@ -84,15 +72,16 @@ def read_jdbc_table(
 def jdbc_warehouse(
     spark: SparkSession,
     url: str,
+    tables: Mapping[str, str],
     properties: Mapping[str, str],
-    splits: Mapping[str, RangeSplit] | None = None,
-    source_tables: Mapping[str, str] | None = None,
+    splits: Mapping[str, RangeSplit],
 ) -> Warehouse:
-    """The nine tables read over JDBC, as a warehouse the report plans can run on."""
-    splits = splits or {}
-    source_tables = source_tables or {}
-    frames = {
-        name: read_jdbc_table(spark, url, name, properties, splits.get(name), source_tables.get(name))
-        for name in WAREHOUSE_TABLES
-    }
+    """The nine tables read over JDBC, as a warehouse the report plans can run on.
+
+    ``tables`` names each warehouse table in the database. ``splits`` says how to
+    read it in parallel; only tables of fixed size may go without.
+    """
+    check_plan(tables, splits)
+    options = {name: reader_options(url, tables[name], properties, splits.get(name)) for name in WAREHOUSE_TABLES}
+    frames = {name: declared_columns(spark.read.format("jdbc").options(**o).load(), name) for name, o in options.items()}
     return Warehouse.from_frames(spark, **frames)

@@ -1,4 +1,4 @@
-"""Lake tables with atomic replacement and an append-only commit log.
+"""The commit log of tables that streams keep up to date.
 
 A table lives in a folder::
 
@@ -6,12 +6,10 @@ A table lives in a folder::
     <table>/_commits/             append-only log: (version, attempt, rows, committed_at)
 
 Every write goes to a new attempt folder. Only after the write job has
-succeeded is a record appended to the commit log; readers take, per version,
-the attempt of the latest record. A stopped run therefore leaves at most an
-uncommitted attempt that no reader sees, a rerun writes a fresh attempt, and
-replacing a table never deletes the earlier copy. The commit log holds one
-small row per commit, so reading it on the driver is bounded by the number of
-commits, not by data size.
+succeeded is a record appended to the commit log, and readers follow the log. A
+stopped run therefore leaves at most an uncommitted attempt that no reader sees,
+a rerun writes a fresh attempt, and no earlier copy is deleted. The log holds
+one small row per commit.
 """
 
 from __future__ import annotations
@@ -47,14 +45,6 @@ def commits(spark: SparkSession, table_dir: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def committed(spark: SparkSession, table_dir: str) -> dict[str, tuple[str, int | None]]:
-    """Per committed version its current attempt and row count."""
-    latest = commits(spark, table_dir).groupBy("version").agg(
-        F.max_by(F.struct("attempt", "rows"), F.struct("committed_at", "attempt")).alias("last")
-    )
-    return {row["version"]: (row["last"]["attempt"], row["last"]["rows"]) for row in latest.collect()}
-
-
 def attempt_dir(table_dir: str, attempt: str) -> str:
     return _join(table_dir, f"attempt={attempt}")
 
@@ -75,58 +65,3 @@ def commit(spark: SparkSession, table_dir: str, version: str, attempt: str, rows
         [(version, attempt, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
     )
     record.coalesce(1).write.mode("append").json(_join(table_dir, "_commits"))
-
-
-def replace_version(
-    spark: SparkSession,
-    table_dir: str,
-    version: str,
-    frame: DataFrame,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-    read_options: dict[str, str] | None = None,
-) -> int:
-    """Write ``frame`` as the new copy of ``version`` and commit it; returns rows written.
-
-    The row count is read back from the written files, so the commit records
-    what actually landed.
-    """
-
-    def writer(path: str) -> None:
-        frame.write.format(fmt).options(**(options or {})).save(path)
-
-    attempt = write_attempt(table_dir, writer)
-    path = attempt_dir(table_dir, attempt)
-    if fmt == "parquet":
-        rows = spark.read.parquet(path).count()
-    else:
-        rows = spark.read.format(fmt).options(**(read_options or options or {})).schema(frame.schema).load(path).count()
-    commit(spark, table_dir, version, attempt, rows)
-    return rows
-
-
-def current_path(spark: SparkSession, table_dir: str, version: str) -> str | None:
-    """Folder of the committed copy of ``version``, or None."""
-    entry = committed(spark, table_dir).get(version)
-    return attempt_dir(table_dir, entry[0]) if entry else None
-
-
-def committed_under(spark: SparkSession, parent_dir: str, pattern: str, version: str) -> dict[str, str]:
-    """For every table folder ``<parent_dir>/<pattern>`` with ``version`` committed, its current folder.
-
-    One read of all the matching commit logs (a glob), instead of one read per
-    table; keys are the table folder names.
-    """
-    parent = parent_dir.rstrip("/")
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(f"{parent}/{pattern}/_commits")
-    except AnalysisException:
-        return {}
-    name = F.regexp_extract(F.input_file_name(), r"/([^/]+)/_commits/[^/]*$", 1)
-    latest = (
-        log.filter(F.col("version") == version)
-        .withColumn("table", name)
-        .groupBy("table")
-        .agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
-    )
-    return {row["table"]: attempt_dir(f"{parent}/{row['table']}", row["attempt"]) for row in latest.collect()}

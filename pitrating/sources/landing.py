@@ -1,63 +1,32 @@
-"""Copying the warehouse tables into lake tables, safely re-runnable.
+"""Copying the warehouse tables to a folder of the same layout, safely re-runnable.
 
-Each table is written with its declared schema as the lake table
-``<lake_dir>/<name>``, version ``load_id`` (see ``sources.lake``). A table is
-replaced only once its new copy is complete; a rerun with the same load id
-skips the tables already committed and finishes the rest, so running twice
-leaves the same lake tables as running once.
+Each table is written with its declared schema as ``<lake_dir>/<name>.parquet``
+(see ``sources.published``), so the landed folder is itself a warehouse that
+every job can read. A table is copied again only when its source files have
+changed since; a rerun after a stop finishes the tables that are missing.
 """
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitrating.sources.published import is_current, made_from, publish
+from pitrating.sources.warehouse import TABLE_SCHEMAS, WAREHOUSE_TABLES, Warehouse, scan_counts, table_path
 
-from pitrating.sources import lake
-from pitrating.sources.warehouse import TABLE_SCHEMAS, WAREHOUSE_TABLES, Warehouse, read_table, scan_counts
 
-
-def source_fingerprint(spark: SparkSession, warehouse_dir: str) -> str:
-    """A load id naming the source files and declared schemas of the nine tables."""
-    digest = hashlib.sha256()
-    for name in WAREHOUSE_TABLES:
-        frame = read_table(spark, warehouse_dir, name)
-        digest.update(name.encode())
-        digest.update(TABLE_SCHEMAS[name].json().encode())
-        for path in sorted(frame.inputFiles()):
-            digest.update(path.encode())
-    return digest.hexdigest()[:16]
-
-
-def land_tables(spark: SparkSession, warehouse_dir: str, lake_dir: str, load_id: str | None = None) -> DataFrame:
-    """Land every table not yet committed for ``load_id``; one row per table with both counts."""
-    load_id = load_id or source_fingerprint(spark, warehouse_dir)
+def land_tables(spark: SparkSession, warehouse_dir: str, lake_dir: str) -> DataFrame:
+    """Land every table whose copy is missing or out of date; one row per table with both counts."""
     warehouse = Warehouse(spark, warehouse_dir)
 
-    def land(name: str) -> tuple[str, int]:
-        table_dir = f"{lake_dir.rstrip('/')}/{name}"
-        done = lake.committed(spark, table_dir).get(load_id)
-        if done is not None:
-            return name, done[1]
-        return name, lake.replace_version(spark, table_dir, load_id, warehouse.table(name))
+    def land(name: str) -> None:
+        source = made_from(spark, [table_path(warehouse_dir, name)], TABLE_SCHEMAS[name].json())
+        if not is_current(spark, table_path(lake_dir, name), source):
+            publish(spark, table_path(lake_dir, name), warehouse.table(name).write.parquet, source)
 
     # Tables are independent: they are landed as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
-        written = dict(pool.map(land, WAREHOUSE_TABLES))
-    counts = spark.createDataFrame(sorted(written.items()), "table_name string, rows_written bigint")
-    return scan_counts(warehouse).join(counts, "table_name").select("table_name", "rows_read", "rows_written")
-
-
-def lake_warehouse(spark: SparkSession, lake_dir: str, load_id: str) -> Warehouse:
-    """The landed copy of ``load_id`` as a warehouse (each table's committed files)."""
-    frames = {}
-    for name in WAREHOUSE_TABLES:
-        path = lake.current_path(spark, f"{lake_dir.rstrip('/')}/{name}", load_id)
-        if path is None:
-            raise FileNotFoundError(f"table {name} has no committed copy for load {load_id}")
-        frames[name] = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return Warehouse.from_frames(spark, **frames)
-
-
+        list(pool.map(land, WAREHOUSE_TABLES))
+    written = scan_counts(Warehouse(spark, lake_dir)).withColumnRenamed("rows_read", "rows_written")
+    return scan_counts(warehouse).join(written, "table_name").select("table_name", "rows_read", "rows_written")

@@ -2,14 +2,16 @@
 
 Every table is read with its declared schema, never an inferred one. Before a
 table is used its stored schema is compared with the declaration, so a missing
-table, a missing column or a changed type stops the job instead of silently
-producing NULLs.
+table, a missing or undeclared column or a changed type stops the job instead of
+silently producing NULLs. ``check_files`` does the same for every single file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,19 +128,43 @@ def table_path(warehouse_dir: str, name: str) -> str:
 
 
 def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> None:
-    """Raise ``SchemaMismatch`` unless every declared column is stored with its type."""
-    stored_types = {f.name: f.dataType for f in stored.fields}
-    problems = []
-    for field in declared.fields:
-        if field.name not in stored_types:
-            problems.append(f"missing column {field.name}")
-        elif stored_types[field.name] != field.dataType:
-            problems.append(
-                f"column {field.name} is {stored_types[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
+    """Raise ``SchemaMismatch`` unless exactly the declared columns are stored, each with its type."""
+    found = {f.name: f.dataType.simpleString() for f in stored.fields}
+    wanted = {f.name: f.dataType.simpleString() for f in declared.fields}
+    problems = [f"missing column {column}" for column in wanted.keys() - found.keys()]
+    problems += [f"undeclared column {column}" for column in found.keys() - wanted.keys()]
+    problems += [
+        f"column {column} is {found[column]}, declared {wanted[column]}"
+        for column in wanted.keys() & found.keys()
+        if found[column] != wanted[column]
+    ]
     if problems:
-        raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
+        raise SchemaMismatch(f"table {name}: " + "; ".join(sorted(problems)))
+
+
+def check_files(spark: SparkSession, warehouse_dir: str) -> None:
+    """Raise ``SchemaMismatch`` if any file of any table departs from the declared schema.
+
+    Spark merges the schemas of all files in a distributed job, which shows
+    undeclared columns and changed types. A column that one file lacks reads as
+    NULL there, so files without a single value in some column are looked at one
+    by one.
+    """
+    for name in WAREHOUSE_TABLES:
+        declared, path = TABLE_SCHEMAS[name], table_path(warehouse_dir, name)
+        try:
+            merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except AnalysisException:
+            raise
+        except (PySparkException, Py4JJavaError) as error:
+            raise SchemaMismatch(f"table {name}: its files disagree on the type of a column") from error
+        check_schema(name, merged, declared)
+        rows = spark.read.schema(declared).parquet(path)
+        values = [F.count(column).alias(column) for column in declared.fieldNames()]
+        files = rows.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*values)
+        bare = files.filter(F.least(*declared.fieldNames()) == 0).select("_file")
+        for row in bare.toLocalIterator():
+            check_schema(f"{name}, file {row['_file']}", spark.read.parquet(row["_file"]).schema, declared)
 
 
 def read_table(
@@ -223,10 +249,6 @@ class Warehouse:
         return self.table("statement_current")
 
 
-def load_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
-    return Warehouse(spark, warehouse_dir)
-
-
 def scan_counts(warehouse: Warehouse) -> DataFrame:
     """One row per table with the number of rows read (repeats included).
 

@@ -6,14 +6,17 @@ rows and the batch are merged, written as a new attempt folder partitioned
 by bucket, and a manifest (one row per bucket, naming the attempt that holds
 the bucket's current rows) is written next to it. A record in the table's
 commit log (see ``sources.lake``) then makes that manifest current, as the
-version named by the batch id. Readers only follow committed manifests, so a
-stopped batch is invisible and its rerun writes a fresh attempt.
+version named by the stream and its batch number. Readers only follow committed
+manifests, so a stopped batch is invisible and its rerun writes a fresh attempt.
 
 Merges are idempotent - latest-per-key or a min/max per key over the union of
 state and batch - so a batch that is replayed after a restart changes
-nothing, and a batch id that is already committed is skipped. Together with
-the stream's checkpoint this gives each row exactly one effect on the table,
-whatever the order and grouping of arrivals.
+nothing, and a batch that this stream has committed already is skipped. A
+stream that starts anew, with a new checkpoint, has a new id, so its batches
+count although their numbers begin again.
+
+The number of buckets is kept with the table: a table goes on with the number it
+was begun with, whatever a later run asks for.
 """
 
 from __future__ import annotations
@@ -28,7 +31,12 @@ from pitrating.sources import lake
 
 DEFAULT_BUCKETS = 64
 
-_MANIFEST_SCHEMA = "bucket int, attempt string"
+_MANIFEST_SCHEMA = "bucket int, attempt string, buckets int"
+
+
+def stream_id(spark: SparkSession) -> str:
+    """Id of the stream whose batch is being handled; it lives as long as the stream's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
 
 
 class KeyedTable:
@@ -57,15 +65,15 @@ class KeyedTable:
     def _manifest_dir(self, attempt: str) -> str:
         return f"{self.table_dir}/_manifest/attempt={attempt}"
 
-    def _versions(self) -> dict[int, str]:
-        return {int(v): attempt for v, (attempt, _) in lake.committed(self.spark, self.table_dir).items()}
-
-    def _manifest(self, versions: dict[int, str]) -> dict[int, str]:
+    def _manifest(self) -> dict[int, str]:
         """Per bucket the attempt holding its current rows (empty before the first batch)."""
-        if not versions:
+        latest = lake.commits(self.spark, self.table_dir).orderBy(F.desc("committed_at"), F.desc("attempt")).first()
+        if latest is None:
             return {}
-        rows = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest_dir(versions[max(versions)]))
-        return {row["bucket"]: row["attempt"] for row in rows.collect()}
+        rows = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest_dir(latest["attempt"])).collect()
+        if rows:
+            self.buckets = rows[0]["buckets"]
+        return {row["bucket"]: row["attempt"] for row in rows}
 
     def _read(self, manifest: dict[int, str], buckets: Sequence[int]) -> DataFrame:
         paths = [f"{lake.attempt_dir(self.table_dir, manifest[b])}/_bucket={b}" for b in buckets if b in manifest]
@@ -75,32 +83,30 @@ class KeyedTable:
 
     def current(self) -> DataFrame:
         """The rows of the latest committed version."""
-        manifest = self._manifest(self._versions())
+        manifest = self._manifest()
         return self._read(manifest, sorted(manifest))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge ``batch`` as version ``batch_id`` unless that version is committed already."""
-        versions = self._versions()
-        if batch_id in versions:
+        """Merge ``batch`` unless this stream has committed its batch ``batch_id`` already."""
+        version = f"{stream_id(batch.sparkSession)}#{batch_id}"
+        if not lake.commits(self.spark, self.table_dir).filter(F.col("version") == version).isEmpty():
             return
-        manifest = self._manifest(versions)
+        manifest = self._manifest()
         rows = batch.select(*self.schema.fieldNames()).withColumn("_bucket", self._bucket())
         # One row per touched bucket, so at most ``buckets`` values reach the driver.
         touched = sorted(r["_bucket"] for r in rows.select("_bucket").distinct().collect())
         if touched:
             state = self._read(manifest, touched)
             merged = self.combine(state.unionByName(rows.drop("_bucket"))).select(*self.schema.fieldNames())
-            attempt = lake.write_attempt(
-                self.table_dir,
-                lambda path: merged.withColumn("_bucket", self._bucket()).write.partitionBy("_bucket").parquet(path),
-            )
+            # Gathered by bucket first, so that a bucket is one file and not one per task.
+            placed = merged.withColumn("_bucket", self._bucket()).repartition("_bucket")
+            attempt = lake.write_attempt(self.table_dir, placed.write.partitionBy("_bucket").parquet)
             manifest = {**manifest, **{b: attempt for b in touched}}
         else:
             attempt = lake.write_attempt(self.table_dir, lambda path: None)
-        self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA).write.parquet(
-            self._manifest_dir(attempt)
-        )
-        lake.commit(self.spark, self.table_dir, str(batch_id), attempt, None)
+        entries = [(bucket, held, self.buckets) for bucket, held in sorted(manifest.items())]
+        self.spark.createDataFrame(entries, _MANIFEST_SCHEMA).write.parquet(self._manifest_dir(attempt))
+        lake.commit(self.spark, self.table_dir, version, attempt, None)
 
 
 def table_stream_path(warehouse_dir: str, name: str) -> str:

@@ -1,15 +1,16 @@
 """Each entity's latest approved grade, kept up to date as scenarios and ratings stream in.
 
 Scenario rows and rating rows arrive on two streams, in any order and
-grouping; the rating scale is a static table. Three per-key tables are kept:
+grouping; the rating scale is a static table. Two per-key tables are kept:
 
-* the latest approved scenario per entity (newest approval time, ties by the
-  larger approval id), so a late row with an older approval never wins;
 * the grade label per approval (the smallest label of its rating rows), so a
-  rating that arrives after its scenario still grades it.
+  scenario that arrives after its rating finds its grade;
+* the latest approved scenario per entity with its grade label (newest approval
+  time, ties by the larger approval id), so a late row with an older approval
+  never wins. A rating that arrives after its scenario updates the entity's row.
 
 Both are upserted per batch (only the key buckets a batch touches are
-rewritten). The per-entity grade table is their join, computed when read.
+rewritten). Reading an entity's grade reads the second table alone.
 
 The result after all rows have arrived equals the batch job for a report
 date after every approval.
@@ -37,6 +38,7 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("financialcontext", T.StringType()),
         T.StructField("nextreviewdate", T.TimestampNTZType()),
         T.StructField("modelid", T.StringType()),
+        T.StructField("grade_label", T.StringType()),
     ]
 )
 LABEL_SCHEMA = T.StructType([T.StructField("approveid", T.LongType()), T.StructField("grade_label", T.StringType())])
@@ -51,6 +53,8 @@ def scenario_order() -> list:
         F.asc_nulls_last("financialcontext"),
         F.desc_nulls_last("nextreviewdate"),
         F.asc_nulls_last("modelid"),
+        # The same scenario comes again when its rating arrives or gets a smaller label.
+        F.asc_nulls_last("grade_label"),
     ]
 
 
@@ -74,7 +78,7 @@ class LatestGradeTables:
 
     def grades(self) -> DataFrame:
         """Per entity its latest approved scenario with the normalised grade."""
-        return self.latest.current().join(self.labels.current(), "approveid", "left").select(
+        return self.latest.current().select(
             "entityid", "approveid", "approveddate", normalize_grade("grade_label").alias("grade")
         )
 
@@ -85,9 +89,11 @@ class LatestGradeTables:
             candidates = approved_scenarios(scenarios).withColumn("entityid", to_long("entityid")).filter(
                 F.col("entityid").isNotNull()
             )
-            self.latest.merge(candidates, batch_id)
             ratings = batch.filter(F.col("_kind") == "rating").select("approveid", "finalgrade")
             self.labels.merge(grade_labels(ratings, self.rating_scale), batch_id)
+            rated = self.latest.current().join(ratings.select("approveid"), "approveid", "left_semi")
+            changed = candidates.select(*rated.drop("grade_label").columns).unionByName(rated.drop("grade_label"))
+            self.latest.merge(changed.join(self.labels.current(), "approveid", "left"), batch_id)
         finally:
             batch.unpersist()
 

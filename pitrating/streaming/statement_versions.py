@@ -46,12 +46,13 @@ def run_statement_version_stream(
     source: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Consume every statement file available under ``source`` and return the table.
 
     ``source`` is a folder or glob of Parquet files with the statement_current
-    schema. The stream's checkpoint lives in ``out_dir``, so a rerun resumes
-    after the last committed batch.
+    schema. The stream's checkpoint lives in ``out_dir`` unless ``checkpoint`` names
+    another folder, so a rerun resumes after the last committed batch.
     """
     reader = spark.readStream.schema(SCHEMA)
     if max_files_per_trigger:
@@ -60,7 +61,7 @@ def run_statement_version_stream(
     query = (
         reader.parquet(source)
         .writeStream.foreachBatch(table.merge)
-        .option("checkpointLocation", f"{out_dir.rstrip('/')}/_stream_checkpoint")
+        .option("checkpointLocation", checkpoint or f"{out_dir.rstrip('/')}/_stream_checkpoint")
         .trigger(availableNow=True)
         .start()
     )

@@ -6,19 +6,18 @@ import datetime as dt
 import glob
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from compare import canonical_rows, spark_rows
 from conftest import data_root
 from pitrating.functions.parsing import to_long
 from pitrating import jobs
-from pitrating.sources import lake
-from pitrating.sources.landing import land_tables, lake_warehouse
+from pitrating.sources.landing import land_tables
 from pitrating.sources.report_file import REPORT_TEXT_COLUMNS, read_report, report_dir, write_report
 from pitrating.plans.backfill import backfill
-from pitrating.plans.params import ReportParams
-from pitrating.plans.snapshot import Snapshot
-from pitrating.sources.warehouse import WAREHOUSE_TABLES, Warehouse
+from pitrating.plans.quality import TEXT_ID_TABLES
+from pitrating.sources.warehouse import TABLE_SCHEMAS, WAREHOUSE_TABLES, Warehouse
 
 DAY = dt.date(2025, 6, 30)
 
@@ -46,8 +45,7 @@ def test_report_replaced_and_header_only(spark, scratch_dir):
     write_report(spark, _report(spark, [("x",) * 10 + (1,)]), scratch_dir, DAY)
     write_report(spark, _report(spark, []), scratch_dir, DAY)
     assert read_report(spark, scratch_dir, DAY).count() == 0
-    path = lake.current_path(spark, report_dir(scratch_dir, DAY), "report")
-    texts = [open(f).read() for f in glob.glob(os.path.join(path, "*.csv"))]
+    texts = [open(f).read() for f in glob.glob(os.path.join(report_dir(scratch_dir, DAY), "*.csv"))]
     assert texts and all(t == ";".join(REPORT_TEXT_COLUMNS) + "\n" for t in texts)
     assert os.path.basename(report_dir(scratch_dir, DAY)) == "report_20250630"
 
@@ -60,57 +58,80 @@ def test_export_matches_snapshot(spark, small_dir, scratch_dir):
     )
 
 
-def test_landing_is_rerunnable_and_complete(spark, small_dir, scratch_dir):
-    first = {r.table_name: (r.rows_read, r.rows_written) for r in land_tables(spark, small_dir, scratch_dir, "load1").collect()}
+def _copy(spark, small_dir, folder, names=WAREHOUSE_TABLES):
+    """A copy of the warehouse whose files a test may change."""
+    for name in names:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def _times(folder):
+    """When each published output under ``folder`` was written."""
+    return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{folder}/*/part-*")}
+
+
+def test_landing_copies_again_only_what_changed(spark, small_dir, tmp_path):
+    source, landed = _copy(spark, small_dir, tmp_path / "source"), str(tmp_path / "landed")
+    first = {r.table_name: (r.rows_read, r.rows_written) for r in land_tables(spark, source, landed).collect()}
     assert set(first) == set(WAREHOUSE_TABLES) and all(a == b for a, b in first.values())
-    again = {r.table_name: (r.rows_read, r.rows_written) for r in land_tables(spark, small_dir, scratch_dir, "load1").collect()}
-    assert again == first
-    for name in WAREHOUSE_TABLES:
-        assert lake.commits(spark, f"{scratch_dir}/{name}").count() == 1
-    landed = Snapshot(lake_warehouse(spark, scratch_dir, "load1"), ReportParams(DAY, DAY + dt.timedelta(days=1))).ordered
-    source = Snapshot(Warehouse(spark, small_dir), ReportParams(DAY, DAY + dt.timedelta(days=1))).ordered
-    columns = landed.columns
-    assert canonical_rows(spark_rows(landed), columns) == canonical_rows(spark_rows(source), columns)
-
-
-def test_landing_finishes_missing_tables(spark, small_dir, scratch_dir):
-    # A stopped run that landed only one table: the rerun lands the rest once.
-    lake.replace_version(spark, f"{scratch_dir}/rating", "load2", Warehouse(spark, small_dir).rating)
-    land_tables(spark, small_dir, scratch_dir, "load2")
-    assert lake.commits(spark, f"{scratch_dir}/rating").count() == 1
-    assert all(lake.commits(spark, f"{scratch_dir}/{n}").count() == 1 for n in WAREHOUSE_TABLES)
-
-
-def test_backfill_resumes_and_matches_single_dates(spark, small_dir, scratch_dir):
-    wh = Warehouse(spark, small_dir)
-    today = dt.date(2026, 1, 15)
-    first_dates = [dt.date(2024, 6, 30), dt.date(2025, 6, 30), dt.date(2024, 6, 30)]
-    backfill(spark, wh, first_dates, today, ("FA_FIN",), scratch_dir)
-    rows_dir = f"{scratch_dir}/rows_20240630"
-    assert lake.commits(spark, rows_dir).count() == 1
-    result = backfill(spark, wh, [*first_dates, dt.date(2023, 3, 31)], today, ("FA_FIN",), scratch_dir)
-    assert lake.commits(spark, rows_dir).count() == 1
-    for day in (dt.date(2024, 6, 30), dt.date(2025, 6, 30), dt.date(2023, 3, 31)):
-        single = jobs.rating_snapshot(spark, small_dir, report_date=day, today=today)
+    before = _times(landed)
+    land_tables(spark, source, landed)
+    assert _times(landed) == before
+    spark.createDataFrame([(1, "k1")], TABLE_SCHEMAS["rating"]).write.mode("overwrite").parquet(f"{source}/rating.parquet")
+    again = {r.table_name: (r.rows_read, r.rows_written) for r in land_tables(spark, source, landed).collect()}
+    assert again == {**first, "rating": (1, 1)}
+    assert [tuple(r) for r in spark.read.parquet(f"{landed}/rating.parquet").collect()] == [(1, "k1")]
+    assert {p for p in before if "rating.parquet" not in p} == {p for p in _times(landed) if "rating.parquet" not in p}
+
+
+def test_backfill_resumes_and_matches_single_dates(spark, small_dir, tmp_path):
+    source, out = _copy(spark, small_dir, tmp_path / "source"), str(tmp_path / "out")
+    today, days = dt.date(2026, 1, 15), [dt.date(2024, 6, 30), dt.date(2025, 6, 30), dt.date(2010, 1, 1)]
+    backfill(spark, Warehouse(spark, source), days[:2], today, ("FA_FIN",), out)
+    before = _times(out)
+    result = backfill(spark, Warehouse(spark, source), [*days, days[0]], today, ("FA_FIN",), out)
+    assert before.items() <= _times(out).items()
+    for day in days:
+        single = jobs.rating_snapshot(spark, source, report_date=day, today=today)
         got = result.filter(F.col("report_date") == F.lit(day)).drop("report_date")
         assert canonical_rows(spark_rows(got), single.columns) == canonical_rows(spark_rows(single), single.columns)
-
-
-def test_quarantine_keeps_whole_rejected_rows(spark, scratch_dir):
-    odd_dir = str(data_root() / "odd")
-    counts = {(r.table_name, r.entityid_text): r.rows for r in jobs.conform_rejects(spark, odd_dir, scratch_dir).collect()}
-    scenario = Warehouse(spark, odd_dir).scenario
-    kept = spark.read.parquet(lake.current_path(spark, f"{scratch_dir}/scenario", "rejects"))
-    assert kept.columns == scenario.columns
+        listed = [tuple(r) for r in read_report(spark, out, day).collect()]
+        assert listed == [tuple(r)[:-1] for r in single.orderBy("row_no").collect()]
+    # A later day makes other review dates expire, and a changed table other rows.
+    later = backfill(spark, Warehouse(spark, source), days[1:2], dt.date(2030, 1, 1), ("FA_FIN",), out)
+    assert later.filter("nextreviewdate != ''").isEmpty()
+    spark.createDataFrame([], TABLE_SCHEMAS["scenario"]).write.mode("overwrite").parquet(f"{source}/scenario.parquet")
+    assert backfill(spark, Warehouse(spark, source), days[1:2], today, ("FA_FIN",), out).count() == 0
+
+
+def test_quarantine_keeps_whole_rejected_rows_of_the_present_source(spark, tmp_path):
+    source, out = _copy(spark, str(data_root() / "odd"), tmp_path / "source", TEXT_ID_TABLES), str(tmp_path / "out")
+    counts = {(r.table_name, r.entityid_text): r.rows for r in jobs.conform_rejects(spark, source, out).collect()}
+    scenario = Warehouse(spark, source).scenario
     expected = scenario.filter(to_long("entityid").isNull())
-    assert canonical_rows(spark_rows(kept), kept.columns) == canonical_rows(spark_rows(expected), kept.columns)
+    kept = spark.read.parquet(f"{out}/scenario")
+    assert canonical_rows(spark_rows(kept), scenario.columns) == canonical_rows(spark_rows(expected), scenario.columns)
     assert sum(n for (table, _), n in counts.items() if table == "scenario") == expected.count()
-    again = {(r.table_name, r.entityid_text): r.rows for r in jobs.conform_rejects(spark, odd_dir, scratch_dir).collect()}
-    assert again == counts and lake.commits(spark, f"{scratch_dir}/scenario").count() == 1
+    before = _times(out)
+    jobs.conform_rejects(spark, source, out)
+    assert _times(out) == before
+    spark.createDataFrame([], TABLE_SCHEMAS["scenario"]).write.mode("overwrite").parquet(f"{source}/scenario.parquet")
+    assert "scenario" not in {r.table_name for r in jobs.conform_rejects(spark, source, out).collect()}
+
+
+def test_a_long_report_comes_back_in_order(spark, scratch_dir):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(*[str(n)] * 10, n) for n in np.random.default_rng(0).permutation(3000).tolist()]
+    assert write_report(spark, _report(spark, rows).repartition(7), scratch_dir, DAY) == 3000
+    assert len(glob.glob(f"{report_dir(scratch_dir, DAY)}/part-*")) > 1
+    assert [int(r.cdi) for r in read_report(spark, scratch_dir, DAY).collect()] == list(range(3000))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    write_report(spark, _report(spark, rows[:3]), scratch_dir, DAY)
+    assert spark.read.options(header="true", sep=";").csv(report_dir(scratch_dir, DAY)).count() == 3
 
 
 def test_run_summary_is_written(spark, small_dir, scratch_dir):
     outcomes = jobs.scenario_outcomes(spark, small_dir, out_dir=scratch_dir)
-    path = lake.current_path(spark, f"{scratch_dir}/summary_20250630", "summary")
-    summary = {(r.route, r.outcome): r.scenarios for r in spark.read.json(path).collect()}
+    written = spark.read.json(f"{scratch_dir}/summary_20250630")
+    summary = {(r.route, r.outcome): r.scenarios for r in written.collect()}
     assert sum(summary.values()) == outcomes.count()

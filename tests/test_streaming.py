@@ -68,11 +68,30 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, scratch_dir):
 
     table = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], keep_max, buckets=16)
     table.merge(spark.createDataFrame([(k, k) for k in range(200)], schema), 0)
-    before = table._manifest(table._versions())
+    before = table._manifest()
     table.merge(spark.createDataFrame([(7, 1000), (7, 5)], schema), 1)
-    after = table._manifest(table._versions())
+    after = table._manifest()
     changed = {b for b in after if after[b] != before.get(b)}
     assert len(changed) == 1
     table.merge(spark.createDataFrame([(7, 2000)], schema), 1)
     got = {r.k: r.v for r in table.current().collect()}
     assert got == {**{k: k for k in range(200)}, 7: 1000}
+
+
+def test_keyed_table_keeps_its_bucket_count(spark, scratch_dir):
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], lambda rows: rows.distinct(), buckets=4).merge(spark.range(50).toDF("k"), 0)
+    reopened = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], lambda rows: rows.distinct(), buckets=16)
+    reopened.merge(spark.range(20, 60).toDF("k"), 1)
+    assert sorted(r.k for r in reopened.current().collect()) == list(range(60))
+
+
+def test_a_new_stream_over_an_old_table_is_not_skipped(spark, small_dir, scratch_dir):
+    statements = Warehouse(spark, small_dir).statement_current
+    parts = _split(statements, f"{scratch_dir}/parts", 2, seed=3)
+    for part in parts:  # each run has a source and a checkpoint of its own, so its batches begin at 0
+        source, checkpoint = f"{part}-source", f"{part}-checkpoint"
+        _feed(spark, [part], source)
+        result = run_statement_version_stream(spark, source, f"{scratch_dir}/out", checkpoint=checkpoint)
+    expected = current_versions(statements)
+    assert canonical_rows(spark_rows(result), expected.columns) == canonical_rows(spark_rows(expected), expected.columns)
