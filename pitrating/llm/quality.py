@@ -1,7 +1,7 @@
 """Score text quality by the votes of its nearest labelled neighbours.
 
-A text becomes counts of its byte triples, weighted as in document search, and
-then a short latent-semantic vector. The vectors of a bounded sample of labelled
+A text becomes counts of its byte triples, weighted as in document search, with
+a few measures of how repetitive it is, and then a short latent-semantic vector. The vectors of a bounded sample of labelled
 texts go to every task. Each document is compared with all of them by blocked
 matrix products, and its nearest ones vote with their cosine as weight.
 """
@@ -24,6 +24,9 @@ NEIGHBOURS = 15
 # Labelled documents that are learnt from, for each label. More change the vote little.
 SAMPLE_PER_LABEL = 1500
 BLOCK = 512
+# How much the measures of repetition weigh beside the triples, and the bytes from which they count in full.
+SHAPE_WEIGHT = 0.6
+FULL_SHAPE = 600
 
 
 def triple_counts(texts: list[str]) -> np.ndarray:
@@ -42,6 +45,17 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def repetition(counts: np.ndarray) -> np.ndarray:
+    """Share of each text that its 1, 2, 4, ... 256 most frequent triples cover, and its length on a log scale.
+
+    A few triples always cover much of a short text, so its shares are scaled down.
+    """
+    length = counts.sum(axis=1, keepdims=True)
+    covered = np.cumsum(-np.sort(-counts, axis=1)[:, :256], axis=1)[:, [(1 << n) - 1 for n in range(9)]]
+    shares = covered / np.maximum(length, 1) * np.minimum(1, length / FULL_SHAPE)
+    return np.concatenate([shares, np.log1p(length) / 10], axis=1).astype(np.float32)
+
+
 @dataclass
 class NeighbourVote:
     """Labelled latent-semantic vectors, and the weights and projection that make a text one."""
@@ -51,10 +65,14 @@ class NeighbourVote:
     vectors: np.ndarray
     labels: np.ndarray
 
+    @staticmethod
+    def weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([unit_rows(np.log1p(counts) * weights), SHAPE_WEIGHT * repetition(counts)], axis=1)
+
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> NeighbourVote:
         weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-        rows = unit_rows(np.log1p(counts) * weights)
+        rows = cls.weighted(counts, weights)
         values, axes = np.linalg.eigh(rows.T @ rows)
         projection = axes[:, np.argsort(values)[::-1][:TOPICS]].astype(np.float32)
         return cls(weights, projection, unit_rows(rows @ projection), labels.astype(np.float32))
@@ -62,7 +80,7 @@ class NeighbourVote:
     def scores(self, texts: list[str]) -> np.ndarray:
         """Share of label 1 among the neighbours' votes; 0 for a text without three bytes, which says nothing."""
         counts = triple_counts(texts)
-        near = unit_rows(np.log1p(counts) * self.weights @ self.projection) @ self.vectors.T
+        near = unit_rows(self.weighted(counts, self.weights) @ self.projection) @ self.vectors.T
         k = min(NEIGHBOURS, near.shape[1])
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
         votes = np.maximum(np.take_along_axis(near, best, axis=1), 1e-9)
