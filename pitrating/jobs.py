@@ -33,6 +33,7 @@ from pitrating.streaming.statement_versions import statement_version_stream as s
 DEFAULT_REPORT_DATE = dt.date(2025, 6, 30)
 DEFAULT_TODAY = dt.date(2025, 7, 1)
 DEFAULT_EARLIER_DATE = dt.date(2024, 6, 30)
+RESTATED_BY = dt.datetime(2026, 6, 30)
 # A model list wider than the financial model, so other models get figure-less rows.
 WIDER_MODELS = ("FA_FIN", "QL_SME", "FA_RE")
 
@@ -350,6 +351,19 @@ def grade_distribution(
     return analysis.grade_distribution(_snapshot(spark, warehouse_dir, report_date, today))
 
 
+def restated_figures(
+    spark: SparkSession, warehouse_dir: str,
+    report_date: dt.date = DEFAULT_REPORT_DATE, today: dt.date = DEFAULT_TODAY, as_of: dt.datetime = RESTATED_BY,
+) -> DataFrame:
+    """Reported figures that were revised after the rating and by ``as_of``."""
+    return _snapshot(spark, warehouse_dir, report_date, today).restated(as_of)
+
+
+def financial_trend(spark: SparkSession, warehouse_dir: str, as_of: dt.datetime = CUTOVER) -> DataFrame:
+    """Yearly figures per entity and spread as known at ``as_of``, with growth on the year before."""
+    return statements.financial_trend(_warehouse(spark, warehouse_dir).statement_current, as_of)
+
+
 # -- formatting -------------------------------------------------------------------------------
 
 

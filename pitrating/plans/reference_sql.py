@@ -31,6 +31,7 @@ DEFAULT_PARAMS = {
     "today": "DATE '2025-07-01'",
     "cutover": "TIMESTAMP '2023-10-10 00:00:00'",
     "as_of": "TIMESTAMP '2023-10-10 00:00:00'",
+    "restated_by": "TIMESTAMP '2026-06-30 00:00:00'",
     "models": "('FA_FIN')",
     "int_re": INTEGER_PATTERN,
     "trim_re": TRIM_PATTERN,

@@ -23,6 +23,7 @@ send the job back to the raw scans.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ from pitrating.functions.formatting import (
 )
 from pitrating.functions.parsing import to_long
 from pitrating.operators.ranking import first_available, number_rows
-from pitrating.operators.temporal import latest_per_key, route_by_cutover
+from pitrating.operators.temporal import latest_per_key, ntz, route_by_cutover
 from pitrating.plans.contexts import attach_identifiers, is_malformed, with_entity_version
 from pitrating.plans.params import CURRENT, FINANCIAL_MODEL, LEGACY, ReportParams
 from pitrating.plans.selection import approved_scenarios, latest_scenario_per_entity
@@ -289,6 +290,39 @@ class Snapshot:
             .select("approveid", "entityid", "route", "statementid", "candidate_rank", "first_load")
         )
 
+    def restated(self, as_of: dt.datetime) -> DataFrame:
+        """Reported rows whose figures were revised after the rating, as known at ``as_of``.
+
+        The newest later version of each reported row is compared with what was reported.
+        """
+        reported = self.first_available.join(
+            self.selected.select(*SCENARIO_KEY, F.col("sourcepopulateddate_").alias("scenario_load")), SCENARIO_KEY
+        )
+        versions = self.warehouse.statement_current.select(
+            "pkid_", F.col("entityid").alias("row_entity"), F.col("versionid_").alias("revised_version"),
+            F.col("salesrevenues").alias("revised_sales"), F.col("totalassets").alias("revised_assets"),
+            F.col("sourcepopulateddate_").alias("revised_at"),
+        ).filter(F.col("revised_at") <= ntz(as_of))
+        later = reported.join(versions, "pkid_").filter(
+            (F.col("revised_at") > F.col("scenario_load")) & (to_long("row_entity") == F.col("entityid"))
+        )
+        newest = latest_per_key(
+            later,
+            [*SCENARIO_KEY, "pkid_"],
+            [
+                F.desc("revised_at"), F.desc_nulls_last("revised_version"), F.desc_nulls_last("revised_sales"),
+                F.desc_nulls_last("revised_assets"),
+            ],
+        )
+        same = F.col("salesrevenues").eqNullSafe(F.col("revised_sales")) & F.col("totalassets").eqNullSafe(
+            F.col("revised_assets")
+        )
+        return newest.filter(~same).select(
+            *SCENARIO_KEY, "pkid_", F.col("versionid_").alias("reported_version"), "revised_version",
+            F.col("salesrevenues").alias("reported_sales"), "revised_sales",
+            F.col("totalassets").alias("reported_assets"), "revised_assets", "revised_at",
+        )
+
     # -- report rows ---------------------------------------------------------------------
 
     @cached_property

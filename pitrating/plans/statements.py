@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitrating.functions.parsing import to_long
 from pitrating.operators.temporal import latest_per_key, ntz
 from pitrating.plans.contexts import statement_refs
 
@@ -180,3 +181,42 @@ def statement_year_gaps(statement_legacy: DataFrame) -> DataFrame:
             (F.col("year_after") - F.col("statementyear") - 1).alias("missing_years"),
         )
     )
+
+
+def financial_trend(statement_current: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Yearly sales and total assets per entity and spread as known at ``as_of``, with growth on the year before.
+
+    Growth is NULL where the year before is missing or its figure is not
+    positive. The year before is the row just before in the spread, so one window
+    finds it; a spread has at most one row per year by then.
+    """
+    known = latest_per_key(
+        statement_current.filter(F.col("sourcepopulateddate_") <= ntz(as_of)),
+        ["pkid_"],
+        [
+            F.desc("sourcepopulateddate_"),
+            *(
+                F.desc_nulls_last(column)
+                for column in (
+                    "versionid_", "salesrevenues", "totalassets", "entityid", "financialid", "statementid", "statementyear",
+                )
+            ),
+        ],
+    ).withColumn("entityid", to_long("entityid"))
+    spread = ["entityid", "financialid"]
+    yearly = latest_per_key(
+        known.dropna(subset=[*spread, "statementyear"]),
+        [*spread, "statementyear"],
+        [F.desc_nulls_last("statementid"), F.asc("pkid_")],
+    )
+    before = Window.partitionBy(*spread).orderBy("statementyear")
+    follows = F.lag("statementyear").over(before) == F.col("statementyear") - 1
+
+    def growth(figure: str) -> Column:
+        earlier = F.lag(figure).over(before)
+        return F.when(follows & (earlier > 0), F.col(figure).cast("double") / earlier.cast("double") - 1)
+
+    return yearly.select(
+        *spread, "statementyear", "pkid_", "salesrevenues", "totalassets",
+        growth("salesrevenues").alias("sales_growth"), growth("totalassets").alias("assets_growth"),
+    )

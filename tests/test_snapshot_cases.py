@@ -12,8 +12,9 @@ import pytest
 
 from compare import duck_connection, diff
 from pitrating import jobs
+from pitrating.plans.backfill import backfill
 from pitrating.plans.reference_sql import available, reference_sql
-from pitrating.sources.warehouse import TABLE_SCHEMAS
+from pitrating.sources.warehouse import TABLE_SCHEMAS, Warehouse
 
 T = dt.datetime
 D = Decimal
@@ -140,6 +141,61 @@ def test_blank_context_takes_version_loaded_by_then(spark, cases_dir):
     assert got == {(81, 8): 2}
 
 
+def test_fallback_and_late_candidates(spark, cases_dir):
+    # Entity 2's newest statement was loaded a month after its scenario, so the one before it is used.
+    assert [tuple(r) for r in jobs.fallback_statements(spark, cases_dir).collect()] == [(21, 2, "legacy", 2001, 2002, 2)]
+    late = jobs.late_statement_candidates(spark, cases_dir).collect()
+    assert [tuple(r) for r in late] == [(21, 2, "legacy", 2001, 1, T(2023, 4, 1))]
+
+
+def test_figures_as_of_the_cutover(spark, cases_dir):
+    got = {r.pkid_: (r.versionid_, r.salesrevenues, r.totalassets) for r in jobs.financials_as_of(spark, cases_dir).collect()}
+    # P1 has a newer version, but without figures.
+    assert got == {
+        "P1": (1, D("100.129"), D("200")), "P2": (1, D("5"), D("6")), "Q1": (1, D("1"), D("1")),
+        "Q2": (1, D("-0.001"), D("12.5")), "U1": (1, D("3"), D("4")), "U2": (1, D("9"), D("9")), "V1": (1, D("1"), D("2")),
+    }
+
+
+def test_restated_figures_and_trend(spark, cases_dir):
+    # W1 was read at version 1; version 11 came after the scenario.
+    assert [tuple(r) for r in jobs.restated_figures(spark, cases_dir).collect()] == [
+        (101, 10, "W1", 1, 11, D("1234.567"), D("1"), D("-1234.567"), D("1"), T(2023, 11, 1))
+    ]
+    trend = {(r.entityid, r.statementyear): tuple(r)[3:] for r in jobs.financial_trend(spark, cases_dir, T(2024, 6, 1)).collect()}
+    assert trend == {
+        (3, 2022): ("R2", D("1"), D("1"), None, None), (3, 2023): ("R1", None, None, None, None),
+        (10, 2022): ("W1", D("1"), D("1"), None, None),
+    }
+
+
+def test_entities_that_share_an_approval_id_stay_apart(spark, scratch_dir):
+    rows = {
+        "scenario": [
+            ("20", 500, "2000:1;1#0#20001:1", T(2024, 1, 1), T(2024, 1, 2), None, "FA_FIN", "2", *FLAGS),
+            ("21", 500, "2100:1;1#0#21001:1;21002:1", T(2024, 8, 1), T(2024, 8, 2), None, "FA_FIN", "2", *FLAGS),
+        ],
+        "entity_legacy": [(20, 1, T(2020, 1, 1), "C20", None), (21, 1, T(2020, 1, 1), "C21", None)],
+        "entity_current": [("20", 1, "C20", None), ("21", 1, "C21", None)],
+        "statement_legacy": [
+            ("A", 1, "20", 2000, 20001, 20211231, 2021, T(2022, 1, 1)), ("B", 1, "21", 2100, 21001, 20231231, 2023, T(2024, 1, 1)),
+            ("C", 1, "21", 2100, 21002, 20221231, 2022, T(2023, 1, 1)),
+        ],
+        "statement_current": [
+            ("A", 1, "20", 2000, 20001, 2021, D("1"), D("1"), T(2022, 1, 1)),
+            ("C", 1, "21", 2100, 21002, 2022, D("2"), D("2"), T(2023, 1, 1)),
+        ],
+    }
+    frames = {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in TABLE_SCHEMAS.items()}
+    warehouse = Warehouse.from_frames(spark, **frames)
+    early, late, today = dt.date(2024, 6, 30), dt.date(2025, 6, 30), dt.date(2025, 7, 1)
+    together = backfill(spark, warehouse, [early, late], today, ("FA_FIN",), f"{scratch_dir}/both")
+    alone = backfill(spark, warehouse, [early], today, ("FA_FIN",), f"{scratch_dir}/one")
+    found = [(r.report_date, r.cdi, r.fiscalyear, r.row_no) for r in together.orderBy("report_date", "row_no").collect()]
+    assert found == [(early, "C20", "2021", 1), (late, "C20", "2021", 1), (late, "C21", "2022", 2)]
+    assert [tuple(r) for r in alone.collect()] == [tuple(r) for r in together.filter(together.report_date == early).collect()]
+
+
 @pytest.mark.parametrize("name", [n for n in available() if hasattr(jobs, n) and n not in {
     "report_csv_export", "warehouse_landing", "snapshot_backfill", "latest_grade_stream", "statement_version_stream",
     "latest_event_per_user", "event_asof_last_purchase"}])
