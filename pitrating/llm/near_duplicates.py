@@ -134,7 +134,10 @@ def text_id() -> Column:
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """One row per distinct text: text_id, smallest doc_id, copies, class_id, links and whether it leads its class. See ``near_duplicate_classes``."""
+    """One row per distinct text: its smallest doc_id, copies, class, links and whether it leads its class.
+
+    See ``near_duplicate_classes`` for what links and classes are.
+    """
     length = prefix_length(similarity, recall)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
