@@ -50,3 +50,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.missing_amounts(spark, small_dir))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all(s == "struct<pkid_:string,versionid_:int>" for s in schemas)
+
+
+def test_large_tables_are_read_once(spark, small_dir):
+    # What a kept step has read does not show up again in the plans built on it.
+    snapshot = Snapshot(Warehouse(spark, small_dir), ReportParams(jobs.DEFAULT_REPORT_DATE, jobs.DEFAULT_TODAY))
+    assert "statement_legacy.parquet" not in _plan(snapshot.union)
+    assert "events.parquet" not in _plan(jobs.event_asof_last_purchase(spark, small_dir))
