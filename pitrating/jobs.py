@@ -19,7 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitrating.plans import analysis, contexts, events, formats, quality, selection, statements
+from pitrating.plans import analysis, audit, contexts, events, formats, quality, selection, statements
 from pitrating.plans.backfill import backfill
 from pitrating.plans.params import CUTOVER, DEFAULT_MODELS, ReportParams
 from pitrating.plans.snapshot import MATCH_COLUMNS, REPORT_COLUMNS, Snapshot
@@ -34,6 +34,9 @@ DEFAULT_REPORT_DATE = dt.date(2025, 6, 30)
 DEFAULT_TODAY = dt.date(2025, 7, 1)
 DEFAULT_EARLIER_DATE = dt.date(2024, 6, 30)
 RESTATED_BY = dt.datetime(2026, 6, 30)
+EARLIER_RUN = dt.datetime(2025, 7, 1)
+# Cohorts of the grade transitions: the first and last year whose end is compared with the next.
+COHORT_YEARS = (2019, 2024)
 # A model list wider than the financial model, so other models get figure-less rows.
 WIDER_MODELS = ("FA_FIN", "QL_SME", "FA_RE")
 
@@ -359,6 +362,32 @@ def restated_figures(
     return _snapshot(spark, warehouse_dir, report_date, today).restated(as_of)
 
 
+def rerun_differences(
+    spark: SparkSession, warehouse_dir: str,
+    report_date: dt.date = DEFAULT_REPORT_DATE, today: dt.date = DEFAULT_TODAY, earlier_run: dt.datetime = EARLIER_RUN,
+) -> DataFrame:
+    """Entities whose report rows differ between a run at ``earlier_run`` and a run on all rows."""
+    return audit.rerun_differences(_warehouse(spark, warehouse_dir), ReportParams(report_date, today), earlier_run)
+
+
+def legacy_retirement_check(
+    spark: SparkSession, warehouse_dir: str, report_date: dt.date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Whether legacy-route borrowers would report other figures from the current tables."""
+    return audit.legacy_retirement_check(_snapshot(spark, warehouse_dir, report_date, DEFAULT_TODAY))
+
+
+def candidate_trace(spark: SparkSession, warehouse_dir: str, report_date: dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """What became of every candidate statement of the selected scenarios, and why."""
+    return audit.candidate_trace(_snapshot(spark, warehouse_dir, report_date, DEFAULT_TODAY))
+
+
+def grade_transitions(spark: SparkSession, warehouse_dir: str, years: tuple[int, int] = COHORT_YEARS) -> DataFrame:
+    """Share of entities that moved from one grade to another within a year, per cohort year."""
+    wh = _warehouse(spark, warehouse_dir)
+    return analysis.grade_transitions(wh.scenario, wh.rating, read_table(spark, warehouse_dir, "grade_rank"), *years)
+
+
 def financial_trend(spark: SparkSession, warehouse_dir: str, as_of: dt.datetime = CUTOVER) -> DataFrame:
     """Yearly figures per entity and spread as known at ``as_of``, with growth on the year before."""
     return statements.financial_trend(_warehouse(spark, warehouse_dir).statement_current, as_of)

@@ -1,4 +1,4 @@
-"""Comparisons and summaries over report snapshots.
+"""Comparisons and summaries over report snapshots and past ratings.
 
 Comparisons of two report dates run as one plan: the scenarios selected on
 either date go through the report once (``report_rows_on_dates``).
@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitrating.functions.parsing import to_long
+from pitrating.operators.temporal import ntz
 from pitrating.plans.backfill import report_rows_on_dates
 from pitrating.plans.params import ReportParams
+from pitrating.plans.selection import ever_approved_scenarios
 from pitrating.plans.snapshot import Snapshot
 from pitrating.sources.warehouse import Warehouse
 
@@ -52,3 +55,59 @@ def grade_distribution(snapshot: Snapshot) -> DataFrame:
     return per_entity.groupBy("grade").agg(
         F.count(F.lit(1)).alias("entities"), F.sum("_rows").cast("bigint").alias("report_rows")
     )
+
+
+def grade_transitions(
+    scenario: DataFrame, rating: DataFrame, grade_rank: DataFrame, first_year: int, last_year: int
+) -> DataFrame:
+    """One-year moves between grades over all past ratings, superseded ones included.
+
+    For each year the grade that an entity held at its end is compared with the
+    one held a year later. An ungraded rating has the grade NULL. The latest rating
+    at every year end comes from one aggregation per entity, which runs partly
+    before the shuffle, so an entity with many ratings costs no more than others.
+    """
+    grades = rating.groupBy("approveid").agg(F.min("finalgrade").alias("finalgrade"))
+    ratings = (
+        ever_approved_scenarios(scenario)
+        .select(to_long("entityid").alias("entityid"), "approveid", "approveddate")
+        .filter(F.col("entityid").isNotNull())
+        .join(grades, "approveid", "left")
+    )
+    rated = F.struct("approveddate", "approveid", "finalgrade")
+    held = ratings.groupBy("entityid").agg(
+        *(
+            F.max(F.when(F.col("approveddate") < ntz(dt.date(year + 1, 1, 1)), rated)).alias(f"end_{year}")
+            for year in range(first_year, last_year + 2)
+        )
+    )
+    moves = F.array(
+        *(
+            F.struct(
+                F.lit(year).alias("cohort_year"),
+                F.col(f"end_{year}").isNotNull().alias("is_rated"),
+                F.col(f"end_{year}.finalgrade").alias("grade_before"),
+                F.col(f"end_{year + 1}.finalgrade").alias("grade_after"),
+            )
+            for year in range(first_year, last_year + 1)
+        )
+    )
+    counts = (
+        held.select(F.inline(moves)).filter("is_rated")
+        .groupBy("cohort_year", "grade_before", "grade_after").agg(F.count(F.lit(1)).alias("entities"))
+    )
+    for side in ("before", "after"):
+        ranks = grade_rank.select(F.col("ratingscalekey_").alias(f"grade_{side}"), F.col("rank").alias(f"rank_{side}"))
+        counts = counts.join(ranks, f"grade_{side}", "left")
+    direction = (
+        F.when(F.col("grade_before").eqNullSafe(F.col("grade_after")), "same")
+        .when(F.col("rank_before") == F.col("rank_after"), "same")
+        .when(F.col("rank_after") < F.col("rank_before"), "upgrade")
+        .when(F.col("rank_after") > F.col("rank_before"), "downgrade")
+        .otherwise("unranked")
+    )
+    cohort = F.sum("entities").over(Window.partitionBy("cohort_year", "grade_before"))
+    return counts.select(
+        "cohort_year", "grade_before", "grade_after", "entities",
+        (F.col("entities") / cohort).alias("share"), direction.alias("direction"),
+    )

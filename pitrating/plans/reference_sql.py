@@ -43,6 +43,7 @@ TAG_PARAMS = {
     "after": {"report_date": "DATE '2025-06-30'"},
     "wider": {"models": "('FA_FIN', 'QL_SME', 'FA_RE')"},
     "end_of_time": {"report_date": "DATE '9999-12-31'"},
+    "all_current": {"cutover": "TIMESTAMP '1900-01-01 00:00:00'"},
     "d2023h2": {"report_date": "DATE '2023-12-31'"},
     "d2024h1": {"report_date": "DATE '2024-06-30'"},
     "d2024h2": {"report_date": "DATE '2024-12-31'"},
@@ -50,6 +51,10 @@ TAG_PARAMS = {
     "d2025h2": {"report_date": "DATE '2025-12-31'"},
 }
 
+# Under these tags the tables hold only the rows loaded by a time.
+TABLES_BY_LOAD_TIME = ("scenario", "entity_legacy", "statement_legacy", "statement_current")
+LOADED_BY = {"earlier_run": "TIMESTAMP '2025-07-01 00:00:00'"}
+
 _NEEDS = re.compile(r"^--\s*needs:\s*(.*)$")
 
 
@@ -99,6 +104,12 @@ def reference_sql(name: str, **params: str) -> str:
         needs, body = _read(node)
         values = {**DEFAULT_PARAMS, **params, **(TAG_PARAMS.get(tag, {}) if tag else {})}
         body = Template(body).safe_substitute(values)
+        if tag in LOADED_BY:
+            body = re.sub(
+                rf"\b(FROM|JOIN) ({'|'.join(TABLES_BY_LOAD_TIME)})\b",
+                rf"\1 (SELECT * FROM \2 WHERE sourcepopulateddate_ IS NULL OR sourcepopulateddate_ <= {LOADED_BY[tag]})",
+                body,
+            )
         for dep, dep_tag in needs:
             if dep_tag is None and tag is not None:
                 body = re.sub(rf"\b{re.escape(dep)}\b", _cte_name(dep, tag), body)

@@ -21,14 +21,18 @@ from pitrating.sources.warehouse import Warehouse
 
 
 def approved_scenarios(scenario: DataFrame, models: tuple[str, ...] = DEFAULT_MODELS) -> DataFrame:
-    """Scenario rows that count as approved: not deleted, latest-approved, primary,
+    """Rows of ``ever_approved_scenarios`` that still carry a true latest-approved flag."""
+    return ever_approved_scenarios(scenario, models).filter(is_true("islatestapprovedscenario"))
+
+
+def ever_approved_scenarios(scenario: DataFrame, models: tuple[str, ...] = DEFAULT_MODELS) -> DataFrame:
+    """Scenario rows that were approved, later superseded or not: not deleted, primary,
     of a model in ``models`` (exact text), status exactly '2', with an approval time.
 
-    ``isdeleted_`` must be exactly 'false'; the two other flags must read as true.
+    ``isdeleted_`` must be exactly 'false'; ``isprimary`` must read as true.
     """
     return scenario.filter(
         (F.col("isdeleted_") == "false")
-        & is_true("islatestapprovedscenario")
         & is_true("isprimary")
         & F.col("modelid").isin(*models)
         & (F.col("approvalstatus") == "2")

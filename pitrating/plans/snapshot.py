@@ -140,7 +140,8 @@ class Snapshot:
         )
         return rank_candidates(dated, SCENARIO_KEY)
 
-    def _routed(self, route: str) -> DataFrame:
+    def routed(self, route: str) -> DataFrame:
+        """Candidates of the scenarios of one route, with what a match needs to know of the scenario."""
         scenarios = self.financial.filter(F.col("route") == route).select(
             "approveid", "entityid", "entityversion", "financialcontext", "approveddate",
             F.col("sourcepopulateddate_").alias("scenario_load"),
@@ -159,7 +160,7 @@ class Snapshot:
         Per (scenario, candidate, statement row) the version loaded last wins.
         """
         wh = self.warehouse
-        cands = self._routed(LEGACY)
+        cands = self.routed(LEGACY)
         copies = wh.scenario_legacy.filter(
             (F.col("isdeleted_") == F.lit(False))
             & (F.col("islatestapprovedscenario") == F.lit(True))
@@ -198,7 +199,11 @@ class Snapshot:
 
     @cached_property
     def current_matches(self) -> DataFrame:
-        """Current-route candidates matched to current statement versions (figures inline).
+        """Current-route candidates matched to current statement versions."""
+        return self.matches_in_current_tables(CURRENT)
+
+    def matches_in_current_tables(self, route: str) -> DataFrame:
+        """Candidates of one route matched to current statement versions (figures inline).
 
         A match needs the statement row of the scenario's entity, financial id
         and statement id loaded by the scenario's load time, and a current
@@ -212,7 +217,7 @@ class Snapshot:
             .filter(F.col("entityid").isNotNull())
             .distinct()
         )
-        cands = self._routed(CURRENT).join(current_entities, ["entityid", "entityversion"], "left_semi")
+        cands = self.routed(route).join(current_entities, ["entityid", "entityversion"], "left_semi")
         approved = approved_scenarios(wh.scenario).select(
             to_long("entityid").alias("entityid"), "financialcontext", "approveddate",
             F.col("nextreviewdate").alias("copy_review"),
@@ -272,7 +277,7 @@ class Snapshot:
     def late_candidates(self) -> DataFrame:
         """Candidates whose every version in the routed table was loaded after the scenario."""
 
-        current = self._routed(CURRENT).select(*SCENARIO_KEY, "financialid", "statementid").join(
+        current = self.routed(CURRENT).select(*SCENARIO_KEY, "financialid", "statementid").join(
             self.warehouse.statement_current.select(
                 "financialid", "statementid", F.col("entityid").alias("row_entity"),
                 F.col("sourcepopulateddate_").alias("loaded"),
@@ -283,7 +288,7 @@ class Snapshot:
         for route, rows in ((LEGACY, self.referenced), (CURRENT, current)):
             loads = rows.filter(to_long("row_entity") == F.col("entityid")).groupBy(*SCENARIO_KEY, "statementid")
             first = loads.agg(F.min("loaded").alias("first_load"))
-            late.append(self._routed(route).join(first, [*SCENARIO_KEY, "statementid"]).withColumn("route", F.lit(route)))
+            late.append(self.routed(route).join(first, [*SCENARIO_KEY, "statementid"]).withColumn("route", F.lit(route)))
         return (
             late[0].unionByName(late[1])
             .filter(F.col("first_load") > F.col("scenario_load"))

@@ -98,8 +98,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 
 WAREHOUSE_TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
-# Shared tables that the generic operators are also run on.
+# Tables outside the report: the order of the grades, and events for the generic operators.
 SHARED_SCHEMAS: dict[str, T.StructType] = {
+    "grade_rank": _schema(("ratingscalekey_", TEXT), ("rank", T.IntegerType())),
     "events": _schema(
         ("event_id", T.LongType()),
         ("ts", TS),

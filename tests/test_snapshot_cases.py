@@ -14,7 +14,7 @@ from compare import duck_connection, diff
 from pitrating import jobs
 from pitrating.plans.backfill import backfill
 from pitrating.plans.reference_sql import available, reference_sql
-from pitrating.sources.warehouse import TABLE_SCHEMAS, Warehouse
+from pitrating.sources.warehouse import SHARED_SCHEMAS, TABLE_SCHEMAS, Warehouse
 
 T = dt.datetime
 D = Decimal
@@ -49,6 +49,7 @@ SCENARIOS_LEGACY = [
 RATINGS = [(11, "k1"), (21, "k10"), (31, "knr"), (41, "k10"), (71, None), (91, "k1"), (101, "k1"), (111, "k99"),
            (141, "k1"), (31, "k1")]
 SCALE = [("k1", "1A"), ("k10", "10"), ("knr", "NR")]
+RANKS = [("k1", 1), ("k10", 2), ("knr", None)]
 ENTITIES_LEGACY = [
     (1, 1, T(2020, 1, 1), "C1", "A1"), (2, 1, T(2020, 1, 1), "C2", None), (3, 2, T(2020, 1, 1), "C3", "A3"),
     (4, 1, T(2020, 1, 1), "C4", "A4"), (5, 1, T(2020, 1, 1), "C5", "A5"), (6, 1, T(2020, 1, 1), "C6", "A6"),
@@ -91,11 +92,13 @@ def cases_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("cases")
     tables = {
         "scenario": SCENARIOS, "scenario_legacy": SCENARIOS_LEGACY, "rating": RATINGS, "rating_scale": SCALE,
+        "grade_rank": RANKS,
         "entity_legacy": ENTITIES_LEGACY, "entity_current": ENTITIES_CURRENT,
         "statement_legacy": STATEMENTS_LEGACY, "amounts_legacy": AMOUNTS, "statement_current": STATEMENTS_CURRENT,
     }
     for name, rows in tables.items():
-        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+        schema = {**TABLE_SCHEMAS, **SHARED_SCHEMAS}[name]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
@@ -169,6 +172,43 @@ def test_restated_figures_and_trend(spark, cases_dir):
     }
 
 
+def test_candidates_are_traced_to_their_use(spark, cases_dir):
+    got = {(r.entityid, r.statementid): (r.route, r.candidate_rank, r.verdict) for r in jobs.candidate_trace(spark, cases_dir).collect()}
+    assert got == {
+        (1, 1001): ("legacy", 1, "used"), (1, 1002): ("legacy", 2, "not_tried"),
+        (2, 2001): ("legacy", 1, "late"), (2, 2002): ("legacy", 2, "used"),
+        (3, 3001): ("current", 1, "used"), (3, 3002): ("current", 2, "not_tried"),
+        (4, 4001): ("current", 1, "absent"),
+        (7, 7001): ("legacy", 1, "used"), (7, 7002): ("legacy", 2, "not_tried"),
+        (9, 9001): ("legacy", 1, "used"), (10, 9101): ("current", 1, "used"),
+    }
+
+
+def test_figures_that_only_the_legacy_tables_have_are_lost(spark, cases_dir):
+    got = {tuple(r) for r in jobs.legacy_retirement_check(spark, cases_dir).collect()}
+    assert got == {(11, 1, "lost", 1001, None), (21, 2, "lost", 2002, None), (71, 7, "lost", 7001, None), (91, 9, "lost", 9001, None)}
+
+
+def test_rerun_on_later_loads(spark, cases_dir):
+    # At the end of January 2023 only entity 1's ungraded first rating had been loaded.
+    got = {tuple(r) for r in jobs.rerun_differences(spark, cases_dir, earlier_run=T(2023, 1, 31)).collect()}
+    assert got == {
+        (1, "changed", "", "1"), (2, "added", None, "1"), (3, "added", None, "1"), (4, "added", None, "1"),
+        (7, "added", None, ""), (9, "added", None, "1"), (10, "added", None, "1"),
+    }
+    assert jobs.rerun_differences(spark, cases_dir, earlier_run=T(2030, 1, 1)).count() == 0
+
+
+def test_grade_transitions(spark, cases_dir):
+    got = {tuple(r) for r in jobs.grade_transitions(spark, cases_dir, (2022, 2024)).collect()}
+    assert got == {
+        (2022, None, "k1", 1, 1.0, "unranked"),
+        (2023, "k1", "k1", 3, 1.0, "same"), (2023, "k10", "k10", 1, 1.0, "same"), (2023, None, None, 1, 1.0, "same"),
+        (2024, "k1", "k1", 3, 0.75, "same"), (2024, "k1", None, 1, 0.25, "unranked"),
+        (2024, "k10", "k10", 2, 1.0, "same"), (2024, None, None, 5, 1.0, "same"),
+    }
+
+
 def test_entities_that_share_an_approval_id_stay_apart(spark, scratch_dir):
     rows = {
         "scenario": [
