@@ -67,7 +67,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     marks = windows.groupBy("mark").agg(F.min(spot).alias("low"), F.max(spot).alias("high"))
     shared = materialised(windows.join(marks.filter("low < high").select("mark"), "mark", "left_semi"))
     earliest = shared.groupBy("content").agg(F.min("place").alias("origin"), F.max("place").alias("latest"))
-    later = shared.join(earliest.filter("origin < latest"), "content").filter("place > origin")
+    # Kept apart from the join, so that the copies of a very common passage need not end up in one task.
+    repeated = earliest.filter("origin < latest").select("content", "origin")
+    later = join_measured(shared, repeated, ["content"], "inner").filter("place > origin")
     covered = later.select("doc_id", *KEY, F.explode(F.sequence("first", "last")).alias("pos")).distinct()
     by = Window.partitionBy("doc_id", *KEY)
     islands = covered.withColumn("run", F.col("pos") - F.row_number().over(by.orderBy("pos")))
