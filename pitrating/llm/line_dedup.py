@@ -1,96 +1,151 @@
-"""Delete passages that an earlier document already has, found by winnowing over line hashes.
-
-A passage is a run of lines of at least ``min_words`` words together. Every such
-run holds a window of lines that reaches ``min_words``, and the smallest line
-hash of a window is its fingerprint. Equal windows have equal fingerprints, so
-two copies of a passage always share one. Only windows whose fingerprint stands
-at two places are compared. A match is extended both ways by the windows that
-begin and the windows that end at each of its lines, as long as they too have an
-earlier copy. All work is done by DataFrame functions.
+"""Delete passages that an earlier document already has, found by winnowing over runs of words.
+
+A passage is a run of at least ``min_words`` words, wherever in a line it begins
+or ends. The smallest hash of the short word runs in a window of ``min_words``
+words is its fingerprint, so two copies of a passage always share one. Windows
+that follow each other and have the same fingerprint are a stretch. Only
+stretches whose fingerprint stands at two places are compared: first as a whole,
+which settles the inside of long copies, and then word by word where a copy
+begins or ends. All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitrating.llm.shared import KEY, document_key, join_measured, materialised, text_or_empty
 
 MIN_WORDS = 50
+# Words of the short runs that fingerprints are chosen from.
+SHORT_RUN = 8
+# Places of words are counted in this many steps a line.
+LINE = 1 << 32
+
+PLACE = ["doc_id", "__text"]
+
+
+def hashed_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with the hashes of the words of ``text`` in place of it."""
+    text = F.col("text")
+    for blank in "\t\n\x0b\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    docs = docs.withColumn("text", F.array_remove(F.split(text, " "), ""))
+    return docs.withColumn("hashes", F.transform("text", lambda word: F.xxhash64(word))).drop("text")
+
+
+def over_runs(df: DataFrame, name: str, length: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each element of the array ``name`` combined with those after it, ``length`` in all, by doubling."""
+    reach = 1
+    while reach < length:
+        step = min(reach, length - reach)
+        df = df.withColumn(name, F.transform(name, lambda x, i: combine(x, F.get(F.col(name), i + step))))
+        reach += step
+    return df
+
+
+def stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """Stretches of windows with one fingerprint: first and last window, fingerprint ``mark``, and hash of all words."""
+    short = min(SHORT_RUN, min_words)
+    rows = hashed_words(docs).filter(F.size("hashes") >= min_words).withColumn("marks", F.col("hashes"))
+    rows = over_runs(rows, "marks", short, lambda a, b: F.xxhash64(a, b))
+    rows = over_runs(rows, "marks", min_words - short + 1, lambda a, b: F.least(a, b))
+    rows = rows.withColumn("windows", F.size("hashes") - min_words + 1)
+    changed = lambda i: ~F.get("marks", i).eqNullSafe(F.get("marks", i - 1))
+    rows = rows.withColumn("starts", F.filter(F.sequence(F.lit(0), F.col("windows") - 1), changed))
+
+    def stretch(first: Column, n: Column) -> Column:
+        after = F.coalesce(F.get("starts", n + 1), "windows")
+        content = F.xxhash64(F.slice("hashes", first + 1, after - first + (min_words - 1)))
+        return F.struct(first.alias("first"), (after - 1).alias("last"), F.get("marks", first).alias("mark"), content.alias("content"))
 
+    return rows.select(*PLACE, F.explode(F.transform("starts", stretch)).alias("s")).select(*PLACE, "s.*")
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """Each line with words once per document: key, position, hash, and the words before and up to it."""
-    lines = docs.select("doc_id", *document_key(), F.posexplode(F.split(text_or_empty(), "\n")).alias("pos", "line"))
-    line = F.trim(F.regexp_replace("line", r"\s+", " "))
-    lines = lines.select("doc_id", *KEY, "pos", line.alias("line")).filter("line != ''")
-    words = F.length("line") - F.length(F.translate("line", " ", "")) + 1
-    lines = lines.select("doc_id", *KEY, "pos", F.xxhash64("line").alias("hash"), words.alias("words")).distinct()
-    ends = F.sum("words").over(Window.partitionBy("doc_id", *KEY).orderBy("pos"))
-    return lines.withColumn("end", ends).withColumn("start", F.col("end") - F.col("words"))
-
-
-def line_windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """The shortest windows of ``min_words`` words that begin or end at each line, with content hash and fingerprint."""
-    place = F.struct("doc_id", *KEY, "pos")
-    by = Window.partitionBy("doc_id", *KEY)
-    found = []
-    for frame in (
-        by.orderBy("start").rangeBetween(0, min_words - 1),
-        by.orderBy("end").rangeBetween(1 - min_words, 0),
-    ):
-        mark = F.min(F.struct("hash", "pos")).over(frame)
-        found.append(
-            F.struct(
-                F.min("pos").over(frame).alias("first"),
-                F.max("pos").over(frame).alias("last"),
-                (F.max("end").over(frame) - F.min("start").over(frame)).alias("words"),
-                F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
-                mark["hash"].alias("mark"),
-                mark["pos"].alias("mark_pos"),
-            )
-        )
-    windows = lines.select("doc_id", *KEY, found[0].alias("ahead"), found[1].alias("behind"))
-    windows = windows.select("doc_id", *KEY, F.explode(F.array("ahead", "behind")).alias("w"))
-    windows = windows.select("doc_id", *KEY, "w.*").filter(F.col("words") >= min_words)
-    return windows.withColumn("place", F.struct(*(F.col(c) for c in ("doc_id", *KEY)), F.col("first").alias("pos")))
+
+def marked_copies(rows: DataFrame, min_words: int) -> DataFrame:
+    """``rows`` with ``copy``: whether the same content stands at an earlier place that does not overlap."""
+    place = F.struct(*PLACE, "first")
+    places = rows.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+    # Kept apart from the join, so that the copies of a very common passage need not end up in one task.
+    repeated = places.filter("origin < latest").select("content", "origin")
+    same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("__text") == F.col("origin.__text"))
+    copy = F.when(same, F.col("first") >= F.col("origin.first") + min_words).otherwise(place > F.col("origin"))
+    joined = join_measured(rows, repeated, ["content"], "left")
+    return joined.withColumn("copy", F.col("origin").isNotNull() & copy).drop("origin")
+
+
+def with_shared_marks(rows: DataFrame, min_words: int) -> DataFrame:
+    """The stretches whose fingerprint stands at two places, or so long that they must hold it twice."""
+    place = F.struct(*PLACE, "first")
+    marks = rows.groupBy("mark").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max(F.col("last") - F.col("first")).alias("reach"))
+    return join_measured(rows, marks.filter((F.col("low") < F.col("high")) | (F.col("reach") >= min_words)).select("mark"), ["mark"], "left_semi")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of lines that stand earlier in the corpus: doc_id, key, first and last line of each run.
+    """Runs of words that stand earlier in the corpus: document key, first and last word of each run.
 
     Earlier means a smaller doc_id (null first), then a smaller text hash, then a
     smaller position, so a passage repeated within a document is a run as well.
     """
-    windows = line_windows(document_lines(docs), min_words)
-    spot = F.struct("doc_id", *KEY, "mark_pos")
-    marks = windows.groupBy("mark").agg(F.min(spot).alias("low"), F.max(spot).alias("high"))
-    shared = materialised(windows.join(marks.filter("low < high").select("mark"), "mark", "left_semi"))
-    earliest = shared.groupBy("content").agg(F.min("place").alias("origin"), F.max("place").alias("latest"))
-    # Kept apart from the join, so that the copies of a very common passage need not end up in one task.
-    repeated = earliest.filter("origin < latest").select("content", "origin")
-    later = join_measured(shared, repeated, ["content"], "inner").filter("place > origin")
-    covered = later.select("doc_id", *KEY, F.explode(F.sequence("first", "last")).alias("pos")).distinct()
-    by = Window.partitionBy("doc_id", *KEY)
-    islands = covered.withColumn("run", F.col("pos") - F.row_number().over(by.orderBy("pos")))
-    return islands.groupBy("doc_id", *KEY, "run").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    texts = docs.select("doc_id", document_key()[1], text_or_empty().alias("text"))
+    found = with_shared_marks(materialised(stretches(texts, min_words)), min_words)
+    found = materialised(marked_copies(found, min_words))
+
+    # An earliest window lies in a stretch that is no copy, so the others need not be looked at again.
+    edges = with_shared_marks(found.filter("not copy"), min_words)
+    edges = edges.groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id"), "__text")
+    edges = edges.agg(F.collect_set(F.struct("first", "last")).alias("edges"))
+    rows = hashed_words(join_measured(texts.withColumn("__id", document_key()[0]), edges, KEY, "inner"))
+    rows = rows.select(*PLACE, "hashes", F.explode("edges").alias("edge"))
+    window = lambda i: F.struct(i.alias("first"), F.xxhash64(F.slice("hashes", i + 1, min_words)).alias("content"))
+    windows = rows.select(*PLACE, F.explode(F.transform(F.sequence("edge.first", "edge.last"), window)).alias("w"))
+    windows = marked_copies(materialised(windows.select(*PLACE, "w.*")), min_words)
+
+    copies = found.filter("copy").select(*PLACE, "first", "last")
+    copies = copies.union(windows.filter("copy").select(*PLACE, "first", F.col("first").alias("last")))
+    copies = copies.withColumn("last", F.col("last") + (min_words - 1))
+    by = Window.partitionBy(*PLACE).orderBy("first", "last")
+    before = F.max("last").over(by.rowsBetween(Window.unboundedPreceding, -1))
+    runs = copies.withColumn("begins", F.coalesce(F.col("first") > before, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("begins").over(by.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy(*PLACE, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return runs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id"), "__text", "first", "last")
 
 
 def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every later copy of a passage deleted from ``text``, and ``deleted_lines`` added.
 
-    A null text stays null. Rows that agree in doc_id and text count as one
-    document and get the same result. Shorter repeats, such as a shared greeting,
+    Just the copied words go. A line that held nothing else goes with them, and so
+    do empty lines between them. ``deleted_lines`` counts the lines deleted in whole
+    or in part. A null text stays null. Rows that agree in doc_id and text count as
+    one document and get the same result. Shorter repeats, such as a shared greeting,
     stay. A document that held nothing else is left with an empty text. Further
     columns stay as they are; one named deleted_lines is replaced.
     """
     runs = repeated_runs(docs, min_words).groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("__runs"))
     columns = [c for c in docs.columns if c != "deleted_lines"]
-    joined = join_measured(docs.select(*columns, *document_key()), runs, KEY, "left")
-    lines = F.split("text", "\n")
-    repeated = lambda i: F.exists("__runs", lambda run: (i >= run["first"]) & (i <= run["last"]))
-    kept = F.array_join(F.filter(lines, lambda _, i: ~repeated(i)), "\n")
-    deleted = F.aggregate("__runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
-    text = F.when(F.col("__runs").isNull(), F.col("text")).otherwise(kept).alias("text")
-    count = F.coalesce(deleted, F.lit(0)).alias("deleted_lines")
-    return joined.select(*(text if c == "text" else F.col(f"`{c}`") for c in columns), count)
+    rows = join_measured(docs.select(*columns, *document_key()), runs, KEY, "left")
+
+    # Each line as its words with the blanks before them; blanks at its end come last.
+    pieces = F.transform(F.split("text", "\n"), lambda line: F.split(line, r"(?<=\S)(?=\s)"))
+    rows = rows.withColumn("__lines", F.when(F.col("__runs").isNotNull(), pieces))
+    place = lambda line, n: line.cast("bigint") * LINE + n
+    words = lambda line, i: F.filter(F.transform(line, lambda w, n: F.when(w.rlike(r"\S"), place(i, n))), lambda p: p.isNotNull())
+    rows = rows.withColumn("__places", F.flatten(F.transform("__lines", words)))
+    ends = lambda run: F.struct(*(F.get("__places", run[end]).alias(end) for end in ("first", "last")))
+    rows = rows.withColumn("__runs", F.transform("__runs", ends))
+    gone = lambda i, n: F.exists("__runs", lambda run: place(i, n).between(run["first"], run["last"]))
+
+    def cut(line: Column, i: Column) -> Column:
+        rest = F.array_join(F.filter(line, lambda _, n: ~gone(i, n)), "")
+        return F.struct(rest.alias("rest"), F.exists(F.sequence(F.lit(0), F.size(line) - 1), lambda n: gone(i, n)).alias("cut"), gone(i, F.lit(0)).alias("head"))
+
+    rows = rows.withColumn("__lines", F.transform("__lines", cut))
+    rest = lambda line: F.when(line["head"], F.regexp_replace(line["rest"], r"^\s+", "")).otherwise(line["rest"])
+    left = F.filter("__lines", lambda line: ~line["cut"] | line["rest"].rlike(r"\S"))
+    text = F.when(F.col("__runs").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, rest), "\n")).alias("text")
+    count = F.coalesce(F.size(F.filter("__lines", lambda line: line["cut"])), F.lit(0))
+    count = F.when(F.col("__runs").isNull(), 0).otherwise(count).alias("deleted_lines")
+    return rows.select(*(text if c == "text" else F.col(f"`{c}`") for c in columns), count)

@@ -145,6 +145,34 @@ def test_repeated_passages_match_a_search_of_all_runs(spark):
     assert line_dedup.delete_repeated_runs(docs.limit(0)).count() == 0
 
 
+def plain_words_left(texts, least):
+    """Words that stay of each text, by looking up every window of ``least`` words among the earlier ones."""
+    seen, left = {}, []
+    for doc, (_, text) in enumerate(texts):
+        w, gone = text.split(), set()
+        for at in range(len(w) - least + 1):
+            origin = seen.setdefault(tuple(w[at : at + least]), (doc, at))
+            if origin[0] < doc or origin[1] + least <= at:
+                gone |= set(range(at, at + least))
+        left.append([word for n, word in enumerate(w) if n not in gone])
+    return left
+
+
+def test_passages_that_begin_and_end_inside_lines_are_cut_out(spark):
+    line = lambda seed, n: " ".join(words(seed, n))
+    a, b = line(50, 60), line(51, 45)
+    texts = [
+        (1, f"{line(52, 9)} {a} {line(53, 9)}"), (2, f"  {line(54, 9)}  x {a} {line(55, 9)}\nend "), (3, f"{b} {line(56, 30)}"),
+        (4, f"{line(57, 9)} {b}\n\n{line(56, 30)} tail"), (5, f"{line(58, 5)} {b} {line(59, 5)}"), (6, " ".join(["again"] * 180)),
+        (7, f"{a[: a.rindex(' ')]} {a}"), (8, f"{line(60, 70)} {line(61, 3)} {line(60, 70)}"), (9, f"{line(62, 8)} {b} {line(59, 5)} z"),
+    ]
+    found = {r.doc_id: r for r in line_dedup.delete_repeated_runs(table(spark, texts)).collect()}
+    assert [found[n].text.split() for n, _ in texts] == plain_words_left(texts, 50)
+    assert found[2].text == f"  {line(54, 9)}  x {line(55, 9)}\nend " and found[2].deleted_lines == 1
+    assert found[4].text == f"{line(57, 9)}\ntail" and found[4].deleted_lines == 3
+    assert found[5].text == texts[4][1] and found[5].deleted_lines == 0
+
+
 # -- quality -----------------------------------------------------------------------------
 
 
