@@ -4,7 +4,8 @@ Pages of one host share a template. The document trees of a few pages of each
 host are aligned by simple tree matching. Nodes whose text never changes belong
 to the template; slots whose text varies hold content. The wrapper found for a
 host is then applied to all its pages. Menus, adverts and the like may vary as
-well, so elements that are named for such parts are never content.
+well, so elements that are named for such parts are not content, unless they
+enclose an article.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ SKIPPED = set(
     "head script style noscript template iframe object svg canvas nav aside footer form button select textarea "
     "input dialog menu audio video".split()
 )
-# Words in a class, id or role that mark parts around the main text.
+# Classes, ids and roles of parts around the main text. Only whole names count: "no-sidebar" is not a sidebar.
 NAMED_PARTS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disqus footer menu nav navbar navigation newsletter notice popup promo related search share sharing "
@@ -41,6 +42,8 @@ BLOCKS = set(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 "
     "h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements whose id is often made from their heading, as in <section id="search">, and so says nothing of their kind.
+HEADED = set("section h1 h2 h3 h4 h5 h6".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe".split())
 # An open element that the start of another one ends.
@@ -57,11 +60,15 @@ ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 
 @dataclass
 class Node:
-    """An element: its name with class and id, and its child nodes and texts in order."""
+    """An element: its name with classes, and its child nodes and texts in order.
+
+    One that ``encloses`` an article or main element is never left out.
+    """
 
     tag: str
     name: str = ""
     skipped: bool = False
+    encloses: bool = False
     parts: list[Node | str] = field(default_factory=list)
 
     def nodes(self) -> list[Node]:
@@ -70,8 +77,8 @@ class Node:
 
 def _opened(tag: str, attributes: str) -> Node:
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if "=" in attributes else {}
-    words = set(re.split(r"[\s_-]+", " ".join(found.values()).lower()))
-    skipped = tag in SKIPPED or bool(words & NAMED_PARTS) and tag not in ("html", "body", "article", "main")
+    names = {name for kind, value in found.items() if kind != "id" or tag not in HEADED for name in value.lower().split()}
+    skipped = tag in SKIPPED or bool(names & NAMED_PARTS) and tag not in ("html", "body", "article", "main")
     return Node(tag, ".".join([tag, *found.get("class", "").split()]), skipped)
 
 
@@ -99,6 +106,9 @@ def parse(source: str) -> Node:
                 break
         node = _opened(tag, found[3] or found[6] or "")
         stack[-1].parts.append(node)
+        if tag in ("article", "main") and all(outer.tag != "template" for outer in stack):
+            for outer in stack:
+                outer.skipped, outer.encloses = False, True
         if tag in RAW:
             end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(source, at)
             node.parts.append(source[at : end.start() if end else len(source)])
@@ -128,7 +138,7 @@ def blocks(node: Node, template: frozenset[str] = frozenset()) -> list[str]:
             line.append(part)
         elif part.tag == "br":
             line.append(" ")
-        elif not part.skipped and not (part.tag == "header" and not inside):
+        elif not part.skipped and (part.tag != "header" or inside or part.encloses):
             path = f"{path}/{part.name}"
             inside = inside or part.tag in ("article", "main")
             if path in template and not inside:

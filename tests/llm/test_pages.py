@@ -91,3 +91,17 @@ def test_named_parts_and_markup_are_left_out(spark):
     assert found[2, ""] == found[3, ""] == 1 and found[4, "deep"] == 2
     assert found[5, "kept\ntoo"] == 1 and found[None, "plain"] == 1
     assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("source", "text"),
+    [
+        ("<div class='container no-sidebar'><article>Post</article></div>", "Post"),
+        ("<div class='post comments-open'>Post</div>", "Post"),
+        ("<article><h2 id='related-work'>Related</h2><section id='search-methods'>How</section><section id=search>Find</section></article>", "Related\nHow\nFind"),
+        ("<div class=sidebar><form><main>Post</main></form></div><div class=sidebar>Links</div>", "Post"),
+        ("<template><article>Pattern</article></template><div role=navigation>Menu</div><p>Post", "Post"),
+    ],
+)
+def test_only_whole_names_mark_parts_and_none_that_hold_the_article(source, text):
+    assert "\n".join(page_text.blocks(page_text.parse(source))) == text
