@@ -1,9 +1,10 @@
 """Extract the main text of web pages by wrapper induction.
 
-Pages of one host share a template. The document trees of a few pages of each
-host are aligned by simple tree matching. Nodes whose text never changes belong
-to the template; slots whose text varies hold content. The wrapper found for a
-host is then applied to all its pages. Menus, adverts and the like may vary as
+Pages of one host share a template. The document trees of a few different pages
+of each host are aligned by simple tree matching. Nodes whose text does not
+change there are proposed as template, and stay so if their text is the same on
+all pages of the host; slots whose text varies hold content. The wrapper found
+for a host is then applied to all its pages. Menus, adverts and the like may vary as
 well, so elements that are named for such parts are not content, unless they
 enclose an article.
 """
@@ -16,12 +17,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitrating.llm.shared import join_measured
+from pitrating.llm.shared import join_measured, materialised
 
-# What a wrapper is learnt from: pages of each host, and nodes of each element and levels of their trees.
+# What a wrapper is proposed from: different pages of each host, and nodes of each element and levels of their trees.
 SAMPLE_PAGES = 6
 SAMPLE_NODES = 200
 SAMPLE_LEVELS = 60
@@ -119,8 +121,11 @@ def parse(source: str) -> Node:
     return root
 
 
-def blocks(node: Node, template: frozenset[str] = frozenset()) -> list[str]:
-    """Texts of the blocks under ``node`` in page order, without skipped elements and template nodes."""
+def blocks(node: Node, template: frozenset[str] = frozenset(), inside: bool = False) -> list[str]:
+    """Texts of the blocks under ``node`` in page order, without skipped elements and template nodes.
+
+    Headers count only ``inside`` an article or main element.
+    """
     done, line = [], []
 
     def end() -> None:
@@ -129,7 +134,7 @@ def blocks(node: Node, template: frozenset[str] = frozenset()) -> list[str]:
         line.clear()
 
     # A stack of its own, so that no depth of nesting is too deep.
-    waiting: list[tuple[Node | str | None, str, bool]] = [(node, "", False)]
+    waiting: list[tuple[Node | str | None, str, bool]] = [(node, "", inside)]
     while waiting:
         part, path, inside = waiting.pop()
         if part is None:
@@ -190,11 +195,30 @@ def induce(pages: list[str]) -> list[str]:
         waiting += [(child, path) for child in node.nodes()]
     changed: set[str] = set()
     for other in trees[1:]:
-        pairs = {id(a): blocks(a) == blocks(b) for a, b in aligned(trees[0], other)[1]}
+        pairs = {id(a): blocks(a, inside=True) == blocks(b, inside=True) for a, b in aligned(trees[0], other)[1]}
         changed |= {path for key, path in paths.items() if not pairs.get(key)}
     return sorted(set(paths.values()) - changed)
 
 
+def text_hash(texts: list) -> int:
+    return xxhash.xxh64_intdigest(repr(texts).encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def slot_hashes(page: Node, paths: list[str]) -> list[int | None]:
+    """For each of ``paths`` a hash of the texts that ``page`` has there, or None if it has no such node."""
+    found: dict[str, list[list[str]]] = {path: [] for path in paths}
+    longest = max(map(len, paths), default=0)
+    waiting = [(page, "")]
+    while waiting:
+        node, path = waiting.pop()
+        path = f"{path}/{node.name}"
+        if path in found:
+            found[path].append(blocks(node, inside=True))
+        if len(path) < longest:
+            waiting += [(child, path) for child in reversed(node.nodes())]
+    return [text_hash(found[path]) if found[path] else None for path in paths]
+
+
 def host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
@@ -209,15 +233,37 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host().alias("__host"))
 
-    # A few pages per host: the limit applies before the shuffle, so a large host sends no more than a small one.
-    place = F.expr("row_number() over (partition by __host order by xxhash64(html), page_id)")
-    sample = rows.select("__host", "html", place.alias("n")).filter(F.col("n") <= SAMPLE_PAGES)
+    @F.pandas_udf("bigint")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([text_hash(blocks(parse(source))) for source in batch], dtype="int64")
 
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"__host": group["__host"].iloc[:1], "template": [induce(list(group["html"]))]})
+    # A few pages per host that differ in text, so copies don't crowd out others. Only hashes are ranked.
+    page = F.xxhash64("html").alias("page")
+    texts = rows.select("__host", page, digest("html").alias("digest")).groupBy("__host", "digest").agg(F.min("page").alias("page"))
+    place = F.expr("row_number() over (partition by __host order by digest)")
+    chosen = texts.withColumn("n", place).filter(F.col("n") <= SAMPLE_PAGES).select("__host", "page")
+    sample = join_measured(rows.select("__host", "html", page), chosen, ["__host", "page"], "left_semi")
+    sample = sample.groupBy("__host", "page").agg(F.min("html").alias("html"))
 
-    wrappers = sample.groupBy("__host").applyInPandas(learn, "__host string, template array<string>")
-    rows = join_measured(rows, wrappers.filter("size(template) > 0"), ["__host"], "left")
+    def learn(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"__host": group["__host"].iloc[:1], "template": [induce(list(group.sort_values("page")["html"]))]})
+
+    proposed = sample.groupBy("__host").applyInPandas(learn, "__host string, template array<string>")
+    proposed = materialised(proposed.filter("size(template) > 0"))
+
+    @F.pandas_udf("array<bigint>")
+    def slots(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for sources, templates in batches:
+            yield pd.Series([slot_hashes(parse(s), list(t)) for s, t in zip(sources, templates, strict=True)], dtype=object)
+
+    # A proposed path is template only if no page of the host has another text there.
+    seen = join_measured(rows.select("__host", "html"), proposed, ["__host"], "inner")
+    seen = seen.select("__host", F.posexplode(slots("html", "template")).alias("n", "hash"))
+    same = seen.groupBy("__host", "n").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).filter("low = high")
+    wrappers = proposed.select("__host", F.posexplode("template").alias("n", "path")).join(same, ["__host", "n"])
+    wrappers = wrappers.groupBy("__host").agg(F.collect_list("path").alias("template"))
+    rows = join_measured(rows, wrappers, ["__host"], "left")
 
     @F.pandas_udf("string")
     def main_text(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

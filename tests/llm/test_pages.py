@@ -105,3 +105,14 @@ def test_named_parts_and_markup_are_left_out(spark):
 )
 def test_only_whole_names_mark_parts_and_none_that_hold_the_article(source, text):
     assert "\n".join(page_text.blocks(page_text.parse(source))) == text
+
+
+def test_a_slot_that_few_pages_fill_is_content_and_copies_do_not_hide_the_template(spark):
+    def page(n: int, note: str = "") -> str:
+        return f"<div class=top>Our site</div><div class=note>{note}</div><div class=text>Text {n}</div>"
+
+    rows = [(n, f"http://rare.example/{n}", page(n, f"Note {n}" if n % 20 == 7 else ""), "x") for n in range(60)]
+    rows += [(100 + n, f"http://copies.example/{n}", page(n // 12), "x") for n in range(60)]
+    texts = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(texts[n] == (f"Note {n}\nText {n}" if n % 20 == 7 else f"Text {n}") for n in range(60))
+    assert all(texts[100 + n] == f"Text {n // 12}" for n in range(60))
