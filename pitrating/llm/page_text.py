@@ -146,7 +146,8 @@ def blocks(node: Node, template: frozenset[str] = frozenset(), inside: bool = Fa
         elif not part.skipped and (part.tag != "header" or inside or part.encloses):
             path = f"{path}/{part.name}"
             inside = inside or part.tag in ("article", "main")
-            if path in template and not inside:
+            # Within an article only whole blocks go: a link or a bold word that is always the same is part of a sentence.
+            if path in template and (not inside or part.tag in BLOCKS):
                 continue
             if part.tag in BLOCKS:
                 end()
@@ -229,7 +230,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by line breaks in page order. A null or empty
     html gives an empty text. Pages without a host share one template, as do
-    those of a host. Text in an article or main element is never taken for template.
+    those of a host. Within an article or main element only whole blocks are taken for template.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host().alias("__host"))
 

@@ -116,3 +116,10 @@ def test_a_slot_that_few_pages_fill_is_content_and_copies_do_not_hide_the_templa
     texts = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert all(texts[n] == (f"Note {n}\nText {n}" if n % 20 == 7 else f"Text {n}") for n in range(60))
     assert all(texts[100 + n] == f"Text {n // 12}" for n in range(60))
+
+
+def test_constant_blocks_inside_an_article_are_template_but_words_of_a_sentence_are_not(spark):
+    page = "<article><header><h1>Title {0}</h1></header><p>Text {0}, see <a>here</a></p><div class=join>Join our readers</div></article>"
+    rows = [(n, f"http://d.example/{n}", page.format(n), "x") for n in range(5)]
+    texts = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert texts == {n: f"Title {n}\nText {n}, see here" for n in range(5)}
