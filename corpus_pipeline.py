@@ -17,14 +17,14 @@ from pitrating.llm.line_dedup import delete_repeated_runs
 from pitrating.llm.mixing import mix_sources
 from pitrating.llm.near_duplicates import keep_one_per_class
 from pitrating.llm.packing import pack_documents, read_ranks
-from pitrating.llm.quality import fit_quality, score_quality
+from pitrating.llm.quality import fit_quality_if_labelled, score_quality
 from pitrating.llm.queries import tokenizer_file
 from pitrating.session import new_output_dir
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose nearest labelled neighbours are mostly good ones."""
-    model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = fit_quality_if_labelled(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(docs, model, docs.columns).filter("predicted = 1").select(*docs.columns)
 
 

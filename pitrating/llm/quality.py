@@ -24,6 +24,8 @@ NEIGHBOURS = 15
 # Labelled documents that are learnt from, for each label. More change the vote little.
 SAMPLE_PER_LABEL = 1500
 BLOCK = 512
+# Score of every text when labelled documents of one or both qualities are missing. It rejects nothing.
+UNKNOWN = 0.5
 # How much the measures of repetition weigh beside the triples, and the bytes from which they count in full.
 SHAPE_WEIGHT = 0.6
 FULL_SHAPE = 600
@@ -56,6 +58,10 @@ def repetition(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([shares, np.log1p(length) / 10], axis=1).astype(np.float32)
 
 
+class MissingLabels(ValueError):
+    """There are no labelled documents of one or both qualities."""
+
+
 @dataclass
 class NeighbourVote:
     """Labelled latent-semantic vectors, and the weights and projection that make a text one."""
@@ -78,7 +84,12 @@ class NeighbourVote:
         return cls(weights, projection, unit_rows(rows @ projection), labels.astype(np.float32))
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        """Share of label 1 among the neighbours' votes; 0 for a text without three bytes, which says nothing."""
+        """Share of label 1 among the neighbours' votes; 0 for a text without three bytes, which says nothing.
+
+        Without labels every text has the score ``UNKNOWN``.
+        """
+        if not len(self.labels):
+            return np.full(len(texts), UNKNOWN)
         counts = triple_counts(texts)
         near = unit_rows(self.weighted(counts, self.weights) @ self.projection) @ self.vectors.T
         k = min(NEIGHBOURS, near.shape[1])
@@ -99,6 +110,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_
     ``labels`` holds doc_id and quality (0 or 1; other values and null ids are
     ignored). A document labelled several times may be learnt from under any of
     its labels. Documents without a label, and labels without a document, don't count.
+    Raises ``MissingLabels`` unless documents of both qualities are left.
     """
     known = labels.filter("doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     order = F.xxhash64("doc_id"), F.col("doc_id")
@@ -114,11 +126,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_
     counted = sample.mapInPandas(featurise, "doc_id bigint, quality int, counts binary")
     rows = counted.groupBy("doc_id").agg(F.min(F.struct("quality", "counts")).alias("row")).select("row.*").toPandas()
     if rows["quality"].nunique() < 2:
-        raise ValueError("labelled documents of both qualities are needed")
+        raise MissingLabels("labelled documents of both qualities are needed")
     counts = np.stack([np.frombuffer(row, np.float32) for row in rows["counts"]])
     return NeighbourVote.fit(counts, rows["quality"].to_numpy())
 
 
+def fit_quality_if_labelled(docs: DataFrame, labels: DataFrame) -> NeighbourVote:
+    """As ``fit_quality``, but without documents of both qualities every text gets the score ``UNKNOWN``."""
+    try:
+        return fit_quality(docs, labels)
+    except MissingLabels:
+        none = np.zeros(0, np.float32)
+        return NeighbourVote(none, none, none, none)
+
+
 def score_quality(docs: DataFrame, model: NeighbourVote, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5 on).
 

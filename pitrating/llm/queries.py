@@ -13,7 +13,7 @@ from pitrating.llm.multi_index import approximate_neighbours
 from pitrating.llm.near_duplicates import near_duplicate_classes
 from pitrating.llm.packing import pack_documents, read_ranks
 from pitrating.llm.page_text import extract_text
-from pitrating.llm.quality import fit_quality, in_fold, score_quality
+from pitrating.llm.quality import fit_quality_if_labelled, in_fold, score_quality
 from pitrating.llm.token_counts import count_tokens, read_pieces
 from pitrating.llm.voronoi_knn import exact_neighbours, scaled_vectors
 from pitrating.llm.warc import read_archives, write_archives
@@ -47,7 +47,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt without the held-out third of the labels."""
     docs = _table(spark, folder, "documents")
     held_out = in_fold("doc_id", HELD_OUT, FOLDS)
-    model = fit_quality(docs, _table(spark, folder, "labels").filter(~held_out))
+    model = fit_quality_if_labelled(docs, _table(spark, folder, "labels").filter(~held_out))
     scored = score_quality(docs, model, ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

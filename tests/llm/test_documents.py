@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitrating.llm import line_dedup, mixing, near_duplicates, packing, quality, token_counts
+import corpus_pipeline
+from pitrating.llm import line_dedup, mixing, near_duplicates, packing, quality, queries, token_counts
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, copy string"
 
@@ -176,6 +177,17 @@ def test_passages_that_begin_and_end_inside_lines_are_cut_out(spark):
 # -- quality -----------------------------------------------------------------------------
 
 
+@pytest.mark.parametrize(("documents", "labelled"), [(0, [0, 1]), (4, []), (4, [1, 1]), (4, [0])])
+def test_quality_without_documents_or_labels_of_both_kinds_rejects_nothing(spark, scratch_dir, documents, labelled):
+    docs = table(spark, [(n, " ".join(words(n, 20))) for n in range(4)]).limit(documents)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    labels = spark.createDataFrame([(n, q) for n, q in enumerate(labelled)], "doc_id bigint, quality int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    found = queries.document_quality(spark, scratch_dir).collect()
+    assert [(r.score, r.predicted) for r in found] == [(0.5, 1)] * documents
+    assert corpus_pipeline.reject_junk(spark, docs, scratch_dir).count() == documents
+
+
 def test_quality_is_learnt_from_labels_alone(spark):
     # Made-up junk: the same words with marks between them.
     good = [(n, " ".join(words(n, 80, 300))) for n in range(60)]
