@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitrating.llm.language_id import detect_languages, fit_languages
+from pitrating.llm.lexical_search import search_documents
 from pitrating.llm.line_dedup import delete_repeated_runs
 from pitrating.llm.mixing import mix_sources
 from pitrating.llm.multi_index import approximate_neighbours
@@ -17,6 +19,7 @@ from pitrating.llm.quality import fit_quality_if_labelled, in_fold, score_qualit
 from pitrating.llm.token_counts import count_tokens, read_pieces
 from pitrating.llm.voronoi_knn import exact_neighbours, scaled_vectors
 from pitrating.llm.warc import read_archives, write_archives
+from pitrating.llm.whitening import whiten
 from pitrating.session import new_output_dir
 
 FOLDS, HELD_OUT = 3, 1
@@ -85,3 +88,23 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest whole-number inner products of every fiftieth vector, found exactly."""
     return exact_neighbours(scaled_vectors(_table(spark, folder, "embeddings")), F.col("vec_id") % 50 == 0, 5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt without the held-out third of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = in_fold("doc_id", HELD_OUT, FOLDS)
+    return detect_languages(docs, fit_languages(docs.filter(~held_out)), ["doc_id", held_out.alias("held_out")])
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every vector, fitted to each distinct vector once."""
+    rows = whiten(_table(spark, folder, "embeddings"), components=4)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    rows = rows.select("vec_id", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "identity_error", parts)
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)

@@ -13,16 +13,29 @@ QUERY_BLOCK = 4096
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
+def usable_vectors(table: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``embedding`` can be compared with the others.
+
+    Vectors that are null or empty, or hold null or non-finite components, are left
+    out. So are vectors of another length than most; of equally frequent lengths the
+    longest stays.
+    """
+    # A comparison with NULL or NaN is never true below infinity, so one test finds all three.
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < F.lit(float("inf")), F.lit(False)))
+    rows = table.filter("size(embedding) > 0").filter(finite)
+    length = F.size("embedding")
+    usual = rows.groupBy(length.alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    return rows.filter(length == usual.length) if usual else rows
+
+
 def clean_vectors(table: DataFrame) -> DataFrame:
     """One row per vec_id with its ``embedding`` as doubles.
 
-    Vectors that are null or hold null or non-finite components are left out, as
-    are rows without an id. Of an id with several vectors the smallest counts.
+    Only usable vectors take part, and only rows with an id. Of an id with several
+    vectors the smallest counts.
     """
+    rows = usable_vectors(table.filter("vec_id is not null"))
     vector = F.transform("embedding", lambda x: x.cast("double"))
-    # A comparison with NULL or NaN is never true below infinity, so one test finds all three.
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
-    rows = table.filter("vec_id is not null and size(embedding) > 0").filter(finite)
     return rows.select("vec_id", vector.alias("embedding")).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 

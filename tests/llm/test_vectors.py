@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitrating.llm import multi_index, vectors, voronoi_knn
+from pitrating.llm import multi_index, vectors, voronoi_knn, whitening
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, block string, rank string"
 
@@ -76,3 +76,37 @@ def test_few_vectors_give_all_candidates(spark, count):
     assert vectors.clean_vectors(rows).count() == count + 1
     exact = voronoi_knn.exact_neighbours(voronoi_knn.scaled_vectors(rows), F.col("vec_id") >= 0, 20).collect()
     assert len(exact) == (count + 1) * count
+
+
+def test_vectors_of_another_length_than_most_take_no_part(spark):
+    rows = table(spark, np.eye(4)[:3], [(10, [1.0, 2.0]), (20, [1.0] * 9)])
+    assert sorted(r.vec_id for r in vectors.clean_vectors(rows).collect()) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("count_copies", [False, True])
+@pytest.mark.parametrize("factor", [1, 1e7])
+def test_whitening_matches_a_plain_eigendecomposition(spark, count_copies, factor):
+    points = clustered(500) * factor
+    got = whitening.whiten(table(spark, points, [*odd_vectors(8)[:5], (3, points[3].tolist())]), 3, count_copies).collect()
+    x = np.floor(np.vstack([points, points[3]]).astype(np.float32).astype(float) * 256)
+    fit = x if count_copies else np.unique(x, axis=0)
+    spread = np.cov(fit.T, bias=True)
+    values, axes = np.linalg.eigh(spread)
+    white = (x - fit.mean(axis=0)) @ (axes[:, :-4:-1] / np.sqrt(values[:-4:-1]))
+    by_id = {n: row for n, row in enumerate(white[:500])}
+    assert sorted(r.vec_id for r in got) == sorted([*range(500), 3])
+    signs = np.sign(got[0].whitened) * np.sign(by_id[got[0].vec_id])
+    sums, n = [sum(int(v) for v in column) for column in fit.T], len(fit)
+    for row in got:
+        assert np.allclose(row.whitened * signs, by_id[row.vec_id], atol=1e-8)
+        assert row.n == n and row.identity_error < 1e-9
+        assert np.allclose(row.explained, values[:-4:-1] / np.trace(spread))
+        assert int(row.deviation) == sum((n * int(v) - s) ** 2 for v, s in zip(x[row.vec_id], sums))
+
+
+def test_vectors_that_do_not_vary_have_no_whitened_components(spark):
+    assert whitening.whiten(table(spark, [])).count() == 0
+    same = whitening.whiten(table(spark, np.ones((3, 4))), 2).collect()
+    assert [(r.n, int(r.deviation), r.whitened, r.explained, r.identity_error) for r in same] == [(1, 0, [None, None], [None, None], 0.0)] * 3
+    line = whitening.whiten(table(spark, np.outer(np.arange(4), [1.0, 0, 0])), 2).collect()
+    assert all(r.whitened[0] is not None and r.whitened[1] is None and r.explained == [1.0, 0.0] for r in line)
