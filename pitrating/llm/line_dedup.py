@@ -1,12 +1,13 @@
 """Delete passages that an earlier document already has, found by winnowing over runs of words.
 
 A passage is a run of at least ``min_words`` words, wherever in a line it begins
-or ends. The smallest hash of the short word runs in a window of ``min_words``
-words is its fingerprint, so two copies of a passage always share one. Windows
-that follow each other and have the same fingerprint are a stretch. Only
-stretches whose fingerprint stands at two places are compared: first as a whole,
-which settles the inside of long copies, and then word by word where a copy
-begins or ends. All work is done by DataFrame functions.
+or ends. Each window of so many words has a fingerprint chosen by the hashes of its
+words, so two copies of a passage always share one. The places of a fingerprint are
+joined, and the match around it is extended both ways as far as the windows hold it:
+first all windows at once, which settles the inside of long copies, and then window
+by window where a copy begins or ends. All places of a fingerprint are compared at
+once, by hashes of what the windows hold, so a passage with very many copies costs no
+more than others. All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pitrating.llm.shared import KEY, document_key, join_measured, materialised,
 MIN_WORDS = 50
 # Words of the short runs that fingerprints are chosen from.
 SHORT_RUN = 8
-# Places of words are counted in this many steps a line.
-LINE = 1 << 32
+# Places with a hash below this one are chosen first as fingerprints: one in twelve.
+SMALL = -(2**63) + 2**64 // 12
 
 PLACE = ["doc_id", "__text"]
 
@@ -36,32 +37,38 @@ def hashed_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("hashes", F.transform("text", lambda word: F.xxhash64(word))).drop("text")
 
 
-def over_runs(df: DataFrame, name: str, length: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """Each element of the array ``name`` combined with those after it, ``length`` in all, by doubling."""
-    reach = 1
-    while reach < length:
-        step = min(reach, length - reach)
-        df = df.withColumn(name, F.transform(name, lambda x, i: combine(x, F.get(F.col(name), i + step))))
-        reach += step
-    return df
+def fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every window of ``min_words`` words with its fingerprint, neighbours that share one in a single row.
 
-
-def stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Stretches of windows with one fingerprint: first and last window, fingerprint ``mark``, and hash of all words."""
+    The fingerprint of a window is the short run at its first place with a small hash, or
+    else at the word with the smallest one. It depends on the window's words alone, so
+    two copies of a passage always share one. Columns: ``first`` and ``last`` window,
+    ``mark`` (hash of the short run) and ``content`` (hash of all words of the windows).
+    """
     short = min(SHORT_RUN, min_words)
-    rows = hashed_words(docs).filter(F.size("hashes") >= min_words).withColumn("marks", F.col("hashes"))
-    rows = over_runs(rows, "marks", short, lambda a, b: F.xxhash64(a, b))
-    rows = over_runs(rows, "marks", min_words - short + 1, lambda a, b: F.least(a, b))
-    rows = rows.withColumn("windows", F.size("hashes") - min_words + 1)
-    changed = lambda i: ~F.get("marks", i).eqNullSafe(F.get("marks", i - 1))
-    rows = rows.withColumn("starts", F.filter(F.sequence(F.lit(0), F.col("windows") - 1), changed))
+    reach = min_words - short
+    # A last place beyond the text makes the windows after the last small hash a gap like the others.
+    places = F.sequence(F.lit(0), F.size("hashes") - short + 1)
+    small = lambda i: F.coalesce(F.get("hashes", i) < SMALL, F.lit(True)) | (i == F.size("hashes") - short + 1)
+    rows = hashed_words(docs).withColumn("small", F.when(F.size("hashes") >= min_words, F.filter(places, small)))
+
+    def smallest(first: Column) -> Column:
+        window = F.slice("hashes", first + 1, reach + 1)
+        return F.struct(first.alias("first"), first.alias("last"), (first + F.array_position(window, F.array_min(window)).cast("int") - 1).alias("at"))
+
+    def between(place: Column, n: Column) -> Column:
+        after = F.when(n > 0, F.get("small", n - 1)).otherwise(-1) + 1
+        near = F.struct(F.greatest(after, place - reach).alias("first"), F.least(place, F.size("hashes") - min_words).alias("last"), place.alias("at"))
+        gap = F.when(after < place - reach, F.transform(F.sequence(after, place - reach - 1), smallest)).otherwise(F.array())
+        return F.concat(F.array(near), gap)
 
-    def stretch(first: Column, n: Column) -> Column:
-        after = F.coalesce(F.get("starts", n + 1), "windows")
-        content = F.xxhash64(F.slice("hashes", first + 1, after - first + (min_words - 1)))
-        return F.struct(first.alias("first"), (after - 1).alias("last"), F.get("marks", first).alias("mark"), content.alias("content"))
+    def hashed(s: Column) -> Column:
+        mark = F.xxhash64(F.slice("hashes", s["at"] + 1, short))
+        content = F.xxhash64(F.slice("hashes", s["first"] + 1, s["last"] - s["first"] + min_words))
+        return F.struct(s["first"].alias("first"), s["last"].alias("last"), mark.alias("mark"), content.alias("content"))
 
-    return rows.select(*PLACE, F.explode(F.transform("starts", stretch)).alias("s")).select(*PLACE, "s.*")
+    rows = rows.withColumn("windows", F.filter(F.flatten(F.transform("small", between)), lambda s: s["first"] <= s["last"]))
+    return rows.select(*PLACE, F.explode(F.transform("windows", hashed)).alias("s")).select(*PLACE, "s.*")
 
 
 def marked_copies(rows: DataFrame, min_words: int) -> DataFrame:
@@ -76,11 +83,10 @@ def marked_copies(rows: DataFrame, min_words: int) -> DataFrame:
     return joined.withColumn("copy", F.col("origin").isNotNull() & copy).drop("origin")
 
 
-def with_shared_marks(rows: DataFrame, min_words: int) -> DataFrame:
-    """The stretches whose fingerprint stands at two places, or so long that they must hold it twice."""
-    place = F.struct(*PLACE, "first")
-    marks = rows.groupBy("mark").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max(F.col("last") - F.col("first")).alias("reach"))
-    return join_measured(rows, marks.filter((F.col("low") < F.col("high")) | (F.col("reach") >= min_words)).select("mark"), ["mark"], "left_semi")
+def with_shared_marks(rows: DataFrame) -> DataFrame:
+    """The windows whose fingerprint stands at two places."""
+    marks = rows.groupBy("mark").count().filter("count > 1").select("mark")
+    return materialised(join_measured(rows, marks, ["mark"], "left_semi"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -90,11 +96,11 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     smaller position, so a passage repeated within a document is a run as well.
     """
     texts = docs.select("doc_id", document_key()[1], text_or_empty().alias("text"))
-    found = with_shared_marks(materialised(stretches(texts, min_words)), min_words)
+    found = with_shared_marks(materialised(fingerprints(texts, min_words)))
     found = materialised(marked_copies(found, min_words))
 
     # An earliest window lies in a stretch that is no copy, so the others need not be looked at again.
-    edges = with_shared_marks(found.filter("not copy"), min_words)
+    edges = with_shared_marks(found.filter("not copy"))
     edges = edges.groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id"), "__text")
     edges = edges.agg(F.collect_set(F.struct("first", "last")).alias("edges"))
     rows = hashed_words(join_measured(texts.withColumn("__id", document_key()[0]), edges, KEY, "inner"))
@@ -108,44 +114,58 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     copies = copies.withColumn("last", F.col("last") + (min_words - 1))
     by = Window.partitionBy(*PLACE).orderBy("first", "last")
     before = F.max("last").over(by.rowsBetween(Window.unboundedPreceding, -1))
-    runs = copies.withColumn("begins", F.coalesce(F.col("first") > before, F.lit(True)).cast("int"))
+    runs = copies.withColumn("begins", F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("begins").over(by.rowsBetween(Window.unboundedPreceding, 0)))
     runs = runs.groupBy(*PLACE, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     return runs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id"), "__text", "first", "last")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, also where Spark copies the whole expression, as into a filter."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def without_runs(words: Column, runs: Column) -> Column:
+    """The text left of ``words`` without sorted ``runs``, and the number of ``lines`` that lost words."""
+    text = lambda first, after: F.array_join(F.slice(words, first + 1, after - first), "")
+    breaks = lambda x: F.length(x) - F.length(F.replace(x, F.lit("\n"), F.lit("")))
+    trimmed = lambda x: F.regexp_replace(x, r"^\s+", "")
+
+    def part(run: Column, n: Column) -> Column:
+        after = F.when(n + 1 < F.size(runs), F.get(runs, n + 1)["first"]).otherwise(F.size(words))
+        return F.struct(text(run["first"], run["last"] + 1).alias("cut"), text(run["last"] + 1, after).alias("rest"))
+
+    def joined(parts: Column) -> Column:
+        # A line break inside or before what is cut still parts the words around it.
+        broken = lambda p: (breaks(p["cut"]) > 0) & (p["rest"] != "") & ~p["rest"].rlike(r"^\s*\n")
+        rest = F.transform(parts, lambda p: F.when(broken(p), F.concat(F.lit("\n"), trimmed(p["rest"]))).otherwise(p["rest"]))
+        head = text(F.lit(0), F.get(runs, 0)["first"])
+        left = F.array_join(rest, "")
+        # Runs that end and begin in one line share it.
+        apart = lambda p, n: (n + 1 == F.size(parts)) | (breaks(p["rest"]) + breaks(F.regexp_extract(F.get(parts, n + 1)["cut"], r"^\s*", 0)) > 0)
+        lines = F.transform(parts, lambda p, n: breaks(trimmed(p["cut"])) + apart(p, n).cast("int"))
+        count = F.aggregate(lines, F.lit(0), lambda a, b: a + b)
+        return F.struct(F.when(head == "", trimmed(left)).otherwise(F.concat(head, left)).alias("text"), count.alias("lines"))
+
+    return bound(F.transform(runs, part), joined)
+
+
 def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every later copy of a passage deleted from ``text``, and ``deleted_lines`` added.
 
     Just the copied words go. A line that held nothing else goes with them, and so
-    do empty lines between them. ``deleted_lines`` counts the lines deleted in whole
+    do empty lines between them, and at the start of a text. ``deleted_lines`` counts the lines deleted in whole
     or in part. A null text stays null. Rows that agree in doc_id and text count as
     one document and get the same result. Shorter repeats, such as a shared greeting,
     stay. A document that held nothing else is left with an empty text. Further
     columns stay as they are; one named deleted_lines is replaced.
     """
-    runs = repeated_runs(docs, min_words).groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("__runs"))
+    runs = repeated_runs(docs, min_words).groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("__runs"))
     columns = [c for c in docs.columns if c != "deleted_lines"]
     rows = join_measured(docs.select(*columns, *document_key()), runs, KEY, "left")
-
-    # Each line as its words with the blanks before them; blanks at its end come last.
-    pieces = F.transform(F.split("text", "\n"), lambda line: F.split(line, r"(?<=\S)(?=\s)"))
-    rows = rows.withColumn("__lines", F.when(F.col("__runs").isNotNull(), pieces))
-    place = lambda line, n: line.cast("bigint") * LINE + n
-    words = lambda line, i: F.filter(F.transform(line, lambda w, n: F.when(w.rlike(r"\S"), place(i, n))), lambda p: p.isNotNull())
-    rows = rows.withColumn("__places", F.flatten(F.transform("__lines", words)))
-    ends = lambda run: F.struct(*(F.get("__places", run[end]).alias(end) for end in ("first", "last")))
-    rows = rows.withColumn("__runs", F.transform("__runs", ends))
-    gone = lambda i, n: F.exists("__runs", lambda run: place(i, n).between(run["first"], run["last"]))
-
-    def cut(line: Column, i: Column) -> Column:
-        rest = F.array_join(F.filter(line, lambda _, n: ~gone(i, n)), "")
-        return F.struct(rest.alias("rest"), F.exists(F.sequence(F.lit(0), F.size(line) - 1), lambda n: gone(i, n)).alias("cut"), gone(i, F.lit(0)).alias("head"))
-
-    rows = rows.withColumn("__lines", F.transform("__lines", cut))
-    rest = lambda line: F.when(line["head"], F.regexp_replace(line["rest"], r"^\s+", "")).otherwise(line["rest"])
-    left = F.filter("__lines", lambda line: ~line["cut"] | line["rest"].rlike(r"\S"))
-    text = F.when(F.col("__runs").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, rest), "\n")).alias("text")
-    count = F.coalesce(F.size(F.filter("__lines", lambda line: line["cut"])), F.lit(0))
-    count = F.when(F.col("__runs").isNull(), 0).otherwise(count).alias("deleted_lines")
+    # Each word with the blanks before it; blanks at the end come last.
+    words = F.split("text", r"(?<=\S)(?=\s)")
+    rows = rows.withColumn("__cut", F.when(F.col("__runs").isNotNull(), bound(words, lambda w: without_runs(w, F.col("__runs")))))
+    text = F.when(F.col("__runs").isNull(), F.col("text")).otherwise(F.col("__cut.text")).alias("text")
+    count = F.coalesce("__cut.lines", F.lit(0)).alias("deleted_lines")
     return rows.select(*(text if c == "text" else F.col(f"`{c}`") for c in columns), count)

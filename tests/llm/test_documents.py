@@ -174,6 +174,13 @@ def test_passages_that_begin_and_end_inside_lines_are_cut_out(spark):
     assert found[5].text == texts[4][1] and found[5].deleted_lines == 0
 
 
+def test_the_result_can_be_filtered_by_text(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    result = line_dedup.delete_repeated_runs(docs)
+    kept = result.filter("deleted_lines = 0 or text != ''").select("doc_id", F.length("text")).collect()
+    assert 900 < len(kept) < 1000
+
+
 # -- quality -----------------------------------------------------------------------------
 
 
