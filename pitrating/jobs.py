@@ -19,9 +19,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitrating.plans import analysis, audit, contexts, events, formats, quality, selection, statements
+from pitrating.plans import analysis, audit, contexts, events, formats, identity, quality, selection, statements
 from pitrating.plans.backfill import backfill
 from pitrating.plans.params import CUTOVER, DEFAULT_MODELS, ReportParams
+from pitrating.plans.refresh import snapshot_refresh as refresh_snapshot
 from pitrating.plans.snapshot import MATCH_COLUMNS, REPORT_COLUMNS, Snapshot
 from pitrating.session import new_output_dir
 from pitrating.sources.landing import land_tables
@@ -37,6 +38,8 @@ RESTATED_BY = dt.datetime(2026, 6, 30)
 EARLIER_RUN = dt.datetime(2025, 7, 1)
 # Cohorts of the grade transitions: the first and last year whose end is compared with the next.
 COHORT_YEARS = (2019, 2024)
+# A code that more entities share is taken for a placeholder.
+MOST_HOLDERS = 5
 # A model list wider than the financial model, so other models get figure-less rows.
 WIDER_MODELS = ("FA_FIN", "QL_SME", "FA_RE")
 
@@ -388,6 +391,26 @@ def grade_transitions(spark: SparkSession, warehouse_dir: str, years: tuple[int,
     return analysis.grade_transitions(wh.scenario, wh.rating, read_table(spark, warehouse_dir, "grade_rank"), *years)
 
 
+def grade_survival(spark: SparkSession, warehouse_dir: str, end: dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Share of ratings not yet downgraded after n months, per grade, as observed until ``end``."""
+    wh = _warehouse(spark, warehouse_dir)
+    return analysis.grade_survival(wh.scenario, wh.rating, read_table(spark, warehouse_dir, "grade_rank"), end)
+
+
+def borrower_groups(
+    spark: SparkSession, warehouse_dir: str,
+    report_date: dt.date = DEFAULT_REPORT_DATE, most_holders: int = MOST_HOLDERS,
+) -> DataFrame:
+    """Entities that share identifiers as groups, with each one's grade and the group's total assets."""
+    return identity.borrower_groups(_snapshot(spark, warehouse_dir, report_date, DEFAULT_TODAY), most_holders)
+
+
+def mistyped_tax_numbers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Pairs of entities whose tax numbers differ by one character."""
+    wh = _warehouse(spark, warehouse_dir)
+    return identity.mistyped_tax_numbers(wh.entity_legacy, wh.entity_current)
+
+
 def financial_trend(spark: SparkSession, warehouse_dir: str, as_of: dt.datetime = CUTOVER) -> DataFrame:
     """Yearly figures per entity and spread as known at ``as_of``, with growth on the year before."""
     return statements.financial_trend(_warehouse(spark, warehouse_dir).statement_current, as_of)
@@ -511,6 +534,16 @@ def snapshot_backfill(
     return backfill(spark, _warehouse(spark, warehouse_dir), list(report_dates), today, models, out_dir)
 
 
+def snapshot_refresh(
+    spark: SparkSession, warehouse_dir: str,
+    report_date: dt.date = DEFAULT_REPORT_DATE, today: dt.date = DEFAULT_TODAY,
+    since: dt.datetime = EARLIER_RUN, out_dir: str | None = None,
+) -> DataFrame:
+    """The report of a run at ``since``, stored and then brought up to date for the entities that new rows touch."""
+    folder = f"{(out_dir or new_output_dir(spark, 'snapshot_refresh')).rstrip('/')}/stored_{report_date:%Y%m%d}"
+    return refresh_snapshot(_warehouse(spark, warehouse_dir), ReportParams(report_date, today), since, folder)
+
+
 def latest_grade_stream(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream scenarios and ratings into the per-entity latest grade table; return it."""
     return streaming_latest_grade(spark, warehouse_dir, out_dir or new_output_dir(spark, "latest_grade_stream"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitrating.functions.parsing import to_long
-from pitrating.operators.temporal import ntz
+from pitrating.operators.temporal import asof_join, ntz, up_to
 from pitrating.plans.backfill import report_rows_on_dates
 from pitrating.plans.params import ReportParams
 from pitrating.plans.selection import ever_approved_scenarios
@@ -57,6 +57,17 @@ def grade_distribution(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def past_ratings(scenario: DataFrame, rating: DataFrame) -> DataFrame:
+    """Approved ratings of entities, superseded ones included, with their final grade (the smallest of several)."""
+    grades = rating.groupBy("approveid").agg(F.min("finalgrade").alias("finalgrade"))
+    return (
+        ever_approved_scenarios(scenario)
+        .select(to_long("entityid").alias("entityid"), "approveid", "approveddate")
+        .filter(F.col("entityid").isNotNull())
+        .join(grades, "approveid", "left")
+    )
+
+
 def grade_transitions(
     scenario: DataFrame, rating: DataFrame, grade_rank: DataFrame, first_year: int, last_year: int
 ) -> DataFrame:
@@ -67,13 +78,7 @@ def grade_transitions(
     at every year end comes from one aggregation per entity, which runs partly
     before the shuffle, so an entity with many ratings costs no more than others.
     """
-    grades = rating.groupBy("approveid").agg(F.min("finalgrade").alias("finalgrade"))
-    ratings = (
-        ever_approved_scenarios(scenario)
-        .select(to_long("entityid").alias("entityid"), "approveid", "approveddate")
-        .filter(F.col("entityid").isNotNull())
-        .join(grades, "approveid", "left")
-    )
+    ratings = past_ratings(scenario, rating)
     rated = F.struct("approveddate", "approveid", "finalgrade")
     held = ratings.groupBy("entityid").agg(
         *(
@@ -111,3 +116,39 @@ def grade_transitions(
         "cohort_year", "grade_before", "grade_after", "entities",
         (F.col("entities") / cohort).alias("share"), direction.alias("direction"),
     )
+
+
+def grade_survival(scenario: DataFrame, rating: DataFrame, grade_rank: DataFrame, end: dt.date) -> DataFrame:
+    """Share of ratings not yet followed by a downgrade n months later, per grade.
+
+    Every rating with a ranked grade starts a case. It ends at the entity's first later
+    rating with a worse rank, or is open at the end of day ``end``; open cases count as
+    long as they are observed. The first downgrade comes from an as-of join per entity
+    and rank, so an entity with very many ratings is spread over time buckets.
+    """
+    ranks = grade_rank.filter("rank is not null").select(F.col("ratingscalekey_").alias("finalgrade"), "rank")
+    rated = up_to(past_ratings(scenario, rating), "approveddate", end).distinct().join(ranks, "finalgrade")
+    # The join looks back in time, so times are mirrored to find the next rating.
+    turn = ntz(dt.date(2000, 1, 1))
+    mirrored = lambda time: turn - (F.col(time) - turn)
+    cases = rated.withColumn("after", mirrored("approveddate") - F.expr("INTERVAL '0.000001' SECOND"))
+    better = ranks.select(F.col("rank").alias("better")).distinct()
+    worse = rated.join(better, F.col("better") < F.col("rank")).select(
+        "entityid", F.col("better").alias("rank"), mirrored("approveddate").alias("at")
+    )
+    ended = asof_join(cases, worse.distinct(), ["entityid", "rank"], "after", "at", complete=True)
+    month = lambda day: F.year(day) * 12 + F.month(day)
+    last = F.coalesce(mirrored("asof_at"), ntz(end))
+    lengths = ended.select(
+        F.col("finalgrade").alias("grade"), (month(last) - month(F.col("approveddate"))).alias("month"),
+        F.col("asof_at").isNotNull().cast("bigint").alias("downgraded"),
+    )
+    # From here on there is one row per grade and month.
+    counts = lengths.groupBy("grade", "month").agg(F.count(F.lit(1)).alias("cases"), F.sum("downgraded").alias("downgraded"))
+    months = counts.groupBy("grade").agg(F.max("month").alias("longest"))
+    months = months.select("grade", F.explode(F.sequence(F.lit(0), "longest")).alias("month"))
+    filled = months.join(counts, ["grade", "month"], "left").fillna(0, ["cases", "downgraded"])
+    onward, until = Window.partitionBy("grade").orderBy(F.desc("month")), Window.partitionBy("grade").orderBy("month")
+    filled = filled.withColumn("at_risk", F.sum("cases").over(onward))
+    survival = F.product(1 - F.col("downgraded") / F.col("at_risk")).over(until)
+    return filled.select("grade", "month", "at_risk", "downgraded", survival.alias("survival"))

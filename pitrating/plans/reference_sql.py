@@ -32,6 +32,9 @@ DEFAULT_PARAMS = {
     "cutover": "TIMESTAMP '2023-10-10 00:00:00'",
     "as_of": "TIMESTAMP '2023-10-10 00:00:00'",
     "restated_by": "TIMESTAMP '2026-06-30 00:00:00'",
+    "earlier_run": "TIMESTAMP '2025-07-01 00:00:00'",
+    "most_holders": "5",
+    "max_days": "30",
     "models": "('FA_FIN')",
     "int_re": INTEGER_PATTERN,
     "trim_re": TRIM_PATTERN,

@@ -64,6 +64,19 @@ SCENARIO_KEY = ["approveid", "entityid"]
 FIGURES, PLACEHOLDER, NON_FINANCIAL = "figures", "placeholder", "non_financial"
 
 
+def numbered_report(rows: DataFrame) -> DataFrame:
+    """Rows shaped like ``Snapshot.union`` with ``row_no``, their place in the report."""
+    return number_rows(
+        rows,
+        [
+            (F.col("kind") != FIGURES).asc(),
+            F.col("_entity_no").asc(),
+            F.col("pkid_").asc_nulls_last(),
+            F.col("kind").asc(),
+        ],
+    )
+
+
 class Snapshot:
     """Every step of one report run, as lazily built DataFrames."""
 
@@ -428,16 +441,7 @@ class Snapshot:
         Figure rows first by entity number then pkid_; the other rows after,
         by entity number.
         """
-        numbered = number_rows(
-            self.union,
-            [
-                (F.col("kind") != FIGURES).asc(),
-                F.col("_entity_no").asc(),
-                F.col("pkid_").asc_nulls_last(),
-                F.col("kind").asc(),
-            ],
-        )
-        return numbered.select(*REPORT_COLUMNS, "row_no")
+        return numbered_report(self.union).select(*REPORT_COLUMNS, "row_no")
 
     # -- run summary -----------------------------------------------------------------
 
