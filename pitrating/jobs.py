@@ -29,6 +29,7 @@ from pitrating.sources.landing import land_tables
 from pitrating.sources.report_file import read_report, write_report, write_summary
 from pitrating.sources.warehouse import Warehouse, check_files, read_table, scan_counts
 from pitrating.streaming.latest_grade import latest_grade_stream as streaming_latest_grade
+from pitrating.streaming.latest_grade import ratings_without_grade as streaming_missing_ratings
 from pitrating.streaming.statement_versions import statement_version_stream as streaming_statement_versions
 
 DEFAULT_REPORT_DATE = dt.date(2025, 6, 30)
@@ -38,6 +39,8 @@ RESTATED_BY = dt.datetime(2026, 6, 30)
 EARLIER_RUN = dt.datetime(2025, 7, 1)
 # Cohorts of the grade transitions: the first and last year whose end is compared with the next.
 COHORT_YEARS = (2019, 2024)
+# Days after which an approved scenario without a rating is overdue.
+MAX_DAYS = 30
 # A code that more entities share is taken for a placeholder.
 MOST_HOLDERS = 5
 # A model list wider than the financial model, so other models get figure-less rows.
@@ -545,12 +548,20 @@ def snapshot_refresh(
 
 
 def latest_grade_stream(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream scenarios and ratings into the per-entity latest grade table; return it."""
+    """Stream scenarios and ratings into each entity's latest grade; return it."""
     return streaming_latest_grade(spark, warehouse_dir, out_dir or new_output_dir(spark, "latest_grade_stream"))
 
 
+def ratings_without_grade(
+    spark: SparkSession, warehouse_dir: str, max_days: int = MAX_DAYS, out_dir: str | None = None
+) -> DataFrame:
+    """Stream scenarios and ratings; return the approved scenarios that wait for a rating for too long."""
+    out_dir = out_dir or new_output_dir(spark, "ratings_without_grade")
+    return streaming_missing_ratings(spark, warehouse_dir, out_dir, max_days)
+
+
 def statement_version_stream(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream current statement versions into the per-row current version table; return it."""
+    """Stream current statement versions into the current version of each row; return it."""
     return streaming_statement_versions(
         spark, warehouse_dir, out_dir or new_output_dir(spark, "statement_version_stream")
     )

@@ -1,101 +1,27 @@
-"""Each entity's latest approved grade, kept up to date as scenarios and ratings stream in.
+"""Ratings from two streams, scenarios and their grades, which arrive in any order and grouping.
 
-Scenario rows and rating rows arrive on two streams, in any order and
-grouping; the rating scale is a static table. Two per-key tables are kept:
-
-* the grade label per approval (the smallest label of its rating rows), so a
-  scenario that arrives after its rating finds its grade;
-* the latest approved scenario per entity with its grade label (newest approval
-  time, ties by the larger approval id), so a late row with an older approval
-  never wins. A rating that arrives after its scenario updates the entity's row.
-
-Both are upserted per batch (only the key buckets a batch touches are
-rewritten). Reading an entity's grade reads the second table alone.
-
-The result after all rows have arrived equals the batch job for a report
-date after every approval.
+``run_latest_grade_stream`` keeps each entity's latest approved grade, and
+``run_missing_rating_stream`` the approved scenarios that still wait for a rating. Both
+hold the scenarios and the ratings as results per key, each under its own key, and
+put them together when the result is read. So a rating finds its scenario however
+late either of them comes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitrating.functions.formatting import normalize_grade
 from pitrating.functions.parsing import to_long
-from pitrating.operators.temporal import latest_per_key
 from pitrating.plans.selection import approved_scenarios, grade_labels
 from pitrating.sources.warehouse import TABLE_SCHEMAS, read_table
-from pitrating.streaming.keyed_table import KeyedTable, table_stream_path
-
-LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("entityid", T.LongType()),
-        T.StructField("approveid", T.LongType()),
-        T.StructField("approveddate", T.TimestampNTZType()),
-        T.StructField("sourcepopulateddate_", T.TimestampNTZType()),
-        T.StructField("financialcontext", T.StringType()),
-        T.StructField("nextreviewdate", T.TimestampNTZType()),
-        T.StructField("modelid", T.StringType()),
-        T.StructField("grade_label", T.StringType()),
-    ]
-)
-LABEL_SCHEMA = T.StructType([T.StructField("approveid", T.LongType()), T.StructField("grade_label", T.StringType())])
-
-
-def scenario_order() -> list:
-    """Newest approval first, ties by the larger approval id, then the batch job's tie-breaks."""
-    return [
-        F.desc("approveddate"),
-        F.desc("approveid"),
-        F.desc_nulls_last("sourcepopulateddate_"),
-        F.asc_nulls_last("financialcontext"),
-        F.desc_nulls_last("nextreviewdate"),
-        F.asc_nulls_last("modelid"),
-        # The same scenario comes again when its rating arrives or gets a smaller label.
-        F.asc_nulls_last("grade_label"),
-    ]
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["entityid"], scenario_order())
-
-
-def _labels(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("approveid").agg(F.min("grade_label").alias("grade_label"))
-
-
-class LatestGradeTables:
-    """The per-key tables of the stream under one folder."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, rating_scale: DataFrame):
-        root = out_dir.rstrip("/")
-        self.spark = spark
-        self.rating_scale = rating_scale
-        self.latest = KeyedTable(spark, f"{root}/latest_scenario", LATEST_SCHEMA, ["entityid"], _latest)
-        self.labels = KeyedTable(spark, f"{root}/grade_label", LABEL_SCHEMA, ["approveid"], _labels)
-
-    def grades(self) -> DataFrame:
-        """Per entity its latest approved scenario with the normalised grade."""
-        return self.latest.current().select(
-            "entityid", "approveid", "approveddate", normalize_grade("grade_label").alias("grade")
-        )
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            scenarios = batch.filter(F.col("_kind") == "scenario").select(*TABLE_SCHEMAS["scenario"].fieldNames())
-            candidates = approved_scenarios(scenarios).withColumn("entityid", to_long("entityid")).filter(
-                F.col("entityid").isNotNull()
-            )
-            ratings = batch.filter(F.col("_kind") == "rating").select("approveid", "finalgrade")
-            self.labels.merge(grade_labels(ratings, self.rating_scale), batch_id)
-            rated = self.latest.current().join(ratings.select("approveid"), "approveid", "left_semi")
-            changed = candidates.select(*rated.drop("grade_label").columns).unionByName(rated.drop("grade_label"))
-            self.latest.merge(changed.join(self.labels.current(), "approveid", "left"), batch_id)
-        finally:
-            batch.unpersist()
+from pitrating.streaming.keyed_results import KeyedResult, finish, stream_files, table_stream_path
+
+
+def approved_with_entity(scenarios: DataFrame) -> DataFrame:
+    """Approved scenario rows whose entity id reads as an integer."""
+    return approved_scenarios(scenarios).withColumn("entityid", to_long("entityid")).filter("entityid is not null")
 
 
 def run_latest_grade_stream(
@@ -106,34 +32,68 @@ def run_latest_grade_stream(
     out_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Consume all available scenario and rating files; return the per-entity grades."""
-
-    def stream(source: str, schema: T.StructType) -> DataFrame:
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(source)
-
-    scenarios = stream(scenario_source, TABLE_SCHEMAS["scenario"]).withColumn("_kind", F.lit("scenario"))
-    ratings = stream(rating_source, TABLE_SCHEMAS["rating"]).withColumn("_kind", F.lit("rating"))
-    both = scenarios.unionByName(ratings, allowMissingColumns=True)
-    tables = LatestGradeTables(spark, out_dir, rating_scale)
-    query = (
-        both.writeStream.foreachBatch(tables.merge)
-        .option("checkpointLocation", f"{out_dir.rstrip('/')}/_stream_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    """Consume all available scenario and rating files; return each entity's latest approved grade.
+
+    The latest scenario has the newest approval time, ties by the larger approval id. An
+    approval's grade is the smallest label of its ratings. After all rows have arrived
+    the result equals the batch job for a report date after every approval.
+    """
+    root = out_dir.rstrip("/")
+    latest = KeyedResult(f"{root}/latest_scenario", ["entityid"], F.max(F.struct("approveddate", "approveid")).alias("latest"))
+    labels = KeyedResult(f"{root}/grade_label", ["approveid"], F.min("grade_label").alias("grade_label"))
+    scenarios = stream_files(spark, scenario_source, TABLE_SCHEMAS["scenario"], max_files_per_trigger)
+    ratings = stream_files(spark, rating_source, TABLE_SCHEMAS["rating"], max_files_per_trigger)
+    finish(latest.start(approved_with_entity(scenarios)), labels.start(grade_labels(ratings, rating_scale)))
+
+    chosen = spark.read.parquet(latest.folder).groupBy("entityid").agg(F.max("latest").alias("latest"))
+    graded = spark.read.parquet(labels.folder).groupBy("approveid").agg(labels.best)
+    return chosen.select("entityid", "latest.*").join(graded, "approveid", "left").select(
+        "entityid", "approveid", "approveddate", normalize_grade("grade_label").alias("grade")
+    )
+
+
+def run_missing_rating_stream(
+    spark: SparkSession,
+    scenario_source: str,
+    rating_source: str,
+    out_dir: str,
+    max_days: int,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Consume all available files; return approved scenarios loaded over ``max_days`` days ago that have no rating.
+
+    Days count back from the latest load time of all scenario rows. Of several rows of
+    an approval and entity the one loaded first counts, ties by the earlier approval.
+    Any rating row takes its scenarios off the list, also one without a grade.
+    """
+    root = out_dir.rstrip("/")
+    loaded = F.struct(F.col("sourcepopulateddate_").alias("loaded_at"), "approveddate")
+    first = KeyedResult(f"{root}/first_load", ["approveid", "entityid"], F.min(loaded).alias("first"))
+    rated = KeyedResult(f"{root}/rated", ["approveid"], F.max(F.lit(True)).alias("rated"))
+    newest = KeyedResult(f"{root}/newest_load", [], F.max("sourcepopulateddate_").alias("newest"))
+    scenarios = lambda: stream_files(spark, scenario_source, TABLE_SCHEMAS["scenario"], max_files_per_trigger)
+    ratings = stream_files(spark, rating_source, TABLE_SCHEMAS["rating"], max_files_per_trigger)
+    finish(
+        first.start(approved_with_entity(scenarios()).filter("sourcepopulateddate_ is not null")),
+        newest.start(scenarios()),
+        rated.start(ratings),
+    )
+    waiting = spark.read.parquet(first.folder).groupBy(*first.keys).agg(F.min("first").alias("first")).select(*first.keys, "first.*")
+    # One value, so it can go to every task.
+    limit = spark.read.parquet(newest.folder).agg(F.max("newest").alias("newest"))
+    overdue = waiting.join(F.broadcast(limit), F.col("loaded_at") < F.col("newest") - F.make_dt_interval(F.lit(max_days)))
+    return overdue.join(spark.read.parquet(rated.folder), "approveid", "left_anti").select(
+        "approveid", "entityid", "approveddate", "loaded_at"
     )
-    query.awaitTermination()
-    return tables.grades()
 
 
 def latest_grade_stream(spark: SparkSession, warehouse_dir: str, out_dir: str) -> DataFrame:
     """Run the stream over a warehouse's scenario and rating tables."""
-    return run_latest_grade_stream(
-        spark,
-        table_stream_path(warehouse_dir, "scenario"),
-        table_stream_path(warehouse_dir, "rating"),
-        read_table(spark, warehouse_dir, "rating_scale"),
-        out_dir,
-    )
+    paths = [table_stream_path(warehouse_dir, name) for name in ("scenario", "rating")]
+    return run_latest_grade_stream(spark, *paths, read_table(spark, warehouse_dir, "rating_scale"), out_dir)
+
+
+def ratings_without_grade(spark: SparkSession, warehouse_dir: str, out_dir: str, max_days: int) -> DataFrame:
+    """Run the list of missing ratings over a warehouse's scenario and rating tables."""
+    paths = [table_stream_path(warehouse_dir, name) for name in ("scenario", "rating")]
+    return run_missing_rating_stream(spark, *paths, out_dir, max_days)

@@ -1,9 +1,8 @@
 """The current version of every statement row, kept up to date from a stream.
 
-Statement versions arrive in any order and grouping; the table keeps, per
-``pkid_``, the row loaded last (NULL load times count as earliest), ties by
-larger version, then larger figures. A late row with an older load time never
-replaces a newer one, and repeats change nothing.
+Statement versions arrive in any order and grouping. Per ``pkid_`` the row loaded
+last counts (NULL load times are earliest), ties by larger version, then larger
+figures and ids.
 """
 
 from __future__ import annotations
@@ -11,34 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitrating.operators.temporal import latest_per_key
 from pitrating.sources.warehouse import TABLE_SCHEMAS
-from pitrating.streaming.keyed_table import KeyedTable, table_stream_path
+from pitrating.streaming.keyed_results import KeyedResult, finish, stream_files, table_stream_path
 
 SCHEMA = TABLE_SCHEMAS["statement_current"]
-
-
-def version_order() -> list:
-    """Loaded last first (NULL earliest), then larger version, figures and ids."""
-    return [
-        F.desc_nulls_last("sourcepopulateddate_"),
-        F.desc("versionid_"),
-        F.desc_nulls_last("salesrevenues"),
-        F.desc_nulls_last("totalassets"),
-        F.desc_nulls_last("entityid"),
-        F.desc_nulls_last("financialid"),
-        F.desc_nulls_last("statementid"),
-        F.desc_nulls_last("statementyear"),
-    ]
+# Rows compare by these columns in turn; NULL is smallest.
+VERSION_ORDER = (
+    "sourcepopulateddate_", "versionid_", "salesrevenues", "totalassets",
+    "entityid", "financialid", "statementid", "statementyear",
+)
 
 
 def current_versions(rows: DataFrame) -> DataFrame:
     """One row per pkid_: its current version."""
-    return latest_per_key(rows, ["pkid_"], version_order())
-
-
-def version_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir.rstrip('/')}/statement_versions", SCHEMA, ["pkid_"], current_versions)
+    current = rows.groupBy("pkid_").agg(F.max(F.struct(*VERSION_ORDER)).alias("current"))
+    return current.select("pkid_", "current.*").select(*SCHEMA.fieldNames())
 
 
 def run_statement_version_stream(
@@ -48,25 +34,16 @@ def run_statement_version_stream(
     max_files_per_trigger: int | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Consume every statement file available under ``source`` and return the table.
+    """Consume every statement file available under ``source`` and return the current versions.
 
     ``source`` is a folder or glob of Parquet files with the statement_current
     schema. The stream's checkpoint lives in ``out_dir`` unless ``checkpoint`` names
     another folder, so a rerun resumes after the last committed batch.
     """
-    reader = spark.readStream.schema(SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    table = version_table(spark, out_dir)
-    query = (
-        reader.parquet(source)
-        .writeStream.foreachBatch(table.merge)
-        .option("checkpointLocation", checkpoint or f"{out_dir.rstrip('/')}/_stream_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table.current()
+    folder = f"{out_dir.rstrip('/')}/statement_versions"
+    versions = KeyedResult(folder, ["pkid_"], F.max(F.struct(*VERSION_ORDER)).alias("current"))
+    finish(versions.start(stream_files(spark, source, SCHEMA, max_files_per_trigger), checkpoint))
+    return current_versions(spark.read.parquet(folder).select("pkid_", "current.*"))
 
 
 def statement_version_stream(spark: SparkSession, warehouse_dir: str, out_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from compare import canonical_rows, spark_rows
+from compare import canonical_rows, diff, duck_connection, spark_rows
+from pitrating.plans.reference_sql import reference_sql
 from pitrating.plans.selection import latest_grade_as_of
 from pitrating.sources.warehouse import Warehouse
-from pitrating.streaming.latest_grade import run_latest_grade_stream
-from pitrating.streaming.keyed_table import KeyedTable
+from pitrating.streaming.keyed_results import KeyedResult, finish, stream_files
+from pitrating.streaming.latest_grade import run_latest_grade_stream, run_missing_rating_stream
 from pitrating.streaming.statement_versions import current_versions, run_statement_version_stream
 
 
@@ -60,30 +60,32 @@ def test_latest_grade_in_batches_with_restart(spark, small_dir, scratch_dir):
     assert canonical_rows(spark_rows(result), expected.columns) == canonical_rows(spark_rows(expected), expected.columns)
 
 
-def test_keyed_table_rewrites_only_touched_buckets(spark, scratch_dir):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-
-    def keep_max(rows):
-        return rows.groupBy("k").agg(F.max("v").alias("v"))
-
-    table = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], keep_max, buckets=16)
-    table.merge(spark.createDataFrame([(k, k) for k in range(200)], schema), 0)
-    before = table._manifest()
-    table.merge(spark.createDataFrame([(7, 1000), (7, 5)], schema), 1)
-    after = table._manifest()
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert len(changed) == 1
-    table.merge(spark.createDataFrame([(7, 2000)], schema), 1)
-    got = {r.k: r.v for r in table.current().collect()}
-    assert got == {**{k: k for k in range(200)}, 7: 1000}
-
-
-def test_keyed_table_keeps_its_bucket_count(spark, scratch_dir):
-    schema = T.StructType([T.StructField("k", T.LongType())])
-    KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], lambda rows: rows.distinct(), buckets=4).merge(spark.range(50).toDF("k"), 0)
-    reopened = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], lambda rows: rows.distinct(), buckets=16)
-    reopened.merge(spark.range(20, 60).toDF("k"), 1)
-    assert sorted(r.k for r in reopened.current().collect()) == list(range(60))
+def test_missing_ratings_in_batches_with_restart(spark, small_dir, scratch_dir):
+    wh = Warehouse(spark, small_dir)
+    scenario_parts = _split(wh.scenario, f"{scratch_dir}/sparts", 3, seed=7)
+    rating_parts = _split(wh.rating, f"{scratch_dir}/rparts", 3, seed=8)
+    scenarios, ratings, out = f"{scratch_dir}/scenarios", f"{scratch_dir}/ratings", f"{scratch_dir}/out"
+    _feed(spark, scenario_parts[:2], scenarios)
+    _feed(spark, rating_parts[:1], ratings)
+    before = run_missing_rating_stream(spark, scenarios, ratings, out, 30, max_files_per_trigger=1).count()
+    # Ratings that come late take scenarios off the list; scenario rows that come again change nothing.
+    _feed(spark, [*scenario_parts[1:], scenario_parts[0]], scenarios)
+    _feed(spark, rating_parts[1:], ratings)
+    result = run_missing_rating_stream(spark, scenarios, ratings, out, 30, max_files_per_trigger=1)
+    problem = diff(result, duck_connection(small_dir), reference_sql("ratings_without_grade"))
+    assert problem is None, problem
+    assert 0 < result.count() < before
+
+
+def test_a_batch_appends_only_the_keys_it_improves(spark, scratch_dir):
+    source, schema = f"{scratch_dir}/source", "k bigint, v bigint"
+    kept = KeyedResult(f"{scratch_dir}/best", ["k"], F.max("v").alias("v"))
+    for rows in ([(k, k) for k in range(200)], [(7, 1000), (7, 5), (500, None)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        finish(kept.start(stream_files(spark, source, spark.createDataFrame([], schema).schema)))
+    appended = spark.read.parquet(kept.folder)
+    assert appended.count() == 202
+    assert {r.k: r.v for r in appended.groupBy("k").agg(kept.best).collect()} == {**{k: k for k in range(200)}, 7: 1000, 500: None}
 
 
 def test_a_new_stream_over_an_old_table_is_not_skipped(spark, small_dir, scratch_dir):
