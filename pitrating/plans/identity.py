@@ -58,14 +58,14 @@ def borrower_groups(snapshot: Snapshot, most_holders: int) -> DataFrame:
 
 
 def close_numbers(numbers: DataFrame) -> DataFrame:
-    """Pairs of distinct texts ``number`` that differ by one replaced, removed or inserted character.
+    """Pairs of distinct texts ``number``, none of them empty, that differ by one replaced, removed or inserted character.
 
     Each text is put under what is left when one of its characters is removed. Texts
     that differ in one place meet under the same rest and place, and a text with a
     character more meets the shorter one itself. So only texts that are close ever meet.
     """
-    place = F.explode(F.sequence(F.lit(1), F.length("number"))).alias("place")
-    cut = numbers.filter("number != ''").select("number", place)
+    numbers = numbers.filter("number != ''")
+    cut = numbers.select("number", F.explode(F.sequence(F.lit(1), F.length("number"))).alias("place"))
     rest = F.concat(F.expr("substring(number, 1, place - 1)"), F.expr("substring(number, place + 1)"))
     cut = cut.select("number", "place", rest.alias("rest"))
     other = cut.select(F.col("number").alias("other"), "place", "rest")

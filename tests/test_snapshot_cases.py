@@ -6,12 +6,14 @@ All ids, codes and figures below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from compare import duck_connection, diff
 from pitrating import jobs
+from pitrating.plans.analysis import grade_survival
 from pitrating.plans.backfill import backfill
 from pitrating.plans.reference_sql import available, reference_sql
 from pitrating.sources.warehouse import SHARED_SCHEMAS, TABLE_SCHEMAS, Warehouse
@@ -236,6 +238,57 @@ def test_entities_that_share_an_approval_id_stay_apart(spark, scratch_dir):
     assert [tuple(r) for r in alone.collect()] == [tuple(r) for r in together.filter(together.report_date == early).collect()]
 
 
+def test_one_approval_id_at_two_times_gives_the_same_rows_alone_and_in_a_list(spark, scratch_dir):
+    rows = {
+        "scenario": [
+            ("30", 700, "3000:1;1#0#30001:1", T(2022, 3, 1), T(2022, 3, 2), None, "FA_FIN", "2", *FLAGS),
+            ("30", 700, "3000:1;1#0#30002:1", T(2025, 6, 1), T(2025, 6, 2), None, "FA_FIN", "2", *FLAGS),
+        ],
+        "entity_legacy": [(30, 1, T(2020, 1, 1), "C30", None)],
+        "entity_current": [("30", 1, "C30", None)],
+        "statement_legacy": [
+            ("A", 1, "30", 3000, 30001, 20211231, 2021, T(2022, 1, 1)), ("B", 1, "30", 3000, 30002, 20241231, 2024, T(2025, 1, 1)),
+        ],
+        "statement_current": [("B", 1, "30", 3000, 30002, 2024, D("2"), D("2"), T(2025, 1, 1))],
+    }
+    frames = {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in TABLE_SCHEMAS.items()}
+    warehouse = Warehouse.from_frames(spark, **frames)
+    early, late, today = dt.date(2024, 6, 30), dt.date(2025, 6, 30), dt.date(2025, 7, 1)
+    together = backfill(spark, warehouse, [early, late], today, ("FA_FIN",), f"{scratch_dir}/both")
+    found = {r.report_date: (r.approveddate, r.fiscalyear) for r in together.collect()}
+    assert found == {early: ("2022-03-01 00:00:00.000000", None), late: ("2025-06-01 00:00:00", "2024")}
+    for day in (early, late):
+        alone = backfill(spark, warehouse, [day], today, ("FA_FIN",), f"{scratch_dir}/{day}")
+        assert [tuple(r) for r in alone.collect()] == [tuple(r) for r in together.filter(together.report_date == day).collect()]
+
+
+@pytest.mark.parametrize("since", [T(2022, 3, 1), T(2023, 3, 31), T(2024, 5, 20), T(2030, 1, 1)])
+def test_refreshed_report_equals_a_full_run(spark, cases_dir, scratch_dir, since):
+    rows = jobs.snapshot_refresh(spark, cases_dir, since=since, out_dir=scratch_dir).collect()
+    full = jobs.rating_snapshot(spark, cases_dir).collect()
+    assert Counter(tuple(r)[:-1] for r in rows) == Counter(map(tuple, full))
+    redone = {int(r.entityid) for r in rows if r.redone}
+    assert {r.entityid for r in jobs.rerun_differences(spark, cases_dir, earlier_run=since).collect()} <= redone
+    # Entity 1 has a new scenario in 2025, though it is approved after the report date.
+    assert redone == {2022: {1, 2, 3, 4, 7, 9, 10}, 2023: {1, 2, 3, 4, 7, 9, 10}, 2024: {1, 4}, 2030: set()}[since.year]
+
+
+def test_survival_counts_open_ratings_as_long_as_they_are_observed(spark):
+    # Made-up ratings: entity 1 goes from good to bad after two months, entity 2 stays good, entity 3 improves.
+    scenario = [
+        (entity, n, None, T(*day), T(*day), None, "FA_FIN", "2", *FLAGS)
+        for n, (entity, day) in enumerate([("1", (2024, 1, 31)), ("1", (2024, 3, 1)), ("2", (2024, 2, 1)), ("3", (2024, 4, 1)), ("3", (2024, 4, 2))])
+    ]
+    rating = [(0, "good"), (1, "bad"), (2, "good"), (3, "bad"), (4, "good"), (4, "none")]
+    frame = lambda name, rows: spark.createDataFrame(rows, {**TABLE_SCHEMAS, **SHARED_SCHEMAS}[name])
+    ranks = frame("grade_rank", [("good", 1), ("bad", 2), ("none", None)])
+    got = grade_survival(frame("scenario", scenario), frame("rating", rating), ranks, dt.date(2024, 4, 30))
+    assert sorted(map(tuple, got.collect())) == [
+        ("bad", 0, 2, 0, 1.0), ("bad", 1, 1, 0, 1.0),
+        ("good", 0, 3, 0, 1.0), ("good", 1, 2, 0, 1.0), ("good", 2, 2, 1, 0.5),
+    ]
+
+
 @pytest.mark.parametrize("name", [n for n in available() if hasattr(jobs, n) and n not in {
     "report_csv_export", "warehouse_landing", "snapshot_backfill", "latest_grade_stream", "statement_version_stream",
     "latest_event_per_user", "event_asof_last_purchase"}])
