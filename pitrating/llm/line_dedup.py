@@ -17,13 +17,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitrating.llm.shared import KEY, document_key, join_measured, materialised, text_or_empty
+from pitrating.llm.shared import KEY, document_key, join_measured, text_or_empty
+from pitrating.session import new_output_dir
 
 MIN_WORDS = 50
 # Words of the short runs that fingerprints are chosen from.
 SHORT_RUN = 8
-# Places with a hash below this one are chosen first as fingerprints: one in twelve.
-SMALL = -(2**63) + 2**64 // 12
+# A text has fewer words than this.
+PLACES = 1 << 27
 
 PLACE = ["doc_id", "__text"]
 
@@ -40,35 +41,37 @@ def hashed_words(docs: DataFrame) -> DataFrame:
 def fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     """Every window of ``min_words`` words with its fingerprint, neighbours that share one in a single row.
 
-    The fingerprint of a window is the short run at its first place with a small hash, or
-    else at the word with the smallest one. It depends on the window's words alone, so
-    two copies of a passage always share one. Columns: ``first`` and ``last`` window,
-    ``mark`` (hash of the short run) and ``content`` (hash of all words of the windows).
+    The fingerprint of a window is the short run at the word with the smallest hash, the
+    first of several. Columns: ``first`` and ``last`` window, ``mark`` (hash of the short
+    run) and ``content`` (hash of all words of the windows).
     """
     short = min(SHORT_RUN, min_words)
     reach = min_words - short
-    # A last place beyond the text makes the windows after the last small hash a gap like the others.
-    places = F.sequence(F.lit(0), F.size("hashes") - short + 1)
-    small = lambda i: F.coalesce(F.get("hashes", i) < SMALL, F.lit(True)) | (i == F.size("hashes") - short + 1)
-    rows = hashed_words(docs).withColumn("small", F.when(F.size("hashes") >= min_words, F.filter(places, small)))
-
-    def smallest(first: Column) -> Column:
-        window = F.slice("hashes", first + 1, reach + 1)
-        return F.struct(first.alias("first"), first.alias("last"), (first + F.array_position(window, F.array_min(window)).cast("int") - 1).alias("at"))
-
-    def between(place: Column, n: Column) -> Column:
-        after = F.when(n > 0, F.get("small", n - 1)).otherwise(-1) + 1
-        near = F.struct(F.greatest(after, place - reach).alias("first"), F.least(place, F.size("hashes") - min_words).alias("last"), place.alias("at"))
-        gap = F.when(after < place - reach, F.transform(F.sequence(after, place - reach - 1), smallest)).otherwise(F.array())
-        return F.concat(F.array(near), gap)
-
-    def hashed(s: Column) -> Column:
-        mark = F.xxhash64(F.slice("hashes", s["at"] + 1, short))
-        content = F.xxhash64(F.slice("hashes", s["first"] + 1, s["last"] - s["first"] + min_words))
-        return F.struct(s["first"].alias("first"), s["last"].alias("last"), mark.alias("mark"), content.alias("content"))
-
-    rows = rows.withColumn("windows", F.filter(F.flatten(F.transform("small", between)), lambda s: s["first"] <= s["last"]))
-    return rows.select(*PLACE, F.explode(F.transform("windows", hashed)).alias("s")).select(*PLACE, "s.*")
+    # The place stands in the last bits, so the smallest value tells both.
+    placed = F.transform("hashes", lambda h, i: h.bitwiseAND(F.lit(-PLACES)).bitwiseOR(i.cast("bigint")))
+    rows = hashed_words(docs).withColumn("least", placed)
+    width = 1
+    while width < reach + 1:
+        step = min(width, reach + 1 - width)
+        rows = rows.withColumn("least", F.transform("least", lambda x, i: F.least(x, F.get("least", i + step))))
+        width += step
+    windows = F.size("hashes") - (min_words - 1)
+    rows = rows.withColumn("least", F.when(windows > 0, F.array_distinct(F.slice("least", 1, windows))))
+    at = lambda value: value.bitwiseAND(F.lit(PLACES - 1)).cast("int")
+
+    def first(value: Column, n: Column) -> Column:
+        before = F.get("least", n - 1)
+        # Either a smaller hash comes into the window, or the one before leaves it.
+        return F.when(n == 0, 0).when(value < before, at(value) - reach).otherwise(at(before) + 1)
+
+    def hashed(value: Column, n: Column) -> Column:
+        begin, after = F.get("firsts", n), F.coalesce(F.get("firsts", n + 1), windows)
+        mark = F.xxhash64(F.slice("hashes", at(value) + 1, short))
+        content = F.xxhash64(F.slice("hashes", begin + 1, after - begin + (min_words - 1)))
+        return F.struct(begin.alias("first"), (after - 1).alias("last"), mark.alias("mark"), content.alias("content"))
+
+    rows = rows.withColumn("firsts", F.transform("least", first))
+    return rows.select(*PLACE, F.explode(F.transform("least", hashed)).alias("s")).select(*PLACE, "s.*")
 
 
 def marked_copies(rows: DataFrame, min_words: int) -> DataFrame:
@@ -83,10 +86,17 @@ def marked_copies(rows: DataFrame, min_words: int) -> DataFrame:
     return joined.withColumn("copy", F.col("origin").isNotNull() & copy).drop("origin")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them as Parquet, which takes far less room than a checkpoint of narrow rows."""
+    path = new_output_dir(rows.sparkSession, "line_dedup")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def with_shared_marks(rows: DataFrame) -> DataFrame:
     """The windows whose fingerprint stands at two places."""
     marks = rows.groupBy("mark").count().filter("count > 1").select("mark")
-    return materialised(join_measured(rows, marks, ["mark"], "left_semi"))
+    return stored(join_measured(rows, marks, ["mark"], "left_semi"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -96,8 +106,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     smaller position, so a passage repeated within a document is a run as well.
     """
     texts = docs.select("doc_id", document_key()[1], text_or_empty().alias("text"))
-    found = with_shared_marks(materialised(fingerprints(texts, min_words)))
-    found = materialised(marked_copies(found, min_words))
+    found = with_shared_marks(stored(fingerprints(texts, min_words)))
+    found = stored(marked_copies(found, min_words))
 
     # An earliest window lies in a stretch that is no copy, so the others need not be looked at again.
     edges = with_shared_marks(found.filter("not copy"))
@@ -107,7 +117,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rows = rows.select(*PLACE, "hashes", F.explode("edges").alias("edge"))
     window = lambda i: F.struct(i.alias("first"), F.xxhash64(F.slice("hashes", i + 1, min_words)).alias("content"))
     windows = rows.select(*PLACE, F.explode(F.transform(F.sequence("edge.first", "edge.last"), window)).alias("w"))
-    windows = marked_copies(materialised(windows.select(*PLACE, "w.*")), min_words)
+    windows = marked_copies(stored(windows.select(*PLACE, "w.*")), min_words)
 
     copies = found.filter("copy").select(*PLACE, "first", "last")
     copies = copies.union(windows.filter("copy").select(*PLACE, "first", F.col("first").alias("last")))
