@@ -21,8 +21,8 @@ from pitrating.llm.shared import KEY, document_key, join_measured, text_or_empty
 from pitrating.session import new_output_dir
 
 MIN_WORDS = 50
-# Words of the short runs that fingerprints are chosen from.
-SHORT_RUN = 8
+# Words of the short runs that serve as fingerprints. Longer ones are shared by chance less often.
+SHORT_RUN = 19
 # A text has fewer words than this.
 PLACES = 1 << 27
 
@@ -114,9 +114,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     edges = edges.groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id"), "__text")
     edges = edges.agg(F.collect_set(F.struct("first", "last")).alias("edges"))
     rows = hashed_words(join_measured(texts.withColumn("__id", document_key()[0]), edges, KEY, "inner"))
-    rows = rows.select(*PLACE, "hashes", F.explode("edges").alias("edge"))
     window = lambda i: F.struct(i.alias("first"), F.xxhash64(F.slice("hashes", i + 1, min_words)).alias("content"))
-    windows = rows.select(*PLACE, F.explode(F.transform(F.sequence("edge.first", "edge.last"), window)).alias("w"))
+    inside = F.transform("edges", lambda edge: F.transform(F.sequence(edge["first"], edge["last"]), window))
+    windows = rows.select(*PLACE, F.explode(F.flatten(inside)).alias("w"))
     windows = marked_copies(stored(windows.select(*PLACE, "w.*")), min_words)
 
     copies = found.filter("copy").select(*PLACE, "first", "last")
