@@ -8,6 +8,8 @@ and a seed, so a rerun draws the same copies. All work is done by DataFrame func
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +24,35 @@ def uniform(*parts: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") + 0.5) / F.lit(float(1 << 53))
 
 
-def poisson_table(rate: Column) -> Column:
-    """Chances of at most 0, 1, 2, ... copies for a mean of ``rate``, up to where a double reaches 1."""
-    steps = F.sequence(F.lit(1), (rate + 12 * F.sqrt(rate) + 20).cast("int"))
-    start = F.struct((-rate).alias("log_chance"), F.array(F.exp(-rate)).alias("sums"))
+def log_factorial(k: Column) -> Column:
+    """Natural logarithm of k!, by Stirling's series from where it is as exact as a double."""
+    x = k.cast("double")
+    series = x * F.log(x) - x + F.log(x * (2 * math.pi)) / 2 + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
+    return F.when(k <= 20, F.log(F.factorial(F.least(k, F.lit(20))))).otherwise(series)
+
+
+def poisson_chances(rate: Column) -> Column:
+    """Chances of ``first``, first + 1, ... copies for a mean of ``rate``.
+
+    Numbers of copies that are over twelve standard deviations from the mean are left
+    out, so the array grows with the root of the mean.
+    """
+    spread = 12 * F.sqrt(rate) + 20
+    first = F.greatest(F.lit(0), rate - spread).cast("int")
+    chance = lambda k: F.exp(k * F.log(rate) - rate - log_factorial(k))
+    chances = F.when(rate > 0, F.transform(F.sequence(first, (rate + spread).cast("int")), chance)).otherwise(F.array(F.lit(1.0)))
+    return F.struct(first.alias("first"), chances.alias("chances"))
+
+
+def drawn_copies(table: Column, draw: Column) -> Column:
+    """Number of copies at which the summed chances of ``table`` reach ``draw``."""
 
-    def step(done: Column, k: Column) -> Column:
-        # Logarithms keep the chances of a large mean from vanishing.
-        log_chance = done["log_chance"] + F.log(rate / k)
-        reached = F.element_at(done["sums"], -1) + F.exp(log_chance)
-        return F.struct(log_chance.alias("log_chance"), F.concat(done["sums"], F.array(reached)).alias("sums"))
+    def step(done: Column, chance: Column) -> Column:
+        total = done["total"] + chance
+        return F.struct(total.alias("total"), (done["copies"] + (total < draw).cast("int")).alias("copies"))
 
-    return F.when(rate > 0, F.aggregate(steps, start, step)["sums"]).otherwise(F.array(F.lit(1.0)))
+    start = F.struct(F.lit(0.0).alias("total"), table["first"].alias("copies"))
+    return F.aggregate(table["chances"], start, step)["copies"]
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, temper: float = TEMPER) -> DataFrame:
@@ -67,13 +86,12 @@ def mix_sources(
     string. Rows that agree in doc_id and text are repeated equally often. Further
     columns stay; one named copy is replaced.
     """
-    rates = source_rates(docs, weights, temper).select("__source", poisson_table(F.col("rate")).alias("__sums"))
+    rates = source_rates(docs, weights, temper).select("__source", poisson_chances(F.col("rate")).alias("__chances"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
     keyed = docs.select(*columns, F.coalesce("source", F.lit("")).alias("__source"), *document_key())
     keyed = join_measured(keyed, rates, ["__source"], "left")
     draw = uniform(F.col("__id"), F.col("__text"), F.lit(seed))
-    copies = F.size(F.filter("__sums", lambda below: below < draw))
-    drawn = keyed.withColumn("__copies", copies).filter("__copies > 0")
+    drawn = keyed.withColumn("__copies", drawn_copies(F.col("__chances"), draw)).filter("__copies > 0")
     repeated = drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
     repeated = repeated.withColumn("__order", F.xxhash64("__id", "__text", "copy", F.lit(seed)))
     # A random partition and a random place within it: a random order over all rows.

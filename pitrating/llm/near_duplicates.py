@@ -1,11 +1,10 @@
-"""Find all near-duplicate texts by their shared word shingles, with a MinHash LSH forest.
+"""Find all near-duplicate texts by their shared word shingles, with banded MinHash signatures.
 
-A text is the set of its runs of five words. Each tree of the forest labels a
-text with a row of MinHash values; texts with a common prefix of that label meet
-in one node of the tree. Prefixes are shortened until a pair at the similarity
-threshold meets in some tree with the wanted recall. Texts that meet are then
+A text is the set of its runs of five words. Its MinHash signature is cut into bands
+of one length, the longest at which a pair at the similarity threshold still agrees
+in some band with the wanted recall. Texts that agree in a band are
 compared exactly. Equal texts are one text from the start, so their number does
-not matter, and large nodes are compared in blocks that return counts and a few
+not matter, and texts of a large band are compared in blocks that return counts and a few
 links instead of all pairs.
 """
 

@@ -12,6 +12,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,15 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
 PACKED = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE file of the ``tokenizers`` library, special tokens left out.
+class Ranks(NamedTuple):
+    """Ids of a byte-level vocabulary: of its tokens, by their bytes, and of special tokens, by their text."""
+
+    tokens: dict[bytes, int]
+    special: dict[str, int]
+
+
+def read_ranks(path: str) -> Ranks:
+    """Tokens and ids of a byte-level BPE file of the ``tokenizers`` library.
 
     Its printable stand-ins for bytes are turned back. The merges must be in the
     order of the ids, as they are where training numbered them.
@@ -42,30 +50,33 @@ def read_ranks(path: str) -> dict[bytes, int]:
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    special = {token["content"] for token in saved.get("added_tokens", ())}
+    special = {token["content"]: token["id"] for token in saved.get("added_tokens", ())}
     vocabulary = {token: number for token, number in saved["model"]["vocab"].items() if token not in special}
     merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "", 1) for m in saved["model"]["merges"]]
     numbers = [vocabulary[token] for token in merges]
     if numbers != sorted(numbers):
         raise ValueError(f"{path}: the merges are not in the order of their ids")
-    return {bytes(byte_of[c] for c in token): number for token, number in vocabulary.items()}
+    return Ranks({bytes(byte_of[c] for c in token): number for token, number in vocabulary.items()}, special)
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens={})
+def _encoding(tokens: tuple[tuple[bytes, int], ...], special: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=dict(tokens), special_tokens=dict(special))
 
 
-def token_pieces(docs: DataFrame, ranks: dict[bytes, int], sequence: int = SEQUENCE) -> DataFrame:
-    """Each document's ids and an end id, cut into whole sequences and a rest: position, length and checksum."""
-    table = tuple(ranks.items())
+def token_pieces(docs: DataFrame, ranks: Ranks, sequence: int = SEQUENCE) -> DataFrame:
+    """Each document's ids and an end id, cut into whole sequences and a rest: position, length and checksum.
+
+    The name of a special token within a text gets that token's id, as the ``tokenizers`` library does it.
+    """
+    table = tuple(ranks.tokens.items()), tuple(ranks.special.items())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(table)
+        encoding = _encoding(*table)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text), END_ID], "<u4")
+                ids = np.array([*encoding.encode(text, allowed_special="all"), END_ID], "<u4")
                 for start in range(0, len(ids), sequence):
                     piece = ids[start : start + sequence]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
@@ -116,7 +127,7 @@ def pack_lengths(lengths: np.ndarray, sequence: int = SEQUENCE) -> tuple[np.ndar
     return numbers, offsets
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int], sequence: int = SEQUENCE) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: Ranks, sequence: int = SEQUENCE) -> DataFrame:
     """One row per piece of every document: where it lies in the document and in which sequence.
 
     A null or empty text is the end id alone. Each id of each row lies in exactly

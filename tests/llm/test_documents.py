@@ -227,8 +227,7 @@ def test_packing_places_every_token_once(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = tokenizers.Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = odd_texts()
+    texts = [*odd_texts(), (30, "a <|endoftext|> b"), (31, "<|endoftext|><|endoftext|>"), (32, "<|endoftext")]
     rows = packing.pack_documents(table(spark, texts), packing.read_ranks(path)).collect()
     expected = Counter()
     for doc_id, text in texts:
@@ -309,6 +308,46 @@ def test_mixing_odd_documents(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_poisson_table_holds_for_large_means(spark):
-    sums = spark.range(1).select(mixing.poisson_table(F.lit(2000.0)).alias("t")).first()["t"]
-    assert sums[-1] == pytest.approx(1.0, abs=1e-6) and sum(x < 0.5 for x in sums) == pytest.approx(2000, abs=2)
+def test_copies_are_drawn_by_inverting_the_poisson_distribution(spark):
+    draws = [1e-9, 0.01, 0.3, 0.5, 0.77, 0.999, 1 - 1e-9]
+    for rate in (0.0, 0.02, 1.0, 7.5, 35.0, 2000.0):
+        k = np.arange(int(rate * 2 + 60))
+        logs = np.concatenate([[0.0], np.cumsum(np.log(k[1:]))])
+        sums = np.cumsum(np.exp(k * np.log(rate) - rate - logs)) if rate else np.ones(1)
+        rows = spark.createDataFrame([(rate, d) for d in draws], "rate double, draw double").coalesce(1)
+        got = rows.select("draw", mixing.drawn_copies(mixing.poisson_chances(F.col("rate")), F.col("draw")).alias("n")).collect()
+        assert {r.draw: r.n for r in got} == {d: int((sums < d).sum()) for d in draws}
+
+
+def test_very_large_means_stay_near_the_mean(spark):
+    row = spark.range(1).select(mixing.poisson_chances(F.lit(1e6)).alias("t")).select(F.size("t.chances").alias("n"), mixing.drawn_copies(F.col("t"), F.lit(0.5)).alias("c"))
+    found = row.first()
+    assert found.n < 25_000 and abs(found.c - 1_000_000) <= 1
+
+
+# -- pipeline ----------------------------------------------------------------------------
+
+
+def test_every_stage_of_the_pipeline_does_its_part(spark, medium_dir, scratch_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    counts = {}
+    for name, stage in corpus_pipeline.STAGES:
+        before, ids = docs, {r.doc_id for r in docs.select("doc_id").collect()}
+        stage(spark, docs, medium_dir).write.parquet(f"{scratch_dir}/{name}")
+        docs = spark.read.parquet(f"{scratch_dir}/{name}")
+        counts[name] = docs.count()
+        assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} <= ids
+        if name != "packing":
+            assert docs.columns == before.columns
+            assert docs.filter(~F.col("n_chars").eqNullSafe(F.length("text"))).count() == 0
+        if name == "quality classifier":
+            labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+            right = labels.join(docs.select("doc_id", F.lit(1).alias("kept")), "doc_id", "left").filter(F.coalesce("kept", F.lit(0)) == F.col("quality"))
+            assert right.count() >= 0.97 * labels.count()
+        if name == "line dedup":
+            assert line_dedup.repeated_runs(docs).count() == 0
+        if name == "near duplicates":
+            assert near_duplicates.near_duplicate_classes(docs).filter("links > 0").count() == 0
+    assert 1000 > counts["quality classifier"] > counts["line dedup"] > counts["near duplicates"] > 700
+    assert abs(counts["source mixing"] - counts["near duplicates"]) < 150
+    assert docs.agg(F.sum("length")).first()[0] == docs.filter("start = 0").agg(F.sum("doc_tokens")).first()[0]
