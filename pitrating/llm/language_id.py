@@ -25,8 +25,6 @@ UNKNOWN = "und"
 # Documents of each language that are learnt from, and the words taken from each. More change little.
 SAMPLE_PER_LANGUAGE = 600
 SAMPLE_WORDS = 60
-# Parts of a language's documents that are chosen from side by side.
-PARTS = 64
 # Letter n-grams have up to this many letters and share this many weights.
 LONGEST_GRAM = 4
 GRAMS = 1 << 16
@@ -230,15 +228,14 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, word
     a word don't count. Languages are expected to be few: the model grows with them.
     """
     known = docs.filter("doc_id is not null and lang is not null").select("doc_id", "lang").distinct()
-    known = known.withColumn("hash", F.xxhash64("doc_id")).withColumn("part", F.pmod("hash", F.lit(PARTS)))
-
-    def first(rows: DataFrame, *keys: str) -> DataFrame:
-        order = Window.partitionBy(*keys).orderBy("hash", "doc_id")
-        return rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).drop("n")
-
-    # Chosen within parts first, so that a very frequent language is spread over tasks. At most
-    # per_language rows for each language are left, so the broadcast is bounded; so are the words that come back.
-    chosen = first(first(known, "lang", "part"), "lang").select("doc_id", "lang")
+    known = known.withColumn("hash", F.xxhash64("doc_id"))
+    # One row per language. Of a large one only the small hashes are ranked: four times as many as are wanted.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("documents"))
+    share = F.lit(4.0 * per_language) / F.col("documents")
+    near = known.join(F.broadcast(sizes), "lang").filter(F.col("hash") / float(1 << 63) <= 2 * share - 1)
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    # At most per_language rows for each language, so the broadcast is bounded; so are the words that come back.
+    chosen = near.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).select("doc_id", "lang")
     sample = docs.select("doc_id", "lang", text_or_empty().alias("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
 
     def stretch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
