@@ -19,7 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitrating.plans import analysis, audit, contexts, events, formats, identity, quality, selection, statements
+from pitrating.plans import analysis, audit, contexts, events, figures, formats, identity, quality, selection, statements
 from pitrating.plans.backfill import backfill
 from pitrating.plans.params import CUTOVER, DEFAULT_MODELS, ReportParams
 from pitrating.plans.refresh import snapshot_refresh as refresh_snapshot
@@ -39,6 +39,11 @@ RESTATED_BY = dt.datetime(2026, 6, 30)
 EARLIER_RUN = dt.datetime(2025, 7, 1)
 # Cohorts of the grade transitions: the first and last year whose end is compared with the next.
 COHORT_YEARS = (2019, 2024)
+# Logarithms of figures further from the median of their peers than this many median distances are outliers.
+OUTLIER_LIMIT = 6.0
+# The order of events that users are followed through, and the time they have for it.
+EVENT_STEPS = ("signup", "view", "click", "purchase")
+STEPS_WITHIN = dt.timedelta(days=1)
 # Days after which an approved scenario without a rating is overdue.
 MAX_DAYS = 30
 # A code that more entities share is taken for a placeholder.
@@ -419,6 +424,27 @@ def financial_trend(spark: SparkSession, warehouse_dir: str, as_of: dt.datetime
     return statements.financial_trend(_warehouse(spark, warehouse_dir).statement_current, as_of)
 
 
+def figure_periods(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Yearly figures per entity and spread with the load period in which they were the known ones."""
+    return figures.figure_periods(_warehouse(spark, warehouse_dir).statement_current)
+
+
+def figure_outliers(
+    spark: SparkSession, warehouse_dir: str,
+    report_date: dt.date = DEFAULT_REPORT_DATE, as_of: dt.datetime = RESTATED_BY, limit: float = OUTLIER_LIMIT,
+) -> DataFrame:
+    """Figures far from those of entities with the same grade in the same fiscal year."""
+    return figures.figure_outliers(_warehouse(spark, warehouse_dir), report_date, as_of, limit)
+
+
+def rerating_worklist(
+    spark: SparkSession, warehouse_dir: str,
+    report_date: dt.date = DEFAULT_REPORT_DATE, as_of: dt.datetime = RESTATED_BY,
+) -> DataFrame:
+    """Ratings whose borrower has figures for a later fiscal year by ``as_of``, and how far those moved."""
+    return figures.rerating_worklist(_snapshot(spark, warehouse_dir, report_date, DEFAULT_TODAY), as_of)
+
+
 # -- formatting -------------------------------------------------------------------------------
 
 
@@ -500,6 +526,14 @@ def event_asof_last_purchase(spark: SparkSession, warehouse_dir: str) -> DataFra
     return events.event_asof_last_purchase(read_table(spark, warehouse_dir, "events"))
 
 
+def event_sequences(
+    spark: SparkSession, warehouse_dir: str,
+    steps: tuple[str, ...] = EVENT_STEPS, within: dt.timedelta = STEPS_WITHIN,
+) -> DataFrame:
+    """How far each user gets through ``steps`` in order and in time, and where the others stop."""
+    return events.event_sequences(read_table(spark, warehouse_dir, "events"), steps, within)
+
+
 # -- jobs that write -----------------------------------------------------------------------------
 
 BACKFILL_DATES = (
@@ -527,6 +561,12 @@ def warehouse_landing(spark: SparkSession, warehouse_dir: str, lake_dir: str | N
     return land_tables(spark, warehouse_dir, lake_dir or new_output_dir(spark, "warehouse_landing"))
 
 
+def statement_consolidation(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both generations of statements as one history with figures; return it read back."""
+    out_dir = out_dir or new_output_dir(spark, "statement_consolidation")
+    return figures.statement_consolidation(_warehouse(spark, warehouse_dir), out_dir)
+
+
 def snapshot_backfill(
     spark: SparkSession, warehouse_dir: str,
     report_dates: tuple[dt.date, ...] = BACKFILL_DATES, today: dt.date = DEFAULT_TODAY,

@@ -1,4 +1,4 @@
-"""Ranked fallback and distributed row numbering."""
+"""Ranked fallback, distributed row numbering and exact medians."""
 
 from __future__ import annotations
 
@@ -47,3 +47,17 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no") ->
     return numbered.withColumn(
         name, (F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(_ROW_MASK)) + 1).cast("bigint")
     ).drop("_pos", "_part", "_offset")
+
+
+def medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key group the exact ``median`` of ``value`` and the number of ``rows``.
+
+    The median of an even number of values is the mean of the middle two. Values must
+    not be NULL. All rows are sorted and numbered over all tasks, so a group may be of
+    any size; only one row per group is joined back to find its middle.
+    """
+    numbered = number_rows(df.select(*keys, value), [F.col(c) for c in (*keys, value)], "_row")
+    groups = numbered.groupBy(*keys).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("rows"))
+    place = (F.col("_row") - F.col("_first")) * 2
+    middle = numbered.join(groups, list(keys)).filter(place.between(F.col("rows") - 2, F.col("rows")))
+    return middle.groupBy(*keys, "rows").agg(F.avg(value).alias("median"))

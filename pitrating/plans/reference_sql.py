@@ -35,6 +35,9 @@ DEFAULT_PARAMS = {
     "earlier_run": "TIMESTAMP '2025-07-01 00:00:00'",
     "most_holders": "5",
     "max_days": "30",
+    "outlier_limit": "6.0",
+    "steps": "['signup', 'view', 'click', 'purchase']",
+    "within": "INTERVAL 1 DAY",
     "models": "('FA_FIN')",
     "int_re": INTEGER_PATTERN,
     "trim_re": TRIM_PATTERN,
@@ -45,6 +48,7 @@ TAG_PARAMS = {
     "before": {"report_date": "DATE '2024-06-30'"},
     "after": {"report_date": "DATE '2025-06-30'"},
     "wider": {"models": "('FA_FIN', 'QL_SME', 'FA_RE')"},
+    "restated": {"as_of": "TIMESTAMP '2026-06-30 00:00:00'"},
     "end_of_time": {"report_date": "DATE '9999-12-31'"},
     "all_current": {"cutover": "TIMESTAMP '1900-01-01 00:00:00'"},
     "d2023h2": {"report_date": "DATE '2023-12-31'"},

@@ -21,6 +21,9 @@ STATEMENT_COLUMNS = [
     "statementdatekey_", "statementyear", "sourcepopulateddate_",
 ]
 
+# Of several current versions of a statement row loaded at the same time, the one largest in these counts.
+VERSION_ORDER = ("versionid_", "salesrevenues", "totalassets", "entityid", "financialid", "statementid", "statementyear")
+
 
 def statement_recency(statement_legacy: DataFrame) -> DataFrame:
     """Per (financialid, statementid) the latest statement date and fiscal year over all versions."""
@@ -193,15 +196,7 @@ def financial_trend(statement_current: DataFrame, as_of: dt.datetime) -> DataFra
     known = latest_per_key(
         statement_current.filter(F.col("sourcepopulateddate_") <= ntz(as_of)),
         ["pkid_"],
-        [
-            F.desc("sourcepopulateddate_"),
-            *(
-                F.desc_nulls_last(column)
-                for column in (
-                    "versionid_", "salesrevenues", "totalassets", "entityid", "financialid", "statementid", "statementyear",
-                )
-            ),
-        ],
+        [F.desc("sourcepopulateddate_"), *map(F.desc_nulls_last, VERSION_ORDER)],
     ).withColumn("entityid", to_long("entityid"))
     spread = ["entityid", "financialid"]
     yearly = latest_per_key(

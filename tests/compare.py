@@ -29,7 +29,8 @@ def _canon(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return repr(round(value, 9))
+        # Engines may differ in the last bits of a logarithm or power, which shows in large numbers.
+        return repr(round(float(f"{value:.14g}"), 9))
     if isinstance(value, decimal.Decimal):
         return format(value.normalize(), "f") if value != 0 else "0"
     if isinstance(value, bool):
