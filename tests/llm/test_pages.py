@@ -100,6 +100,9 @@ def test_named_parts_and_markup_are_left_out(spark):
         ("<div class='post comments-open'>Post</div>", "Post"),
         ("<article><h2 id='related-work'>Related</h2><section id='search-methods'>How</section><section id=search>Find</section></article>", "Related\nHow\nFind"),
         ("<div class=sidebar><form><main>Post</main></form></div><div class=sidebar>Links</div>", "Post"),
+        ("<article>Post<ul class='comment-list'><li>First!</ul></article><div class=related_posts>More</div><div id=site-footer>End</div>", "Post"),
+        ("<ul><li><a>A</a> |<li><a>B</a> &middot;<li><a>C</a></ul><p>Post<ul><li><a>A</a> is<li><a>B</a><li>C</ul>", "Post\nA is\nB\nC"),
+        ("<article><ul><li><a>A</a><li><a>B</a><li><a>C</a></ul></article>", "A\nB\nC"),
         ("<template><article>Pattern</article></template><div role=navigation>Menu</div><p>Post", "Post"),
     ],
 )
@@ -123,3 +126,28 @@ def test_constant_blocks_inside_an_article_are_template_but_words_of_a_sentence_
     rows = [(n, f"http://d.example/{n}", page.format(n), "x") for n in range(5)]
     texts = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert texts == {n: f"Title {n}\nText {n}, see here" for n in range(5)}
+
+
+def test_constant_labels_stay_with_the_content_they_name(spark):
+    page = (
+        "<article><h1>Cake {0}</h1><h2>Ingredients</h2><p>Flour {0}</p><table><thead><tr><th>Time</th></tr></thead><tr><td>{0} min</td></tr></table>"
+        "<h3>Newsletter</h3> <div>Join our readers</div></article>"
+    )
+    rows = [(n, f"http://e.example/{n}", page.format(n), "x") for n in range(5)]
+    texts = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert texts == {n: f"Cake {n}\nIngredients\nFlour {n}\nTime\n{n} min" for n in range(5)}
+
+
+def test_template_is_found_behind_any_number_of_siblings_and_levels():
+    def page(n: int) -> str:
+        many = "".join(f"<p class=c{i}>Text {i * n}</p>" for i in range(1, 600))
+        return f"{'<div>' * 300}{many}<div class=end>All rights kept</div>{'</div>' * 300}"
+
+    template = frozenset(page_text.induce([page(n) for n in range(1, 5)]))
+    assert page_text.blocks(page_text.parse(page(9)), template) == [f"Text {i * 9}" for i in range(1, 600)]
+
+
+def test_alignment_keeps_the_most_slots_in_order():
+    items = [(4, 1, 0), (0, 2, 1), (1, 2, 2), (3, 5, 3), (2, 1, 4), (5, 1, 5)]
+    assert page_text.heaviest_in_order(items) == (10, [5, 3, 2, 1])
+    assert page_text.heaviest_in_order([]) == (0, [])
