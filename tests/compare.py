@@ -29,8 +29,7 @@ def _canon(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        # Engines may differ in the last bits of a logarithm or power, which shows in large numbers.
-        return repr(round(float(f"{value:.14g}"), 9))
+        return repr(round(value, 9))
     if isinstance(value, decimal.Decimal):
         return format(value.normalize(), "f") if value != 0 else "0"
     if isinstance(value, bool):
@@ -48,8 +47,13 @@ def _canon(value):
     return str(value)
 
 
-def canonical_rows(rows, columns) -> collections.Counter:
-    return collections.Counter(tuple(_canon(row[c]) for c in columns) for row in rows)
+def canonical_rows(rows, columns, digits: int | None = None) -> collections.Counter:
+    """Rows as comparable text; ``digits`` limits the significant digits of floating-point values."""
+
+    def text(value):
+        return _canon(float(f"{value:.{digits}g}") if digits and isinstance(value, float) else value)
+
+    return collections.Counter(tuple(text(row[c]) for c in columns) for row in rows)
 
 
 def spark_rows(df):
@@ -62,13 +66,13 @@ def duck_rows(con, sql):
     return [dict(zip(names, values)) for values in cursor.fetchall()], names
 
 
-def diff(spark_df, con, sql, limit: int = 5) -> str | None:
+def diff(spark_df, con, sql, limit: int = 5, digits: int | None = None) -> str | None:
     """None when both sides hold the same rows; otherwise a short description."""
     expected, names = duck_rows(con, sql)
     if list(spark_df.columns) != names:
         return f"columns differ: spark {spark_df.columns} reference {names}"
-    got = canonical_rows(spark_rows(spark_df), names)
-    want = canonical_rows(expected, names)
+    got = canonical_rows(spark_rows(spark_df), names, digits)
+    want = canonical_rows(expected, names, digits)
     if got == want:
         return None
     extra = list((got - want).elements())[:limit]
