@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pitrating.session import ensure_checkpoint_dir
 
-# A side of at most this many narrow rows is sent to every executor.
+# A side of at most this many rows, and bytes as JSON, is sent to every executor.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 << 20
 
 
 def materialised(df: DataFrame) -> DataFrame:
@@ -17,15 +18,26 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_measured(df: DataFrame, side: DataFrame, on: list[str], how: str, limit: int = BROADCAST_ROWS) -> DataFrame:
+def is_small(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> bool:
+    """Whether materialised ``df`` has at most ``rows`` rows, and at most ``size`` bytes as JSON.
+
+    Rows may hold long texts or arrays, so their number alone bounds nothing.
+    """
+    if df.count() > rows:
+        return False
+    written = F.octet_length(F.to_json(F.struct(*(F.col(f"`{c}`") for c in df.columns))))
+    return (df.agg(F.sum(written.cast("bigint"))).first()[0] or 0) <= size
+
+
+def join_measured(df: DataFrame, side: DataFrame, on: list[str], how: str) -> DataFrame:
     """Join wide ``df`` with narrow ``side``, moving ``df`` only when it must be.
 
-    ``side`` is materialised and counted. Up to ``limit`` rows it is broadcast,
-    so the wide rows stay where they are; beyond that both sides are shuffled
-    and adaptive execution splits skewed keys. The result is the same.
+    ``side`` is materialised and measured. A small one is broadcast, so the wide
+    rows stay where they are; otherwise both sides are shuffled and adaptive
+    execution splits skewed keys. The result is the same.
     """
     side = materialised(side)
-    return df.join(F.broadcast(side) if side.count() <= limit else side, on, how)
+    return df.join(F.broadcast(side) if is_small(side) else side, on, how)
 
 
 def text_or_empty(name: str = "text") -> Column:
