@@ -17,14 +17,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitrating.llm.shared import KEY, document_key, join_measured, text_or_empty
+from pitrating.llm.shared import KEY, document_key, is_small, join_measured, materialised, text_or_empty
 from pitrating.session import new_output_dir
 
 MIN_WORDS = 50
 # Words of the short runs that serve as fingerprints. Longer ones are shared by chance less often.
 SHORT_RUN = 19
-# A text has fewer words than this.
-PLACES = 1 << 27
+# Bits of the set of keys that is sent to every executor, for each key and at most.
+BITS_PER_KEY = 16
+MOST_BITS = 1 << 26
 
 PLACE = ["doc_id", "__text"]
 
@@ -44,34 +45,56 @@ def fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     The fingerprint of a window is the short run at the word with the smallest hash, the
     first of several. Columns: ``first`` and ``last`` window, ``mark`` (hash of the short
     run) and ``content`` (hash of all words of the windows).
+
+    Each window is a row of its own until those that keep the fingerprint of the one before
+    are dropped. Spark compiles that, but not a function over the elements of an array.
     """
     short = min(SHORT_RUN, min_words)
     reach = min_words - short
-    # The place stands in the last bits, so the smallest value tells both.
-    placed = F.transform("hashes", lambda h, i: h.bitwiseAND(F.lit(-PLACES)).bitwiseOR(i.cast("bigint")))
-    rows = hashed_words(docs).withColumn("least", placed)
-    width = 1
-    while width < reach + 1:
-        step = min(width, reach + 1 - width)
-        rows = rows.withColumn("least", F.transform("least", lambda x, i: F.least(x, F.get("least", i + step))))
-        width += step
     windows = F.size("hashes") - (min_words - 1)
-    rows = rows.withColumn("least", F.when(windows > 0, F.array_distinct(F.slice("least", 1, windows))))
-    at = lambda value: value.bitwiseAND(F.lit(PLACES - 1)).cast("int")
-
-    def first(value: Column, n: Column) -> Column:
-        before = F.get("least", n - 1)
-        # Either a smaller hash comes into the window, or the one before leaves it.
-        return F.when(n == 0, 0).when(value < before, at(value) - reach).otherwise(at(before) + 1)
-
-    def hashed(value: Column, n: Column) -> Column:
-        begin, after = F.get("firsts", n), F.coalesce(F.get("firsts", n + 1), windows)
-        mark = F.xxhash64(F.slice("hashes", at(value) + 1, short))
-        content = F.xxhash64(F.slice("hashes", begin + 1, after - begin + (min_words - 1)))
-        return F.struct(begin.alias("first"), (after - 1).alias("last"), mark.alias("mark"), content.alias("content"))
-
-    rows = rows.withColumn("firsts", F.transform("least", first))
-    return rows.select(*PLACE, F.explode(F.transform("least", hashed)).alias("s")).select(*PLACE, "s.*")
+    rows = hashed_words(docs).withColumn("first", F.explode(F.when(windows > 0, F.sequence(F.lit(0), windows - 1))))
+    run = lambda begin, length: F.slice("hashes", begin + 1, length)
+    first, at = F.col("first"), F.col("at")
+    if reach:
+        # Either the smallest hash has just left the window, or a smaller one comes in.
+        shared = F.array_min(run(first, reach))
+        rows = rows.filter((first == 0) | (F.get("hashes", first - 1) <= shared) | (F.get("hashes", first + reach) < shared))
+    rows = rows.withColumn("least", F.array_min(run(first, reach + 1)))
+    rows = rows.withColumn("at", first + F.array_position(run(first, reach + 1), F.col("least")).cast("int") - 1)
+    # From here on a row holds just the words of its windows.
+    coming, words = run(first + reach + 1, at - first), run(first, min_words + reach)
+    rows = rows.select(*PLACE, "first", "at", "least", coming.alias("coming"), words.alias("hashes"))
+    # The fingerprint stays until a smaller hash comes in, its word leaves or the text ends.
+    smaller = F.array_position(F.transform("coming", lambda h: h < F.col("least")), True).cast("int")
+    rows = rows.withColumn("smaller", smaller)
+    stays = F.when(F.col("smaller") > 0, F.col("smaller") - 1).otherwise(F.size("coming"))
+    rows = rows.withColumn("last", first + F.least(stays, F.size("hashes") - min_words))
+    mark, content = run(at - first, short), run(F.lit(0), F.col("last") - first + min_words)
+    return rows.select(*PLACE, "first", "last", F.xxhash64(mark).alias("mark"), F.xxhash64(content).alias("content"))
+
+
+def join_named(rows: DataFrame, side: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join ``rows`` with ``side``, which names few of them; ``how`` is inner or left.
+
+    A small ``side`` is broadcast. Otherwise a set of bits is, one for the hash of each
+    key, and only rows whose bit is set are shuffled, so most others stay where they are.
+    Too few bits let more rows through; the result is the same.
+    """
+    side = materialised(side)
+    if is_small(side):
+        return rows.join(F.broadcast(side), on, how)
+    size = min(BITS_PER_KEY * side.count(), MOST_BITS)
+    bit = F.pmod(F.xxhash64(*on), F.lit(size))
+    number, mask = F.floor(bit / 64).alias("__number"), F.expr("shiftleft(1L, cast(__bit % 64 AS int))")
+    bits = side.select(bit.alias("__bit"), number).groupBy("__number").agg(F.bit_or(mask).alias("__bits"))
+    marked = rows.withColumn("__bit", bit).withColumn("__number", F.floor(F.col("__bit") / 64))
+    marked = marked.join(F.broadcast(bits), "__number", how)
+    named = F.coalesce(F.col("__bits").bitwiseAND(mask) != 0, F.lit(False))
+    added = ["__bit", "__number", "__bits"]
+    joined = marked.filter(named).drop(*added).join(side, on, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(marked.filter(~named).drop(*added), allowMissingColumns=True)
 
 
 def marked_copies(rows: DataFrame, min_words: int) -> DataFrame:
@@ -82,7 +105,7 @@ def marked_copies(rows: DataFrame, min_words: int) -> DataFrame:
     repeated = places.filter("origin < latest").select("content", "origin")
     same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("__text") == F.col("origin.__text"))
     copy = F.when(same, F.col("first") >= F.col("origin.first") + min_words).otherwise(place > F.col("origin"))
-    joined = join_measured(rows, repeated, ["content"], "left")
+    joined = join_named(rows, repeated, ["content"], "left")
     return joined.withColumn("copy", F.col("origin").isNotNull() & copy).drop("origin")
 
 
@@ -113,11 +136,11 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     edges = with_shared_marks(found.filter("not copy"))
     edges = edges.groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id"), "__text")
     edges = edges.agg(F.collect_set(F.struct("first", "last")).alias("edges"))
-    rows = hashed_words(join_measured(texts.withColumn("__id", document_key()[0]), edges, KEY, "inner"))
-    window = lambda i: F.struct(i.alias("first"), F.xxhash64(F.slice("hashes", i + 1, min_words)).alias("content"))
-    inside = F.transform("edges", lambda edge: F.transform(F.sequence(edge["first"], edge["last"]), window))
-    windows = rows.select(*PLACE, F.explode(F.flatten(inside)).alias("w"))
-    windows = marked_copies(stored(windows.select(*PLACE, "w.*")), min_words)
+    rows = hashed_words(join_named(texts.withColumn("__id", document_key()[0]), edges, KEY, "inner"))
+    rows = rows.select(*PLACE, "hashes", F.explode("edges").alias("edge"))
+    rows = rows.select(*PLACE, "hashes", F.explode(F.sequence("edge.first", "edge.last")).alias("first"))
+    windows = rows.select(*PLACE, "first", F.xxhash64(F.slice("hashes", F.col("first") + 1, min_words)).alias("content"))
+    windows = marked_copies(stored(windows), min_words)
 
     copies = found.filter("copy").select(*PLACE, "first", "last")
     copies = copies.union(windows.filter("copy").select(*PLACE, "first", F.col("first").alias("last")))
@@ -172,7 +195,7 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     """
     runs = repeated_runs(docs, min_words).groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("__runs"))
     columns = [c for c in docs.columns if c != "deleted_lines"]
-    rows = join_measured(docs.select(*columns, *document_key()), runs, KEY, "left")
+    rows = join_named(docs.select(*columns, *document_key()), runs, KEY, "left")
     # Each word with the blanks before it; blanks at the end come last.
     words = F.split("text", r"(?<=\S)(?=\s)")
     rows = rows.withColumn("__cut", F.when(F.col("__runs").isNotNull(), bound(words, lambda w: without_runs(w, F.col("__runs")))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -174,6 +175,32 @@ def test_passages_that_begin_and_end_inside_lines_are_cut_out(spark):
     assert found[5].text == texts[4][1] and found[5].deleted_lines == 0
 
 
+def test_fingerprints_of_one_long_text_take_no_longer_than_those_of_many_short_ones(spark):
+    def seconds(texts):
+        docs = table(spark, texts).select("doc_id", F.lit(0).alias("__text"), "text")
+        line_dedup.fingerprints(docs, 50).agg(F.max("content"), F.max("mark")).collect()
+        began = time.perf_counter()
+        line_dedup.fingerprints(docs, 50).agg(F.max("content"), F.max("mark")).collect()
+        return time.perf_counter() - began
+
+    many = words(70, 150_000, 5_000)
+    short = seconds([(n, " ".join(many[n * 500 : n * 500 + 500])) for n in range(300)])
+    assert seconds([(0, " ".join(many))]) < 2 + 8 * short
+
+
+@pytest.mark.parametrize("bits", [1, 16])
+def test_a_join_that_shuffles_only_named_rows_gives_the_same_rows(spark, monkeypatch, bits):
+    texts = [(None, "a"), (None, None), *((n, f"text {n}") for n in range(400)), (7, "text 7"), (7, "other")]
+    docs = table(spark, texts).select("doc_id", "text", *line_dedup.document_key())
+    side = docs.filter("doc_id is null or doc_id % 20 = 7").select(*line_dedup.KEY).distinct().withColumn("x", F.lit(1))
+    rows = lambda how: Counter((r.doc_id, r.text, r.x) for r in line_dedup.join_named(docs, side, line_dedup.KEY, how).collect())
+    expected = {how: rows(how) for how in ("inner", "left")}
+    assert sum(expected["left"].values()) == len(texts) and sum(expected["inner"].values()) == 24
+    monkeypatch.setattr(line_dedup, "is_small", lambda df: False)
+    monkeypatch.setattr(line_dedup, "BITS_PER_KEY", bits)
+    assert {how: rows(how) for how in expected} == expected
+
+
 def test_the_result_can_be_filtered_by_text(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     result = line_dedup.delete_repeated_runs(docs)
