@@ -87,6 +87,16 @@ STATEMENTS_CURRENT = [
     ("W1", 1, "10", 910, 9101, 2022, D("1234.567"), D("-1234.567"), T(2023, 1, 1)),
     ("W1", 11, "10", 910, 9101, 2022, D("1"), D("1"), T(2023, 11, 1)),
 ]
+# Users: 1 gets through all steps in exactly a day, 2 stops at equal times, 3 is a moment too late, 4 never starts.
+EVENTS = [
+    (n, None if day is None else T(2024, 2, day, *clock), user, kind, float(n), None)
+    for n, (user, day, clock, kind) in enumerate([
+        (1, 1, (8,), "signup"), (1, 1, (9,), "view"), (1, 1, (10,), "error"), (1, 1, (11,), "click"), (1, 2, (8,), "purchase"),
+        (1, 1, (8,), "signup"), (2, 1, (8,), "signup"), (2, 1, (9,), "view"), (2, 1, (9,), "click"),
+        (3, 1, (8,), "signup"), (3, 2, (8, 0, 0, 1), "view"), (3, 5, (8,), "signup"), (4, 1, (8,), "view"),
+        (None, 1, (8,), "signup"), (5, None, (), "signup"),
+    ])
+]
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +104,7 @@ def cases_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("cases")
     tables = {
         "scenario": SCENARIOS, "scenario_legacy": SCENARIOS_LEGACY, "rating": RATINGS, "rating_scale": SCALE,
-        "grade_rank": RANKS,
+        "grade_rank": RANKS, "events": EVENTS,
         "entity_legacy": ENTITIES_LEGACY, "entity_current": ENTITIES_CURRENT,
         "statement_legacy": STATEMENTS_LEGACY, "amounts_legacy": AMOUNTS, "statement_current": STATEMENTS_CURRENT,
     }
